@@ -13,13 +13,25 @@ from pyspark.sql import functions as F
 EMPTY_VECTOR = F.create_map().cast("map<int,double>")
 
 
+def literal_array(values: list[float] | list[int], element_type: str = "double") -> Column:
+    """A constant array column, parsed as one SQL literal expression.
+
+    Used for per-bucket lookup tables, whose length is the hashing width.
+    """
+    if element_type == "double":
+        body = ",".join(f"{float(v)!r}D" for v in values)
+    else:
+        body = ",".join(str(int(v)) for v in values)
+    return F.expr(f"cast(array({body}) as array<{element_type}>)")
+
+
 def weighted_vector(indices: Column, counts: Column, idf: list[float]) -> Column:
     """Map each bucket to ``count * idf[bucket]``, keeping non-zero weights.
 
     ``idf`` holds one weight per bucket; its length is the bucket count, so it
     is bounded by the hashing width and travels with the plan as a literal.
     """
-    idf_array = F.array(*[F.lit(float(w)) for w in idf])
+    idf_array = literal_array(idf, "double")
     weights = F.transform(
         F.arrays_zip(indices.alias("i"), counts.alias("c")),
         lambda e: e["c"] * F.element_at(idf_array, e["i"] + 1),

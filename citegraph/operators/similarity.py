@@ -14,31 +14,37 @@ The exact join never compares all pairs:
    *Scaling Up All Pairs Similarity Search*, WWW 2007): with buckets ordered
    rarest first, two sets above the similarity threshold must share a
    bucket among their first ``n - ceil(t * n) + 1`` buckets, so only sets
-   sharing such a prefix bucket are joined, and each candidate is verified
-   exactly; a candidate is kept only at its first shared prefix bucket, so
-   no de-duplication shuffle is needed;
+   sharing such a prefix bucket are joined. Candidates pass a length and a
+   positional bound, are verified exactly, and are kept only at their first
+   shared prefix bucket, so no de-duplication shuffle is needed;
 3. similar set pairs are expanded back to their member papers.
 
 The min-hash variant draws candidates from 45 min-hash tables instead of
 prefixes (a pair is a candidate when any table collides), then verifies them
 the same way, so it can miss pairs but never returns a wrong one.
+
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.ml.feature import MinHashLSH
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citegraph.functions.vectors import literal_array
 from citegraph.operators.skew import pairs_within_groups
 from citegraph.operators.tfidf import VARIANTS, paper_vectors
 
 TITLE_SET_VARIANT = "title_all_words"
+TITLE_BUCKETS = VARIANTS[TITLE_SET_VARIANT].num_features
 DEFAULT_MAX_DISTANCE = 0.7
 DEFAULT_HASH_TABLES = 45
+DEFAULT_HASH_SEED = 328749633
+# Min-hash functions are h(x) = ((1 + x) * a + b) mod p over bucket x, with
+# p the prime below used by MLlib's MinHashLSH, a in [1, p) and b in [0, p).
+HASH_PRIME = 2038074743
 
 
 def similarity_threshold(max_distance: float) -> Fraction:
@@ -55,11 +61,26 @@ def title_bucket_sets(papers: DataFrame) -> DataFrame:
     return sets.join(papers.select("paper_id", "year"), "paper_id", "inner")
 
 
+def set_order_key(buckets: Column) -> Column:
+    """A total order on distinct sets that is cheap to compare: a 64-bit hash
+    first, the bucket array itself only on a hash tie."""
+    return F.struct(F.xxhash64(buckets).alias("h"), buckets.alias("b"))
+
+
+def _overlap(a, b) -> Column:
+    return F.size(F.array_intersect(a("buckets"), b("buckets")))
+
+
 def _similar_enough(shared: Column, union: Column, t: Fraction) -> Column:
     # shared / union > t, in integers.
     return shared * F.lit(t.denominator) > union * F.lit(t.numerator)
 
 
+def _length_ok(a, b, t: Fraction) -> Column:
+    # Similarity is at most shorter / longer.
+    return F.least(a("n"), b("n")) * F.lit(t.denominator) > F.greatest(a("n"), b("n")) * F.lit(t.numerator)
+
+
 def _bucket_ranks(sets: DataFrame, num_buckets: int) -> list[int]:
     """Rank of every bucket, rarest first over the distinct sets.
 
@@ -78,54 +99,58 @@ def _bucket_ranks(sets: DataFrame, num_buckets: int) -> list[int]:
     return ranks
 
 
-def _verified_pair_columns(a_buckets: Column, b_buckets: Column, a_n: Column, b_n: Column):
-    shared = F.size(F.array_intersect(a_buckets, b_buckets))
-    union = a_n + b_n - shared
-    return shared, union
+def _overlap_columns(a, b) -> list[Column]:
+    shared = _overlap(a, b)
+    return [shared.alias("shared"), (a("n") + b("n") - shared).alias("union_size")]
 
 
 def distinct_set_pairs_prefix(
     distinct_sets: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE,
-    num_buckets: int = VARIANTS[TITLE_SET_VARIANT].num_features, block_rows: int = 2048,
+    num_buckets: int = TITLE_BUCKETS, block_rows: int = 2048,
 ) -> DataFrame:
     """Similar pairs among distinct sets, exact, by prefix filtering.
 
     Input ``buckets`` (distinct sorted arrays). Output
-    ``a_buckets, b_buckets, shared, union_size`` with ``a_buckets < b_buckets``.
+    ``a_buckets, b_buckets, shared, union_size``, each unordered pair once.
     """
     t = similarity_threshold(max_distance)
-    ranks = _bucket_ranks(distinct_sets, num_buckets)
-    rank_of = F.array(*[F.lit(r) for r in ranks])
+    num, den = F.lit(t.numerator), F.lit(t.denominator)
+    rank_of = literal_array(_bucket_ranks(distinct_sets, num_buckets), "int")
     n = F.size("buckets")
-    # Smallest overlap a set of size n needs with any partner above t.
-    min_overlap = F.floor((n * F.lit(t.numerator) + F.lit(t.denominator - 1)) / F.lit(t.denominator))
+    # A partner above t needs an overlap of at least ceil(t * n).
+    min_overlap = F.floor((n * num + F.lit(t.denominator - 1)) / den)
     prefix_len = (n - min_overlap + 1).cast("int")
     by_rank = F.transform(
         F.array_sort(F.transform("buckets", lambda b: F.struct(F.element_at(rank_of, b + 1).alias("r"), b.alias("b")))),
         lambda e: e["b"],
     )
     staged = distinct_sets.select(
-        "buckets", n.alias("n"), F.slice(by_rank, 1, prefix_len).alias("prefix")
+        "buckets", set_order_key(F.col("buckets")).alias("set_key"), n.alias("n"),
+        F.slice(by_rank, 1, prefix_len).alias("prefix"),
+    )
+    entries = staged.select(
+        "buckets", "set_key", "n", "prefix", F.posexplode("prefix").alias("pos", "bucket")
     )
-    entries = staged.select("buckets", "n", "prefix", F.explode("prefix").alias("bucket"))
 
     def condition(a, b):
-        longer = F.greatest(a("n"), b("n"))
-        shorter = F.least(a("n"), b("n"))
-        first_common = F.element_at(F.array_intersect(a("prefix"), b("prefix")), 1)
-        shared, union = _verified_pair_columns(a("buckets"), b("buckets"), a("n"), b("n"))
-        return (
-            (shorter * F.lit(t.denominator) > longer * F.lit(t.numerator))
-            & (first_common == a("bucket"))
-            & _similar_enough(shared, union, t)
+        # Positional bound: at the first shared prefix bucket (positions
+        # pos_a, pos_b) the overlap is at most 1 + the shorter remainder,
+        # and similarity above t needs overlap * (num + den) > num * (n_a + n_b).
+        best_overlap = F.least(a("n") - a("pos"), b("n") - b("pos"))
+        position_ok = best_overlap * (num + den) > num * (a("n") + b("n"))
+        shared = _overlap(a, b)
+        union = a("n") + b("n") - shared
+        # This bucket is the first shared one when the rarer parts of both
+        # prefixes have nothing in common.
+        first_shared = ~F.arrays_overlap(
+            F.slice(a("prefix"), 1, a("pos")), F.slice(b("prefix"), 1, b("pos"))
         )
+        return _length_ok(a, b, t) & position_ok & _similar_enough(shared, union, t) & first_shared
 
-    pairs = pairs_within_groups(
-        entries, key="bucket", order="buckets", block_rows=block_rows,
-        condition=condition, few_keys=True,
+    return pairs_within_groups(
+        entries, key="bucket", order="set_key", block_rows=block_rows,
+        condition=condition, few_keys=True, keep=["buckets"], extra=_overlap_columns,
     )
-    shared, union = _verified_pair_columns(F.col("a_buckets"), F.col("b_buckets"), F.col("a_n"), F.col("b_n"))
-    return pairs.select("a_buckets", "b_buckets", shared.alias("shared"), union.alias("union_size"))
 
 
 def expand_set_pairs(set_pairs: DataFrame, members: DataFrame, block_rows: int = 2048) -> DataFrame:
@@ -172,12 +197,18 @@ def with_distance(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _materialised_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    # The sets feed several joins; keep them once in the checkpoint folder.
+    sets = sets.checkpoint()
+    return sets, sets.select("buckets").distinct().checkpoint()
+
+
 def similar_paper_pairs(
     sets: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE, block_rows: int = 2048
 ) -> DataFrame:
     """Exact similar pairs with years: ``paper_a, year_a, paper_b, year_b,
     shared, union_size, jaccard_distance``."""
-    distinct_sets = sets.select("buckets").distinct()
+    sets, distinct_sets = _materialised_sets(sets)
     set_pairs = distinct_set_pairs_prefix(distinct_sets, max_distance, block_rows=block_rows)
     return with_distance(expand_set_pairs(set_pairs, sets, block_rows))
 
@@ -190,77 +221,82 @@ def similar_title_pairs(papers: DataFrame, max_distance: float = DEFAULT_MAX_DIS
 
 # --- min-hash ---------------------------------------------------------------
 
-def minhash_signatures(
-    sets: DataFrame, num_tables: int = DEFAULT_HASH_TABLES, seed: int = 328749633,
-    num_buckets: int = VARIANTS[TITLE_SET_VARIANT].num_features,
-) -> DataFrame:
-    """MLlib ``MinHashLSH`` signatures of bucket sets: adds ``signature array<bigint>``.
-
-    Each of the ``num_tables`` values is the minimum of a random linear hash
-    over the set's buckets. The set is handed to MLlib as an indicator vector.
-    """
-    indicator = array_to_vector(
-        F.transform(F.sequence(F.lit(0), F.lit(num_buckets - 1)),
-                    lambda i: F.when(F.array_contains("buckets", i), 1.0).otherwise(0.0))
-    )
-    staged = sets.withColumn("__vec", indicator)
-    model = MinHashLSH(inputCol="__vec", outputCol="__hashes", numHashTables=num_tables, seed=seed).fit(staged)
-    hashed = model.transform(staged)
-    # Each table's hash is a one-element vector; keep its value, in table order.
-    signature = F.transform(
-        "__hashes", lambda h: F.element_at(F.unwrap_udt(h)["values"], 1).cast("bigint")
+def hash_coefficients(num_tables: int, seed: int) -> list[tuple[int, int]]:
+    """``(a, b)`` of each min-hash function, drawn from ``seed``."""
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, HASH_PRIME, size=num_tables)
+    b = rng.integers(0, HASH_PRIME, size=num_tables)
+    return [(int(x), int(y)) for x, y in zip(a, b)]
+
+
+def minhash_signature(buckets: Column, num_tables: int = DEFAULT_HASH_TABLES,
+                      seed: int = DEFAULT_HASH_SEED) -> Column:
+    """``array<bigint>``: per table, the minimum of ``((1 + x) * a + b) mod p`` over the set."""
+    body = ",".join(f"named_struct('a', {a}L, 'b', {b}L)" for a, b in hash_coefficients(num_tables, seed))
+    coefficients = F.expr(f"array({body})")
+    prime = F.lit(HASH_PRIME).cast("bigint")
+    return F.transform(
+        coefficients,
+        lambda c: F.array_min(F.transform(buckets, lambda x: F.pmod((x.cast("bigint") + 1) * c["a"] + c["b"], prime))),
     )
-    return hashed.select(*sets.columns, signature.alias("signature"))
+
+
+def minhash_signatures(sets: DataFrame, num_tables: int = DEFAULT_HASH_TABLES,
+                       seed: int = DEFAULT_HASH_SEED) -> DataFrame:
+    """Adds ``signature``: the min-hash values of each non-empty bucket set."""
+    return sets.withColumn("signature", minhash_signature(F.col("buckets"), num_tables, seed))
 
 
 def distinct_set_pairs_minhash(
     distinct_sets: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE,
-    num_tables: int = DEFAULT_HASH_TABLES, seed: int = 328749633, block_rows: int = 2048,
+    num_tables: int = DEFAULT_HASH_TABLES, seed: int = DEFAULT_HASH_SEED,
+    num_buckets: int = TITLE_BUCKETS, block_rows: int = 2048,
 ) -> DataFrame:
     """Similar pairs among distinct sets whose signatures collide in some table.
 
-    Candidates are verified exactly; a pair is kept only at its first
-    colliding table, so it appears once without a de-duplication shuffle.
+    Candidates are verified exactly inside the join; pairs verified in
+    several tables are then de-duplicated.
     """
     t = similarity_threshold(max_distance)
     signed = minhash_signatures(distinct_sets, num_tables, seed)
+    # One row per (set, table): the candidates are the sets sharing a row key.
     entries = signed.select(
-        "buckets", F.size("buckets").alias("n"), "signature",
+        "buckets", set_order_key(F.col("buckets")).alias("set_key"), F.size("buckets").alias("n"),
         F.posexplode("signature").alias("table", "value"),
-    ).select("buckets", "n", "signature", F.struct("table", "value").alias("band"), "table")
+    ).select("buckets", "set_key", "n", F.struct("table", "value").alias("band"))
 
     def condition(a, b):
-        agree = F.zip_with(a("signature"), b("signature"), lambda x, y: x == y)
-        first_table = F.array_position(agree, F.lit(True)) - 1
-        shared, union = _verified_pair_columns(a("buckets"), b("buckets"), a("n"), b("n"))
-        return (first_table == a("table")) & _similar_enough(shared, union, t)
+        shared = _overlap(a, b)
+        return _length_ok(a, b, t) & _similar_enough(shared, a("n") + b("n") - shared, t)
 
-    pairs = pairs_within_groups(
-        entries, key="band", order="buckets", block_rows=block_rows, condition=condition,
+    verified = pairs_within_groups(
+        entries, key="band", order="set_key", block_rows=block_rows, condition=condition,
+        keep=["buckets"], extra=_overlap_columns,
     )
-    shared, union = _verified_pair_columns(F.col("a_buckets"), F.col("b_buckets"), F.col("a_n"), F.col("b_n"))
-    return pairs.select("a_buckets", "b_buckets", shared.alias("shared"), union.alias("union_size"))
+    # A pair colliding in several tables was verified once per table; only
+    # verified pairs reach this de-duplication, and it combines map-side.
+    return verified.distinct()
 
 
 def similar_paper_pairs_minhash(
     sets: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE,
-    num_tables: int = DEFAULT_HASH_TABLES, seed: int = 328749633, block_rows: int = 2048,
+    num_tables: int = DEFAULT_HASH_TABLES, seed: int = DEFAULT_HASH_SEED, block_rows: int = 2048,
 ) -> DataFrame:
-    distinct_sets = sets.select("buckets").distinct()
-    set_pairs = distinct_set_pairs_minhash(distinct_sets, max_distance, num_tables, seed, block_rows)
+    sets, distinct_sets = _materialised_sets(sets)
+    set_pairs = distinct_set_pairs_minhash(distinct_sets, max_distance, num_tables, seed, block_rows=block_rows)
     return with_distance(expand_set_pairs(set_pairs, sets, block_rows))
 
 
 def similar_title_pairs_lsh(
     papers: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE,
-    num_tables: int = DEFAULT_HASH_TABLES, seed: int = 328749633,
+    num_tables: int = DEFAULT_HASH_TABLES, seed: int = DEFAULT_HASH_SEED,
 ) -> DataFrame:
     pairs = similar_paper_pairs_minhash(title_bucket_sets(papers), max_distance, num_tables, seed)
     return pairs.select("paper_a", "paper_b", "shared", "union_size", "jaccard_distance")
 
 
 def title_minhash_signatures(
-    papers: DataFrame, num_tables: int = DEFAULT_HASH_TABLES, seed: int = 328749633
+    papers: DataFrame, num_tables: int = DEFAULT_HASH_TABLES, seed: int = DEFAULT_HASH_SEED
 ) -> DataFrame:
     """``paper_id, signature``: the min-hash values of each paper's title set.
 

@@ -66,6 +66,8 @@ def pairs_within_groups(
     block_rows: int = 2048,
     condition: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None,
     few_keys: bool = False,
+    keep: list[str] | None = None,
+    extra: Callable[[Callable[[str], Column], Callable[[str], Column]], list[Column]] | None = None,
 ) -> DataFrame:
     """All unordered pairs of rows of ``df`` that share ``key``, each once.
 
@@ -80,9 +82,11 @@ def pairs_within_groups(
 
     ``condition(a, b)`` is an extra join predicate over the two sides, where
     ``a(col)`` and ``b(col)`` name a column of each; it is evaluated inside the
-    join so rejected pairs are never materialised. ``few_keys`` states that
-    ``key`` has few distinct values (for example hash buckets), which lets the
-    group sizes travel by broadcast.
+    join so rejected pairs are never materialised; it must not depend on
+    which side is ``a``. ``few_keys`` states that ``key`` has few distinct
+    values (for example hash buckets), which lets the group sizes travel by
+    broadcast. ``keep`` limits the output to those columns of each side and
+    ``extra(a, b)`` adds symmetric expressions computed on the joined row.
     """
     cols = df.columns
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
@@ -120,10 +124,13 @@ def pairs_within_groups(
     if condition is not None:
         on = on & condition(a, b)
     joined = a_side.join(b_side, on, "inner")
-    swap = F.col(f"a_{order}") > F.col(f"b_{order}")
+    swap = a(order) > b(order)
+    kept = keep if keep is not None else cols
     out = []
-    for c in cols:
-        out.append(F.when(swap, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(f"a_{c}"))
-    for c in cols:
-        out.append(F.when(swap, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(f"b_{c}"))
+    for c in kept:
+        out.append(F.when(swap, b(c)).otherwise(a(c)).alias(f"a_{c}"))
+    for c in kept:
+        out.append(F.when(swap, a(c)).otherwise(b(c)).alias(f"b_{c}"))
+    if extra is not None:
+        out.extend(extra(a, b))
     return joined.select(*out)
