@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_VECTOR = F.create_map().cast("map<int,double>")
+def empty_vector() -> Column:
+    return F.create_map().cast("map<int,double>")
 
 
 def literal_array(values: list[float] | list[int], element_type: str = "double") -> Column:
@@ -42,8 +43,8 @@ def weighted_vector(indices: Column, counts: Column, idf: list[float]) -> Column
 
 def dot(a: Column, b: Column) -> Column:
     """Inner product of two sparse vectors (not normalised); 0.0 when none shared."""
-    a = F.coalesce(a, EMPTY_VECTOR)
-    b = F.coalesce(b, EMPTY_VECTOR)
+    a = F.coalesce(a, empty_vector())
+    b = F.coalesce(b, empty_vector())
     products = F.map_zip_with(
         a, b, lambda k, x, y: F.coalesce(x, F.lit(0.0)) * F.coalesce(y, F.lit(0.0))
     )
