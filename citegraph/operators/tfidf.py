@@ -21,6 +21,7 @@ literal array when the per-paper vectors are weighted.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -148,8 +149,32 @@ def idf_lists(idf_table: DataFrame) -> dict[str, list[float]]:
 
 
 def fit_idf(papers: DataFrame, variants: list[str]) -> dict[str, list[float]]:
-    """Fit the IDF weights of the given variants over all papers."""
-    return idf_lists(idf_weights(papers, variants))
+    """Fit the IDF weights of the given variants over all papers.
+
+    One pass over the papers: the paper count and the document frequency of
+    every (variant, bucket) come back together as at most one row per
+    bucket, and the weights are derived from those few numbers.
+    """
+    vectors = term_count_vectors(papers, variants)
+    # One marker row per paper counts the papers in the same aggregation.
+    parts = [vectors.select(F.lit("__papers").alias("variant"), F.lit(-1).alias("bucket"))]
+    parts += [
+        vectors.select(F.lit(name).alias("variant"), F.explode(F.col(f"{name}.indices")).alias("bucket"))
+        for name in variants
+    ]
+    freq = parts[0]
+    for part in parts[1:]:
+        freq = freq.unionByName(part)
+    rows = freq.groupBy("variant", "bucket").agg(F.count(F.lit(1)).alias("n")).collect()
+    n_papers = next((r["n"] for r in rows if r["variant"] == "__papers"), 0)
+    out = {}
+    for name in variants:
+        doc_freq = [0] * VARIANTS[name].num_features
+        for r in rows:
+            if r["variant"] == name:
+                doc_freq[r["bucket"]] = r["n"]
+        out[name] = [math.log((n_papers + 1.0) / (d + 1.0)) for d in doc_freq]
+    return out
 
 
 def paper_vectors(
