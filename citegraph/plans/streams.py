@@ -45,7 +45,7 @@ def link_request_features_stream(spark: SparkSession, tables_dir: str) -> DataFr
     ids, side = _paper_side(spark, tables_dir, run)
     rq.run_request_log(spark, _stream(spark, tables_dir), rq.features_transform(ids, side),
                        f"{run}/feature_log", f"{run}/checkpoint")
-    return rq.latest_per_request(spark, f"{run}/feature_log", rq.FEATURE_OUTPUT)
+    return rq.final_view(spark, f"{run}/feature_log", rq.FEATURE_OUTPUT)
 
 
 def score_link_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,4 +55,4 @@ def score_link_requests_stream(spark: SparkSession, tables_dir: str) -> DataFram
     ids, side = _paper_side(spark, tables_dir, run)
     rq.run_request_log(spark, _stream(spark, tables_dir), rq.score_transform(ids, side, model_path),
                        f"{run}/score_log", f"{run}/checkpoint")
-    return rq.latest_per_request(spark, f"{run}/score_log", rq.SCORE_OUTPUT)
+    return rq.final_view(spark, f"{run}/score_log", rq.SCORE_OUTPUT)

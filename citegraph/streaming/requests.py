@@ -5,11 +5,12 @@ with a later arrival time, and a request may arrive days after it was sent.
 The stream is read with Structured Streaming and aggregated per
 ``request_id`` (earliest delivery, delivery count) in update mode. Each
 micro-batch emits the new state of every request it touched; a
-``foreachBatch`` sink writes those rows under the batch id, overwriting only
-that batch's folder, so a replayed batch after a restart rewrites the same
-rows instead of adding new ones. The final table is the latest state per
-request id, which holds exactly one row per request however often it was
-delivered, and no row is ever dropped for arriving late.
+``foreachBatch`` sink appends those rows under the batch id. A batch replayed
+after a restart has the same offsets and state, so it can only append rows
+equal to ones already there, and nothing written is ever deleted. The final
+table is the latest state per request id, which holds exactly one row per
+request however often it was delivered or replayed, and no row is ever
+dropped for arriving late.
 
 The state store keeps one small row per request id. Without a bound on how
 late a redelivery can come, that state cannot be expired by a watermark
@@ -105,7 +106,7 @@ def run_request_log(
     _use_rocksdb(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        transform(batch).write.mode("append").parquet(f"{sink_dir}/batch_id={batch_id}")
 
     writer = (
         first_deliveries(requests).writeStream.outputMode("update")
@@ -133,6 +134,7 @@ DEDUPE_COLUMNS = [
     "deliveries", "lateness_seconds", "status",
 ]
 FEATURE_OUTPUT = ["request_id", "src", "dst", "client", "sent_at", *features.FEATURE_COLUMNS]
+FEATURE_TYPES = ["double", "double", "int", "int"]
 SCORE_OUTPUT = ["request_id", "src", "dst", "client", "sent_at", "prediction", "probability"]
 
 
@@ -143,11 +145,20 @@ def dedupe_transform(paper_ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 def features_transform(paper_ids: DataFrame, side: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Status check, then the four pair features for requests with status ok."""
+    """Status check, then the four pair features for requests with status ok.
+
+    Requests of any other status are logged too, without features, so that a
+    request whose latest state is not ok drops out of the final view.
+    """
     def transform(batch: DataFrame) -> DataFrame:
-        ok = with_status(batch, paper_ids).where(F.col("status") == "ok")
-        feats = features.pair_features(ok.select(*REQUEST_COLUMNS), side)
-        return feats.select(*FEATURE_OUTPUT)
+        checked = with_status(batch, paper_ids)
+        ok = checked.where(F.col("status") == "ok")
+        feats = features.pair_features(ok.select(*REQUEST_COLUMNS, "status"), side)
+        others = checked.where(F.col("status") != "ok").select(
+            *REQUEST_COLUMNS, "status",
+            *[F.lit(None).cast(t).alias(c) for c, t in zip(features.FEATURE_COLUMNS, FEATURE_TYPES)],
+        )
+        return feats.select(*FEATURE_OUTPUT, "status").unionByName(others.select(*FEATURE_OUTPUT, "status"))
     return transform
 
 
@@ -157,5 +168,17 @@ def score_transform(paper_ids: DataFrame, side: DataFrame, model_path: str) -> C
     feats = features_transform(paper_ids, side)
 
     def transform(batch: DataFrame) -> DataFrame:
-        return models.predict(model, feats(batch)).select(*SCORE_OUTPUT)
+        logged = feats(batch)
+        scored = models.predict(model, logged.where(F.col("status") == "ok"))
+        others = logged.where(F.col("status") != "ok").select(
+            *REQUEST_COLUMNS, F.lit(None).cast("int").alias("prediction"),
+            F.lit(None).cast("double").alias("probability"), "status",
+        )
+        return scored.select(*SCORE_OUTPUT, "status").unionByName(others)
     return transform
+
+
+def final_view(spark: SparkSession, sink_dir: str, columns: list[str]) -> DataFrame:
+    """Latest logged row per request id, keeping requests whose latest status is ok."""
+    latest = latest_per_request(spark, sink_dir, [*columns, "status"])
+    return latest.where(F.col("status") == "ok").select(*columns)
