@@ -35,24 +35,24 @@ def normalize_papers(papers: DataFrame) -> DataFrame:
     )
 
 
-def paper_side(papers: DataFrame, idf: dict[str, list[float]] | None = None) -> DataFrame:
+def paper_side(papers: DataFrame, idf: dict[str, list[float]] | None = None,
+               materialize: bool = True) -> DataFrame:
     """``paper_id, authors_list, journal, abstract_vec, title_vec`` per paper.
 
     IDF weights are fitted on all papers unless given.
     """
     normalized = normalize_papers(papers)
     idf = idf or fit_idf(normalized, TEXT_VARIANTS)
-    vectors = paper_vectors(normalized, TEXT_VARIANTS, idf)
-    attrs = normalized.select(
-        "paper_id", author_entries(F.col("authors")).alias("authors_list"), "journal"
-    )
-    return attrs.join(vectors, "paper_id", "inner").select(
+    vectors = paper_vectors(normalized, TEXT_VARIANTS, idf, keep=("authors", "journal"))
+    side = vectors.select(
         "paper_id",
-        "authors_list",
+        author_entries(F.col("authors")).alias("authors_list"),
         "journal",
         F.col("abstract").alias("abstract_vec"),
         F.col("title").alias("title_vec"),
     )
+    # Both endpoint joins read this table; keep it once in the checkpoint folder.
+    return side.checkpoint() if materialize else side
 
 
 def _endpoint(side: DataFrame, prefix: str, key: str) -> DataFrame:

@@ -54,11 +54,10 @@ def similarity_threshold(max_distance: float) -> Fraction:
 
 def title_bucket_sets(papers: DataFrame) -> DataFrame:
     """``paper_id, year, buckets`` (sorted, non-empty) per paper."""
-    vectors = paper_vectors(papers, [TITLE_SET_VARIANT])
-    sets = vectors.select(
-        "paper_id", F.array_sort(F.map_keys(F.col(TITLE_SET_VARIANT))).alias("buckets")
+    vectors = paper_vectors(papers, [TITLE_SET_VARIANT], keep=("year",))
+    return vectors.select(
+        "paper_id", "year", F.array_sort(F.map_keys(F.col(TITLE_SET_VARIANT))).alias("buckets")
     ).where(F.size("buckets") > 0)
-    return sets.join(papers.select("paper_id", "year"), "paper_id", "inner")
 
 
 def set_order_key(buckets: Column) -> Column:

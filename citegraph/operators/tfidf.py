@@ -51,26 +51,30 @@ VARIANTS = {
 }
 
 
-def paper_tokens(papers: DataFrame) -> DataFrame:
+def paper_tokens(papers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per paper: title and abstract tokens, with and without stop words.
 
-    Columns ``paper_id, title_tokens, title_terms, abstract_tokens, abstract_terms``.
+    Columns ``paper_id, title_tokens, title_terms, abstract_tokens, abstract_terms``
+    after the ``keep`` columns of the paper table, which pass through unchanged.
     """
-    df = papers.select("paper_id", "title", "abstract")
+    kept = [c for c in keep if c not in ("paper_id", "title", "abstract")]
+    df = papers.select("paper_id", "title", "abstract", *kept)
     df = tokenize(df, "title", "title_tokens")
     df = remove_stop_words(df, "title_tokens", "title_terms")
     df = tokenize(df, "abstract", "abstract_tokens")
     df = remove_stop_words(df, "abstract_tokens", "abstract_terms")
-    return df.select("paper_id", "title_tokens", "title_terms", "abstract_tokens", "abstract_terms")
+    return df.select("paper_id", *kept, "title_tokens", "title_terms", "abstract_tokens", "abstract_terms")
 
 
-def term_count_vectors(papers: DataFrame, variants: list[str]) -> DataFrame:
-    """Per paper, one ``struct<indices, counts>`` column per requested variant."""
-    df = paper_tokens(papers)
+def term_count_vectors(papers: DataFrame, variants: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per paper, one ``struct<indices, counts>`` column per requested variant,
+    after the ``keep`` columns of the paper table."""
+    kept = [c for c in keep if c != "paper_id"]
+    df = paper_tokens(papers, tuple(kept))
     for name in variants:
         v = VARIANTS[name]
         df = hashed_counts(df, v.terms_col, name, v.num_features)
-    return df.select("paper_id", *variants)
+    return df.select("paper_id", *kept, *variants)
 
 
 def explode_counts(vectors: DataFrame, name: str) -> DataFrame:
@@ -178,19 +182,23 @@ def fit_idf(papers: DataFrame, variants: list[str]) -> dict[str, list[float]]:
 
 
 def paper_vectors(
-    papers: DataFrame, variants: list[str], idf: dict[str, list[float]] | None = None
+    papers: DataFrame, variants: list[str], idf: dict[str, list[float]] | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Per paper, one TF-IDF ``map<int,double>`` column per variant.
+    """Per paper, one TF-IDF ``map<int,double>`` column per variant, after the
+    ``keep`` columns of the paper table.
 
-    Weighting is a projection: no shuffle once the IDF weights are known.
+    Weighting is a projection: no shuffle once the IDF weights are known, and
+    other paper columns ride along instead of being joined back.
     """
     idf = idf or fit_idf(papers, variants)
-    vectors = term_count_vectors(papers, variants)
+    kept = [c for c in keep if c != "paper_id"]
+    vectors = term_count_vectors(papers, variants, tuple(kept))
     cols = [
         weighted_vector(F.col(f"{name}.indices"), F.col(f"{name}.counts"), idf[name]).alias(name)
         for name in variants
     ]
-    return vectors.select("paper_id", *cols)
+    return vectors.select("paper_id", *kept, *cols)
 
 
 def explode_vector(vectors: DataFrame, name: str) -> DataFrame:

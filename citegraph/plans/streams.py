@@ -35,7 +35,7 @@ def dedupe_link_requests_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def _paper_side(spark: SparkSession, tables_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
     papers = tables.papers(spark, tables_dir)
     ids = write_table(papers.select("paper_id"), f"{run}/paper_ids")
-    side = write_table(features.paper_side(papers), f"{run}/paper_side")
+    side = write_table(features.paper_side(papers, materialize=False), f"{run}/paper_side")
     return ids, side
 
 
