@@ -108,6 +108,13 @@ def pairs_within_groups(
         F.col("__blk").alias("__hi"),
     )
 
+    # The join's work grows with the square of the rows per key while its
+    # input is small in bytes, so adaptive execution would merge it into a
+    # few tasks; an explicit partition count keeps the block pairs spread.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a_side = a_side.repartition(parts, f"a_{key}", "__lo", "__hi")
+    b_side = b_side.repartition(parts, f"b_{key}", "__lo", "__hi")
+
     def a(c: str) -> Column:
         return a_side[f"a_{c}"]
 
