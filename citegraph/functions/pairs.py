@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,13 @@ def cited_id(year_a: Column, year_b: Column, id_a: Column, id_b: Column) -> Colu
 def same_cluster(a: Column, b: Column) -> Column:
     """1 when two cluster ids match, else 0."""
     return F.coalesce((a == b).cast("int"), F.lit(0))
+
+
+def drop_self_pairs(pairs: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
+    """Keep the rows whose two paper ids differ."""
+    return pairs.where(F.col(a) != F.col(b))
+
+
+def positive_links(links: DataFrame, label: str = "label") -> DataFrame:
+    """Keep the rows labelled 1."""
+    return links.where(F.col(label) == 1)

@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 DEFAULT_NUM_FEATURES = 1000
 
 
+def fill_missing_text(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace null text with '' in ``cols``, as tokenising expects."""
+    return df.na.fill("", cols)
+
+
 def tokenize(df: DataFrame, input_col: str, output_col: str) -> DataFrame:
     """Add ``output_col``: the tokens of ``input_col`` (null read as '')."""
     filled = f"__{output_col}_text"

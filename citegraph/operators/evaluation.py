@@ -37,6 +37,15 @@ def label_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return joined.select(*pairs.columns, F.coalesce(F.col("__linked"), F.lit(0)).alias("label"))
 
 
+def match_ground_truth(links: DataFrame, edges: DataFrame) -> DataFrame:
+    """Links that equal an edge in the same direction, with the edge's columns.
+
+    ``edges`` should hold one row per directed edge (as from ingesting the
+    citation file), so the join cannot repeat link rows.
+    """
+    return links.join(edges, ["src", "dst"], "inner")
+
+
 def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
                    mask: Column | None = None, extra: tuple[Column, ...] = ()) -> DataFrame:
     """One row: ``tp, fp, fn, tn, precision, recall, f1, weighted_f1``.

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citegraph.functions.pairs import cited_id, citing_id
+from citegraph.functions.pairs import cited_id, citing_id, positive_links
 from citegraph.operators import clustering, similarity
 from citegraph.operators.clustering import YearEras
-from citegraph.operators.evaluation import discovery_metrics
+from citegraph.operators.evaluation import discovery_metrics, match_ground_truth
 from citegraph.session import new_run_dir, write_table
 from citegraph.sources import citations, tables
 
@@ -140,8 +140,8 @@ def evaluate_discovery_double_count(spark: SparkSession, tables_dir: str) -> Dat
 
 def confirmed_discovered_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label-1 links that the ground truth has in the same direction."""
-    links = _links(spark, tables_dir, "exact").where(F.col("label") == 1)
-    return links.join(_edges(spark, tables_dir), ["src", "dst"], "inner").select(
+    links = positive_links(_links(spark, tables_dir, "exact"))
+    return match_ground_truth(links, _edges(spark, tables_dir)).select(
         "src", "dst", "jaccard_distance", "copies"
     )
 
@@ -150,7 +150,7 @@ def missing_citation_candidates(spark: SparkSession, tables_dir: str) -> DataFra
     """Label-1 links whose papers the ground truth links in neither direction,
     with both raw titles; written as the candidate table."""
     papers = tables.papers(spark, tables_dir)
-    links = _links(spark, tables_dir, "exact").where(F.col("label") == 1)
+    links = positive_links(_links(spark, tables_dir, "exact"))
     keys = citations.undirected_edge_keys(_edges(spark, tables_dir))
     unlinked = links.join(
         keys,

@@ -56,6 +56,11 @@ def citation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "citation_lines")
 
 
+def parse_year(papers: DataFrame, col: str = "year") -> DataFrame:
+    """Cast a text year to an integer; text that is not a number becomes null."""
+    return papers.withColumn(col, F.col(col).try_cast("int"))
+
+
 def read_papers_csv(spark: SparkSession, path: str) -> DataFrame:
     """Papers from a headerless CSV: id, year, title, authors, journal, abstract.
 
@@ -65,7 +70,7 @@ def read_papers_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.schema(
         "paper_id string, year string, title string, authors string, journal string, abstract string"
     ).csv(path, header=False)
-    return raw.withColumn("year", F.col("year").try_cast("int"))
+    return parse_year(raw)
 
 
 def read_pairs_text(spark: SparkSession, path: str) -> DataFrame:
