@@ -26,21 +26,20 @@ def orient_links(pairs: DataFrame, eras: YearEras) -> DataFrame:
     """Directed, era-labelled links from unordered similar pairs with years.
 
     Pairs of different years give one link (newer cites older); same-year
-    pairs give one link each way. Pairs are distinct and unordered, so the
-    links come out distinct without a de-duplication shuffle.
+    pairs give one link each way. Both directions come from one projection
+    (an exploded array), so the pair plan runs once; pairs are distinct and
+    unordered, so the links come out distinct without a de-duplication shuffle.
     """
-    forward = pairs.select(
-        citing_id(F.col("year_a"), F.col("year_b"), F.col("paper_a"), F.col("paper_b")).alias("src"),
-        cited_id(F.col("year_a"), F.col("year_b"), F.col("paper_a"), F.col("paper_b")).alias("dst"),
-        F.when(F.col("year_a") < F.col("year_b"), F.col("year_b")).otherwise(F.col("year_a")).alias("src_year"),
-        F.when(F.col("year_a") < F.col("year_b"), F.col("year_a")).otherwise(F.col("year_b")).alias("dst_year"),
-        "jaccard_distance",
-    )
-    backward = pairs.where(F.col("year_a") == F.col("year_b")).select(
-        F.col("paper_b").alias("src"), F.col("paper_a").alias("dst"),
-        F.col("year_b").alias("src_year"), F.col("year_a").alias("dst_year"), "jaccard_distance",
-    )
-    links = forward.unionByName(backward)
+    ya, yb, a, b = F.col("year_a"), F.col("year_b"), F.col("paper_a"), F.col("paper_b")
+
+    def link(src, dst, src_year, dst_year):
+        return F.struct(src.alias("src"), dst.alias("dst"), src_year.alias("src_year"), dst_year.alias("dst_year"))
+
+    forward = link(citing_id(ya, yb, a, b), cited_id(ya, yb, a, b),
+                   F.greatest(ya, yb), F.least(ya, yb))
+    backward = link(b, a, yb, ya)
+    directions = F.when(ya == yb, F.array(forward, backward)).otherwise(F.array(forward))
+    links = pairs.select(F.explode(directions).alias("l"), "jaccard_distance").select("l.*", "jaccard_distance")
     src_era = eras.era(F.col("src_year"))
     dst_era = eras.era(F.col("dst_year"))
     return links.select(
@@ -122,18 +121,16 @@ def evaluate_discovery_double_count(spark: SparkSession, tables_dir: str) -> Dat
     pairs = similarity.similar_paper_pairs(similarity.title_bucket_sets(papers))
     eras = clustering.exact_year_split(clustering.year_histogram(papers))
     same_era = F.coalesce((eras.era(F.col("year_a")) == eras.era(F.col("year_b"))).cast("int"), F.lit(0))
-    oriented = pairs.select(
-        citing_id(F.col("year_a"), F.col("year_b"), F.col("paper_a"), F.col("paper_b")).alias("src"),
-        cited_id(F.col("year_a"), F.col("year_b"), F.col("paper_a"), F.col("paper_b")).alias("dst"),
-        F.col("year_a"), F.col("year_b"), same_era.alias("label"),
+    ya, yb, a, b = F.col("year_a"), F.col("year_b"), F.col("paper_a"), F.col("paper_b")
+    # Both orders of each pair from one projection: (a, b) then (b, a), where
+    # the first paper cites the second unless it is the older one.
+    orders = F.array(
+        F.struct(citing_id(ya, yb, a, b).alias("src"), cited_id(ya, yb, a, b).alias("dst")),
+        F.struct(citing_id(yb, ya, b, a).alias("src"), cited_id(yb, ya, b, a).alias("dst")),
     )
-    # The order (b, a) of each pair: b cites a unless b is older.
-    mirrored = pairs.select(
-        citing_id(F.col("year_b"), F.col("year_a"), F.col("paper_b"), F.col("paper_a")).alias("src"),
-        cited_id(F.col("year_b"), F.col("year_a"), F.col("paper_b"), F.col("paper_a")).alias("dst"),
-        F.col("year_a"), F.col("year_b"), same_era.alias("label"),
+    link_rows = pairs.select(F.explode(orders).alias("l"), same_era.alias("label")).select(
+        "l.src", "l.dst", "label"
     )
-    link_rows = oriented.unionByName(mirrored).select("src", "dst", "label")
     edge_lines = citations.edge_lines(tables.citation_lines(spark, tables_dir))
     return discovery_metrics(link_rows, edge_lines, distinct=False)
 

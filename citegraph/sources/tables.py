@@ -40,8 +40,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer file splits than the session has cores.
+
+    Tokenising titles and abstracts is CPU work per row; a table that arrives
+    in one or two splits would do all of it in one or two tasks. Such a table
+    is dealt round-robin over the cores; a table of many splits (any large
+    one) is returned as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def papers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "papers")
+    return spread_small_scan(read_table(spark, tables_dir, "papers"))
 
 
 def train_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
