@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from citegraph.plans import classification, discovery, duckdb_sql, ground_truth, streams, text
+from citegraph.sources import tables
 
 TABLES = ["papers", "train_pairs", "test_pairs", "citation_lines", "link_requests"]
 
@@ -120,3 +121,45 @@ def test_stream_scores_agree_with_the_features(spark, data_root):
         by_pair[(r["src"], r["dst"])].add(round(r["probability"], 12))
     assert all(len(p) == 1 for p in by_pair.values())
     assert not math.isnan(sum(r["probability"] for r in rows))
+
+
+def test_holdout_job_is_balanced_within_bounds(spark, data_root):
+    tables_dir = str(data_root / "sf0.01")
+    rows = ground_truth.holdout_test_pairs(spark, tables_dir, fraction=0.05, seed=11).collect()
+    edges = {(r["src"], r["dst"]) for r in ground_truth.ingest_citations(spark, tables_dir).collect()}
+    ids = {r["paper_id"] for r in text.normalize_papers(spark, tables_dir).select("paper_id").collect()}
+    linked = {(min(a, b), max(a, b)) for a, b in edges if a != b and a in ids and b in ids}
+    keys = [(min(r["src"], r["dst"]), max(r["src"], r["dst"])) for r in rows]
+    assert len(keys) == len(set(keys))
+    positives = [r for r in rows if r["label"] == 1]
+    negatives = [r for r in rows if r["label"] == 0]
+    e = len(linked)
+    assert abs(len(positives) - 0.05 * e) <= 4 * math.sqrt(0.05 * 0.95 * e) + 1
+    assert len(negatives) == len(positives)
+    assert all((r["src"], r["dst"]) in edges for r in positives)
+    assert all(k not in linked for k in ((min(r["src"], r["dst"]), max(r["src"], r["dst"])) for r in negatives))
+    assert all(r["src"] in ids and r["dst"] in ids and r["src"] != r["dst"] for r in rows)
+
+
+def test_split_job_keeps_every_row(spark, data_root):
+    tables_dir = str(data_root / "sf0.01")
+    split = classification.split_training_pairs(spark, tables_dir).collect()
+    original = tables.train_pairs(spark, tables_dir).collect()
+    assert collections.Counter((r["src"], r["dst"], r["label"]) for r in split) == collections.Counter(
+        tuple(r) for r in original
+    )
+    for label in (0, 1):
+        part = [r for r in split if r["label"] == label]
+        train = sum(1 for r in part if r["split"] == "train")
+        assert abs(train - 0.7 * len(part)) <= 4 * math.sqrt(0.21 * len(part))
+
+
+def test_signatures_and_eras_cover_every_paper(spark, data_root):
+    tables_dir = str(data_root / "sf0.01")
+    sets = {r["paper_id"] for r in text.title_vectors_all_words(spark, tables_dir).collect()}
+    sigs = discovery.title_minhash_signatures(spark, tables_dir).collect()
+    assert {r["paper_id"] for r in sigs} == sets
+    assert all(len(r["signature"]) == 45 for r in sigs)
+    eras = discovery.year_clusters(spark, tables_dir).collect()
+    papers = text.normalize_papers(spark, tables_dir).count()
+    assert len(eras) == papers and {r["era"] for r in eras} == {0, 1, 2}
