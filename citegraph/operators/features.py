@@ -22,7 +22,7 @@ from citegraph.functions.authors import author_entries, shared_author_count, sha
 from citegraph.functions.pairs import pair_key, same_journal, year_gap
 from citegraph.functions.vectors import dot
 from citegraph.operators.skew import join_on_hot_keys
-from citegraph.operators.tfidf import fit_idf, paper_vectors
+from citegraph.operators.tfidf import idf_from_counts, term_count_vectors, weight_counts
 
 FEATURE_COLUMNS = ["abstract_dot", "title_dot", "shares_author", "same_journal"]
 TEXT_VARIANTS = ["abstract", "title"]
@@ -42,17 +42,19 @@ def paper_side(papers: DataFrame, idf: dict[str, list[float]] | None = None,
     IDF weights are fitted on all papers unless given.
     """
     normalized = normalize_papers(papers)
-    idf = idf or fit_idf(normalized, TEXT_VARIANTS)
-    vectors = paper_vectors(normalized, TEXT_VARIANTS, idf, keep=("authors", "journal"))
-    side = vectors.select(
+    counts = term_count_vectors(normalized, TEXT_VARIANTS, ("authors", "journal"))
+    if materialize:
+        # Tokenise once: the IDF fit and both endpoint joins read these counts.
+        counts = counts.checkpoint()
+    idf = idf or idf_from_counts(counts, TEXT_VARIANTS)
+    vectors = weight_counts(counts, TEXT_VARIANTS, idf, ("authors", "journal"))
+    return vectors.select(
         "paper_id",
         author_entries(F.col("authors")).alias("authors_list"),
         "journal",
         F.col("abstract").alias("abstract_vec"),
         F.col("title").alias("title_vec"),
     )
-    # Both endpoint joins read this table; keep it once in the checkpoint folder.
-    return side.checkpoint() if materialize else side
 
 
 def _endpoint(side: DataFrame, prefix: str, key: str) -> DataFrame:

@@ -152,14 +152,13 @@ def idf_lists(idf_table: DataFrame) -> dict[str, list[float]]:
     return out
 
 
-def fit_idf(papers: DataFrame, variants: list[str]) -> dict[str, list[float]]:
-    """Fit the IDF weights of the given variants over all papers.
+def idf_from_counts(vectors: DataFrame, variants: list[str]) -> dict[str, list[float]]:
+    """IDF weights of the given variants from per-paper count vectors.
 
-    One pass over the papers: the paper count and the document frequency of
-    every (variant, bucket) come back together as at most one row per
-    bucket, and the weights are derived from those few numbers.
+    One aggregation: the paper count and the document frequency of every
+    (variant, bucket) come back together as at most one row per bucket, and
+    the weights are derived from those few numbers.
     """
-    vectors = term_count_vectors(papers, variants)
     # One marker row per paper counts the papers in the same aggregation.
     parts = [vectors.select(F.lit("__papers").alias("variant"), F.lit(-1).alias("bucket"))]
     parts += [
@@ -181,6 +180,22 @@ def fit_idf(papers: DataFrame, variants: list[str]) -> dict[str, list[float]]:
     return out
 
 
+def fit_idf(papers: DataFrame, variants: list[str]) -> dict[str, list[float]]:
+    """Fit the IDF weights of the given variants over all papers."""
+    return idf_from_counts(term_count_vectors(papers, variants), variants)
+
+
+def weight_counts(vectors: DataFrame, variants: list[str], idf: dict[str, list[float]],
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Turn count vectors into TF-IDF ``map<int,double>`` columns, a projection."""
+    kept = [c for c in keep if c != "paper_id"]
+    cols = [
+        weighted_vector(F.col(f"{name}.indices"), F.col(f"{name}.counts"), idf[name]).alias(name)
+        for name in variants
+    ]
+    return vectors.select("paper_id", *kept, *cols)
+
+
 def paper_vectors(
     papers: DataFrame, variants: list[str], idf: dict[str, list[float]] | None = None,
     keep: tuple[str, ...] = (),
@@ -188,17 +203,17 @@ def paper_vectors(
     """Per paper, one TF-IDF ``map<int,double>`` column per variant, after the
     ``keep`` columns of the paper table.
 
-    Weighting is a projection: no shuffle once the IDF weights are known, and
-    other paper columns ride along instead of being joined back.
+    Without given weights the text is tokenised and hashed once: the count
+    vectors are checkpointed, the IDF is fitted from them and the weighting
+    is a projection over them. Other paper columns ride along instead of
+    being joined back.
     """
-    idf = idf or fit_idf(papers, variants)
-    kept = [c for c in keep if c != "paper_id"]
-    vectors = term_count_vectors(papers, variants, tuple(kept))
-    cols = [
-        weighted_vector(F.col(f"{name}.indices"), F.col(f"{name}.counts"), idf[name]).alias(name)
-        for name in variants
-    ]
-    return vectors.select("paper_id", *kept, *cols)
+    kept = tuple(c for c in keep if c != "paper_id")
+    counts = term_count_vectors(papers, variants, kept)
+    if idf is None:
+        counts = counts.checkpoint()
+        idf = idf_from_counts(counts, variants)
+    return weight_counts(counts, variants, idf, kept)
 
 
 def explode_vector(vectors: DataFrame, name: str) -> DataFrame:
