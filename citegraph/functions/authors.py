@@ -12,13 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def author_entries(authors: Column) -> Column:
-    """The entries of an authors string, or null for a null string."""
+def author_entries(authors: Column, trim: bool = False) -> Column:
+    """The entries of an authors string, or null for a null string.
+
+    With ``trim`` each entry loses its surrounding spaces, so ``'a, b'`` and
+    ``'b'`` share ``'b'``; by default entries are compared as written.
+    """
     only_commas = authors.rlike("^,+$")
     without_trailing = F.regexp_replace(authors, ",+$", "")
-    return F.when(authors.isNull(), F.lit(None)).when(
+    entries = F.when(authors.isNull(), F.lit(None)).when(
         only_commas, F.array().cast("array<string>")
     ).otherwise(F.split(without_trailing, ",", -1))
+    return F.transform(entries, lambda e: F.trim(e)) if trim else entries
 
 
 def shares_author(entries_a: Column, entries_b: Column) -> Column:

@@ -28,11 +28,19 @@ def fill_missing_text(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.na.fill("", cols)
 
 
-def tokenize(df: DataFrame, input_col: str, output_col: str) -> DataFrame:
-    """Add ``output_col``: the tokens of ``input_col`` (null read as '')."""
+def tokenize(df: DataFrame, input_col: str, output_col: str, drop_empty_tokens: bool = False) -> DataFrame:
+    """Add ``output_col``: the tokens of ``input_col`` (null read as '').
+
+    ``drop_empty_tokens`` removes the empty tokens that doubled or leading
+    white space and missing text produce; by default they are kept, so two
+    papers with missing text share the empty token.
+    """
     filled = f"__{output_col}_text"
     staged = df.withColumn(filled, F.coalesce(F.col(input_col), F.lit("")))
-    return Tokenizer(inputCol=filled, outputCol=output_col).transform(staged).drop(filled)
+    out = Tokenizer(inputCol=filled, outputCol=output_col).transform(staged).drop(filled)
+    if drop_empty_tokens:
+        out = out.withColumn(output_col, F.filter(F.col(output_col), lambda t: t != ""))
+    return out
 
 
 def remove_stop_words(df: DataFrame, input_col: str, output_col: str) -> DataFrame:

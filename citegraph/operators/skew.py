@@ -42,20 +42,25 @@ def join_on_hot_keys(
     key: str,
     share: float = 1e-3,
     min_rows: int = 100_000,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join ``big`` to ``keyed`` (one row per ``key``) on ``key``.
+    """Join ``big`` to ``keyed`` (one row per ``key``) on ``key``, inner or left.
 
     Rows of ``big`` whose key is hot meet the matching rows of ``keyed``
     through a broadcast join; the broadcast side holds one row per hot key,
     at most ``1 / share`` rows. The remaining rows take a shuffle join, in
-    which no partition is dominated by a single key any more.
+    which no partition is dominated by a single key any more. With
+    ``how="left"`` rows whose key is null or unmatched are kept.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
     hot = hot_keys(big, key, share, min_rows)
     if not hot:
-        return big.join(keyed, key, "inner")
+        return big.join(keyed, key, how)
     is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(keyed.where(is_hot)), key, "inner")
-    cold_part = big.where(~is_hot).join(keyed.where(~is_hot), key, "inner")
+    hot_part = big.where(is_hot).join(F.broadcast(keyed.where(is_hot)), key, how)
+    cold_rows = big.where(~is_hot | F.col(key).isNull())
+    cold_part = cold_rows.join(keyed.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
 
 

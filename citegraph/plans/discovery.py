@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citegraph.functions.pairs import cited_id, citing_id, positive_links
+from citegraph.functions.pairs import cited_id, citing_id, positive_links, same_cluster
 from citegraph.operators import clustering, similarity
 from citegraph.operators.clustering import YearEras
 from citegraph.operators.evaluation import discovery_metrics, match_ground_truth
@@ -45,7 +45,7 @@ def orient_links(pairs: DataFrame, eras: YearEras) -> DataFrame:
     return links.select(
         "src", "dst", "jaccard_distance",
         src_era.alias("src_era"), dst_era.alias("dst_era"),
-        F.coalesce((src_era == dst_era).cast("int"), F.lit(0)).alias("label"),
+        same_cluster(src_era, dst_era).alias("label"),
     )
 
 
@@ -120,7 +120,7 @@ def evaluate_discovery_double_count(spark: SparkSession, tables_dir: str) -> Dat
     papers = tables.papers(spark, tables_dir)
     pairs = similarity.similar_paper_pairs(similarity.title_bucket_sets(papers))
     eras = clustering.exact_year_split(clustering.year_histogram(papers))
-    same_era = F.coalesce((eras.era(F.col("year_a")) == eras.era(F.col("year_b"))).cast("int"), F.lit(0))
+    same_era = same_cluster(eras.era(F.col("year_a")), eras.era(F.col("year_b")))
     ya, yb, a, b = F.col("year_a"), F.col("year_b"), F.col("paper_a"), F.col("paper_b")
     # Both orders of each pair from one projection: (a, b) then (b, a), where
     # the first paper cites the second unless it is the older one.

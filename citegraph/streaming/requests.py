@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citegraph.operators import features, models
+from citegraph.operators.skew import join_on_hot_keys
 from citegraph.sources.tables import LINK_REQUESTS_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,7 +69,8 @@ def with_status(deliveries: DataFrame, paper_ids: DataFrame) -> DataFrame:
     ids = paper_ids.select("paper_id").distinct()
     src_known = ids.select(F.col("paper_id").alias("src"), F.lit(True).alias("__src_ok"))
     dst_known = ids.select(F.col("paper_id").alias("dst"), F.lit(True).alias("__dst_ok"))
-    checked = deliveries.join(src_known, "src", "left").join(dst_known, "dst", "left")
+    checked = join_on_hot_keys(join_on_hot_keys(deliveries, src_known, "src", how="left"),
+                               dst_known, "dst", how="left")
     status = (
         F.when(F.col("dst").isNull(), "broken")
         .when(F.col("__src_ok").isNull() | F.col("__dst_ok").isNull(), "unknown_paper")

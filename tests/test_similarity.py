@@ -102,3 +102,12 @@ def test_exact_join_has_no_cartesian_product(spark):
     plan = similarity.similar_paper_pairs(df)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_key_left_join_keeps_unmatched_and_null_keys(spark):
+    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), ("gone", 2), (None, 3)],
+                                "key string, v int")
+    keyed = spark.createDataFrame([("hot", True), ("cold", True)], "key string, known boolean")
+    split = join_on_hot_keys(big, keyed, "key", share=0.01, min_rows=10, how="left")
+    plain = big.join(keyed, "key", "left")
+    assert sorted(split.collect(), key=str) == sorted(plain.select(*split.columns).collect(), key=str)

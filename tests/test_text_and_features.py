@@ -123,3 +123,14 @@ def test_journal_year_and_orientation(spark):
         cited_id(F.col("ya"), F.col("yb"), F.col("a"), F.col("b")).alias("dst"),
     ).collect()
     assert [tuple(r) for r in rows] == [(0, 6, "B", "A"), (1, 0, "A", "B"), (0, 1, "A", "B")]
+
+
+def test_optional_empty_token_and_trimmed_author_rules(spark):
+    df = spark.createDataFrame([(0, " A  b "), (1, None)], "id int, text string")
+    rows = tokenize(df, "text", "t", drop_empty_tokens=True).orderBy("id").collect()
+    assert [r["t"] for r in rows] == [["a", "b"], []]
+    pair = spark.createDataFrame([("a, b", "b")], "a string, b string")
+    row = pair.select(
+        shares_author(author_entries(F.col("a"), trim=True), author_entries(F.col("b"), trim=True)).alias("s")
+    ).first()
+    assert row["s"] == 1
