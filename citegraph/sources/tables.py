@@ -1,8 +1,8 @@
 """Readers for the citation-network tables.
 
 The tables live as Parquet files named ``<table>.parquet`` in one folder.
-The original exchange formats are supported too: a headerless six-column CSV
-of papers, space-separated pair files and the tab-separated citation file.
+Plain-text formats are read too: a headerless six-column CSV of papers,
+space-separated pair files and the tab-separated citation file.
 All ids stay strings: ``007`` and ``7`` are different papers.
 """
 

@@ -1,4 +1,4 @@
-"""The original exchange formats round-trip through the raw readers."""
+"""Plain-text formats round-trip through the raw readers."""
 
 from pyspark.sql import functions as F
 
