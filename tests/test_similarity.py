@@ -111,3 +111,13 @@ def test_hot_key_left_join_keeps_unmatched_and_null_keys(spark):
     split = join_on_hot_keys(big, keyed, "key", share=0.01, min_rows=10, how="left")
     plain = big.join(keyed, "key", "left")
     assert sorted(split.collect(), key=str) == sorted(plain.select(*split.columns).collect(), key=str)
+
+
+def test_title_work_reads_only_the_columns_it_needs(spark, data_root):
+    from citegraph.operators import tfidf
+    from citegraph.sources import tables
+
+    papers = tables.papers(spark, str(data_root / "sf0.001"))
+    counts = tfidf.term_count_vectors(papers, ["title_all_words"], ("year",))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<paper_id:string,year:int,title:string>" in plan
