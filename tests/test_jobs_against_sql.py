@@ -163,3 +163,14 @@ def test_signatures_and_eras_cover_every_paper(spark, data_root):
     eras = discovery.year_clusters(spark, tables_dir).collect()
     papers = text.normalize_papers(spark, tables_dir).count()
     assert len(eras) == papers and {r["era"] for r in eras} == {0, 1, 2}
+
+
+def test_discovery_runs_without_the_citation_file(spark, data_root, tmp_path):
+    # Discovery works from the papers alone: give it a folder with nothing else.
+    only_papers = tmp_path / "papers_only"
+    only_papers.mkdir()
+    (only_papers / "papers.parquet").write_bytes((data_root / "sf0.001" / "papers.parquet").read_bytes())
+    exact = {tuple(r) for r in discovery.discover_links(spark, str(only_papers)).collect()}
+    lsh = {tuple(r) for r in discovery.discover_links_lsh(spark, str(only_papers)).collect()}
+    full = {tuple(r) for r in discovery.discover_links(spark, str(data_root / "sf0.001")).collect()}
+    assert exact == full and lsh <= exact
