@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citegraph.functions.text import hashed_counts, remove_stop_words, tokenize
+from citegraph.functions.text import fill_missing_text, hashed_counts, remove_stop_words, tokenize
 from citegraph.functions.vectors import weighted_vector
 
 
@@ -58,7 +58,7 @@ def paper_tokens(papers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     after the ``keep`` columns of the paper table, which pass through unchanged.
     """
     kept = [c for c in keep if c not in ("paper_id", "title", "abstract")]
-    df = papers.select("paper_id", "title", "abstract", *kept)
+    df = fill_missing_text(papers.select("paper_id", "title", "abstract", *kept), ["title", "abstract"])
     df = tokenize(df, "title", "title_tokens")
     df = remove_stop_words(df, "title_tokens", "title_terms")
     df = tokenize(df, "abstract", "abstract_tokens")
@@ -139,19 +139,6 @@ def idf_weights(papers: DataFrame, variants: list[str] | None = None) -> DataFra
     )
 
 
-def idf_lists(idf_table: DataFrame) -> dict[str, list[float]]:
-    """Collect the IDF table into one weight list per variant.
-
-    Bounded by the hashing widths (a few thousand numbers), not by the data.
-    """
-    out: dict[str, list[float]] = {}
-    for row in idf_table.select("variant", "bucket", "idf").collect():
-        name = row["variant"]
-        size = VARIANTS[name].num_features
-        out.setdefault(name, [0.0] * size)[row["bucket"]] = float(row["idf"])
-    return out
-
-
 def idf_from_counts(vectors: DataFrame, variants: list[str]) -> dict[str, list[float]]:
     """IDF weights of the given variants from per-paper count vectors.
 
