@@ -5,10 +5,16 @@ Every job takes the session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citegraph.llm import jaccard_join, packing, personal_data, vector_search
+from citegraph.llm import (
+    edit_fingerprints, jaccard_join, mixing, packing, personal_data, repeated_passages, text_likelihood, token_counts,
+    toxicity, vector_search,
+)
+from citegraph.session import checkpoint_root
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +42,59 @@ def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents linked by 90 per cent equal three-word shingles."""
     return jaccard_join.similar_texts(read(spark, tables_dir, "documents"), shingle_words=3, percent=90)
+
+
+def in_fold(fold: int) -> Column:
+    """Whether a document belongs to one of five folds that its id decides."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == fold, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four fifths."""
+    documents, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    labelled = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    model = toxicity.train(labelled.where(~in_fold(0)))
+    scored = toxicity.score(documents.select("doc_id", in_fold(0).alias("held_out"), "text"), model, into="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and which exceed a context of 2048."""
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(documents, token_counts.read_tokenizer(spark, path), f"{checkpoint_root(spark)}/citegraph/token_counts")
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without runs of 13 words that an earlier one has."""
+    left = repeated_passages.remove_repeats(read(spark, tables_dir, "documents"), window=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, learnt from four fifths of them."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text", (~in_fold(1)).alias("learn"))
+    return text_likelihood.score_texts(documents).withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    found = edit_fingerprints.fingerprint_with_edits(read(spark, tables_dir, "documents"))
+    return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
+
+
+# Shares of all tokens: good texts by language, and texts labelled as poor.
+MIXTURE = {"en": 0.55, "de": 0.13, "fr": 0.13, "es": 0.13, "poor": 0.06}
+
+
+def with_mixing_rates(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with the rates that bring them to the usual mixture of languages and quality."""
+    labelled = documents.select("doc_id", "text", "lang").join(labels.select("doc_id", "quality"), "doc_id")
+    domain = F.when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, F.col("lang"))
+    return mixing.mixing_rates(documents, labelled.select("text", domain.alias("domain")), MIXTURE)
+
+
+def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document should occur in the training mixture."""
+    return with_mixing_rates(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")).select("doc_id", "rate")

@@ -28,7 +28,7 @@ def _is_address(match: Column) -> Column:
 
 
 def _is_card(match: Column) -> Column:
-    return F.length(_digits(match)).between(14, 19) & F.luhn_check(_digits(match))
+    return F.length(_digits(match)).between(14, 19) & F.call_function("luhn_check", _digits(match))
 
 
 def _is_phone(match: Column) -> Column:

@@ -63,9 +63,13 @@ def chunks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch
         row = end
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of each text; ``fold_case`` lower-cases A to Z first."""
+def split_words(texts: pa.Array, fold_case: bool = False, letters_only: bool = False) -> Words:
+    """Words of each text; ``fold_case`` lower-cases A to Z first, ``letters_only`` parts words at
+    every ASCII character that is neither letter nor digit."""
     text, bounds = text_bytes(texts)
+    if letters_only:
+        kept = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
+        text = kept[text]
     if fold_case:
         lower = np.arange(256, dtype=np.uint8)
         lower[65:91] += 32
