@@ -46,7 +46,7 @@ def train_classifier(labelled: DataFrame, domains: list[str], rows: int = TRAINI
 
     Texts of other domains are left out. Without any text all domains are equally likely.
     """
-    known = labelled.where(F.col("domain").isin(domains)).select("text", F.array_position(F.array(*map(F.lit, domains)), "domain").alias("domain"))
+    known = labelled.where(F.col("domain").isin(domains)).select("text", F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).alias("domain"))
     share = min(1.0, rows / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 

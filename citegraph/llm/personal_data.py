@@ -93,7 +93,7 @@ def _span(kind: Kind, order: int) -> Callable[[Column], Column]:
 def _hidden(kind: Kind) -> Callable[[Column, Column], Column]:
     def hidden(rest: Column, match: Column) -> Column:
         shown = F.when(_score(kind, match, rest) >= LEAST_SCORE, f"[{kind.name.upper()}]").otherwise(match)
-        return F.concat(rest, F.coalesce(shown, F.lit("")))
+        return F.when(match.isNull(), rest).otherwise(F.concat(rest, shown))
 
     return hidden
 

@@ -1,7 +1,7 @@
 """Toxicity of texts, from two language models of words.
 
 One Kneser-Ney model is trained on toxic texts and one on ordinary ones. Both
-back off from word pairs to words, and from there to one distribution that they share.
+back off to one distribution that they share, and this to how many different words come before a word.
 Counts are discounted by what chance explains, so a rare expression speaks for neither. A text's score is a
 logistic function of the difference of its log-likelihoods, normalised by length.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from citegraph.llm.word_arrays import Words, chunks, mix, split_words
+from citegraph.llm.word_arrays import Words, chunks, split_words
 from citegraph.session import new_run_dir, write_table
 
 SLOT_BITS = 19
@@ -30,25 +30,21 @@ CALIBRATION_ROWS = 20_000
 class ToxicityModel:
     """Log-likelihood ratios in fixed-size tables, addressed by hash.
 
-    ``words`` and ``pairs`` hold the two classes' discounted shares of words and pairs,
-    ``after`` what a class passes on from a pair to its second word.
-    ``weights`` turns the normalised differences into a score.
+    ``words`` has how much likelier toxic texts are to use a word, against words that both use alike;
+    ``weights`` turns the normalised sums into a score.
     """
 
     words: np.ndarray
-    pairs: np.ndarray
-    after: np.ndarray
     weights: np.ndarray
 
 
-def _slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot of every word, of the word before it (slot 0 at the start of a text), and of the pair."""
+def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Slot of every word, and of the word before it (slot 0 at the start of a text)."""
     word = (words.code >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     before = np.concatenate([[0], word[:-1]])[: len(word)]
     starts = words.first[:-1]
     before[starts[starts < len(word)]] = 0
-    pair = mix((before.astype(np.uint64) << np.uint64(32)) + word.astype(np.uint64) + np.uint64(1))
-    return word, before, (pair >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return word, before
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,16 +52,14 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch):
             words = split_words(chunk.column("text"), fold_case=True, letters_only=True)
-            word, before, pair = _slots(words)
+            word, before = _slots(words)
             toxic = np.repeat(chunk.column("toxic").to_numpy(), words.per_text()).astype(np.int64)
             keys, counts = np.unique((before << (SLOT_BITS + 1)) + (word << 1) + toxic, return_counts=True)
             slot = (keys >> 1) & ((1 << SLOT_BITS) - 1)
             first = keys >> (SLOT_BITS + 1)
-            pair = mix((first.astype(np.uint64) << np.uint64(32)) + slot.astype(np.uint64) + np.uint64(1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(first), pa.array(slot), pa.array((pair >> np.uint64(64 - SLOT_BITS)).astype(np.int64)),
-                 pa.array(counts * (1 - (keys & 1))), pa.array(counts * (keys & 1))],
-                ["before", "word", "pair", "ordinary", "toxic"])
+                [pa.array(first), pa.array(slot), pa.array(counts * (1 - (keys & 1))), pa.array(counts * (keys & 1))],
+                ["before", "word", "ordinary", "toxic"])
 
 
 def _excess(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -85,9 +79,7 @@ def _table(counts: DataFrame, key: str, *columns: F.Column) -> np.ndarray:
 def _differences(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """Per text: log-likelihood difference over the length, over its root, and a constant."""
     words = split_words(texts, fold_case=True, letters_only=True)
-    word, before, pair = _slots(words)
-    chance = model.pairs[pair] + model.after[before] * model.words[word]
-    ratio = np.concatenate([[0.0], np.cumsum(np.log(chance[:, 1]) - np.log(chance[:, 0]))])
+    ratio = np.concatenate([[0.0], np.cumsum(model.words[_slots(words)[0]])])
     total = ratio[words.first[1:]] - ratio[words.first[:-1]]
     n = np.maximum(words.per_text(), 1)
     return np.stack([total / n, total / np.sqrt(n), np.ones(len(n))], axis=1)
@@ -118,8 +110,8 @@ def train(labelled: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> Toxi
     known = known.dropDuplicates()
     counts = write_table(
         known.where(part != 0)
-        .mapInArrow(_pairs, "before bigint, word bigint, pair bigint, ordinary bigint, toxic bigint")
-        .groupBy("before", "word", "pair").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
+        .mapInArrow(_pairs, "before bigint, word bigint, ordinary bigint, toxic bigint")
+        .groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
         f"{new_run_dir(spark, 'toxicity')}/pairs")
     classes = ["ordinary", "toxic"]
     per_word = _table(counts, "word", *[F.sum(c) for c in classes], F.count("*"))
@@ -133,16 +125,7 @@ def train(labelled: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> Toxi
     own = _excess(per_word[:, :2], both[:, None] * size / size.sum()) / size
     words = own + (1 - own.sum(axis=0)) * shared[:, None]
 
-    # A pair counts for a class as far as it exceeds what the pair's total leads to expect.
-    more = [F.greatest(F.lit(0.0), F.col(c) - F.lit(DISCOUNT) - expected - NOISE * F.sqrt(expected)) for c, expected in
-            ((c, (F.col("ordinary") + F.col("toxic")) * float(size[i] / size.sum())) for i, c in enumerate(classes))]
-    per_first = _table(counts, "before", *[F.sum(c) for c in classes], *[F.sum(m) for m in more])
-    seen = np.maximum(per_first[:, :2], 1)
-    after = 1 - per_first[:, 2:] / seen * (1 - 1e-6)
-    per_pair = _table(counts, "pair", *[F.sum(m) for m in more], F.min("before"))
-    pairs = per_pair[:, :2] / seen[per_pair[:, 2].astype(np.int64)]
-
-    model = ToxicityModel(words, pairs, after, np.zeros(3))
+    model = ToxicityModel(np.log(words[:, 1] / words[:, 0]) - np.log((1 - own[:, 1].sum()) / (1 - own[:, 0].sum())), np.zeros(3))
     held = known.where(part == 0)
     share = min(1.0, calibration_rows / max(held.count(), 1))
     chosen = held.where(F.pmod(F.xxhash64("text", F.lit("calibration")), F.lit(1_000_000)) < share * 1_000_000)
