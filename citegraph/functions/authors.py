@@ -18,8 +18,8 @@ def author_entries(authors: Column, trim: bool = False) -> Column:
     With ``trim`` each entry loses its surrounding spaces, so ``'a, b'`` and
     ``'b'`` share ``'b'``; by default entries are compared as written.
     """
-    only_commas = authors.rlike("^,+$")
-    without_trailing = F.regexp_replace(authors, ",+$", "")
+    only_commas = authors.rlike(r"\A,+\z")
+    without_trailing = F.regexp_replace(authors, r",+\z", "")
     entries = F.when(authors.isNull(), F.lit(None)).when(
         only_commas, F.array().cast("array<string>")
     ).otherwise(F.split(without_trailing, ",", -1))

@@ -96,10 +96,10 @@ def exact_year_split(hist: list[tuple[int, int]], k: int = 3) -> YearEras:
     return _eras_from_groups([hist[bounds[i]:bounds[i + 1]] for i in range(k)])
 
 
-def _stable_assignment(hist: list[tuple[int, int]], centres: list[float], max_rounds: int = 1000) -> YearEras:
+def _stable_assignment(hist: list[tuple[int, int]], centres: list[float]) -> YearEras:
     """Lloyd rounds on the histogram until no year changes its centre."""
     centres = sorted(centres)
-    for _ in range(max_rounds):
+    while True:
         groups: dict[int, list[tuple[int, int]]] = {}
         for y, c in hist:
             nearest = min(range(len(centres)), key=lambda i: (abs(y - centres[i]), i))
@@ -109,7 +109,6 @@ def _stable_assignment(hist: list[tuple[int, int]], centres: list[float], max_ro
         if eras.centres == centres:
             return eras
         centres = eras.centres
-    return eras
 
 
 def kmeans_year_split(papers: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20) -> YearEras:

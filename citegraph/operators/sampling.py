@@ -8,6 +8,8 @@ shuffle, or derived from a seeded hash of the row's own key.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +119,10 @@ def random_non_edges(ids: DataFrame, linked_keys: DataFrame, k: int, seed: int,
     if n < 2:
         return spark.createDataFrame([], "src string, dst string, label int")
     m = int(k * oversample) + 100
-    for attempt in range(8):
+    linked = linked_keys.select("lo", "hi").distinct().count()
+    if n * (n - 1) // 2 - linked < k:
+        raise ValueError("there are not enough pairs without a link")
+    for attempt in count():
         draws = spark.range(m).select(
             (F.pmod(F.xxhash64(F.lit(seed), F.lit(attempt), F.col("id"), F.lit(0)), F.lit(n))).alias("i"),
             (F.pmod(F.xxhash64(F.lit(seed), F.lit(attempt), F.col("id"), F.lit(1)), F.lit(n))).alias("j"),
@@ -132,4 +137,3 @@ def random_non_edges(ids: DataFrame, linked_keys: DataFrame, k: int, seed: int,
             chosen = dense_index(ranked.orderBy("__r", "lo", "hi"), "__k").where(F.col("__k") < k)
             return chosen.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), F.lit(0).alias("label"))
         m *= 4
-    raise ValueError("could not draw enough non-linked pairs")

@@ -17,11 +17,12 @@ from citegraph.session import new_run_dir, write_table
 from citegraph.sources import citations, tables
 
 
-def _feature_table(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+def _feature_table(spark: SparkSession, tables_dir: str, run: str, with_candidates: bool = True) -> DataFrame:
     papers = tables.papers(spark, tables_dir)
-    feats = features.build_pair_features(
-        papers, tables.train_pairs(spark, tables_dir), tables.test_pairs(spark, tables_dir)
+    candidates = (
+        tables.test_pairs(spark, tables_dir) if with_candidates else spark.createDataFrame([], tables.TEST_PAIRS_SCHEMA)
     )
+    feats = features.build_pair_features(papers, tables.train_pairs(spark, tables_dir), candidates)
     return write_table(feats, f"{run}/pair_features", partition_by=["pair_set"])
 
 
@@ -37,9 +38,10 @@ def pair_extra_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.pair_extra_features(tables.papers(spark, tables_dir), tables.train_pairs(spark, tables_dir))
 
 
-def train_and_save(spark: SparkSession, tables_dir: str, run: str, seed: int = models.DEFAULT_SEED):
+def train_and_save(spark: SparkSession, tables_dir: str, run: str, seed: int = models.DEFAULT_SEED,
+                   with_candidates: bool = False):
     """Fit the forest on all usable training rows and save it below ``run``."""
-    table = _feature_table(spark, tables_dir, run)
+    table = _feature_table(spark, tables_dir, run, with_candidates)
     model = models.train_forest(table.where(F.col("pair_set") == "train"), seed=seed)
     path = models.save_forest(model, f"{run}/link_forest")
     return table, model, path
@@ -61,7 +63,7 @@ def classify_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict for each usable test pair whether a citation links it.
     ``src, dst, prediction, probability``, written as the predictions table."""
     run = new_run_dir(spark, "classify_candidate_pairs")
-    table, model, _ = train_and_save(spark, tables_dir, run)
+    table, model, _ = train_and_save(spark, tables_dir, run, with_candidates=True)
     test = table.where(F.col("pair_set") == "test")
     scored = models.predict(model, test).select("src", "dst", "prediction", "probability")
     return write_table(scored, f"{run}/predictions")

@@ -16,11 +16,10 @@ from citegraph.session import new_run_dir, write_table
 from citegraph.sources import tables
 from citegraph.streaming import requests as rq
 
-REQUESTS_FILE = "link_requests.parquet"
-
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rq.request_stream(spark, tables_dir, REQUESTS_FILE)
+    # A stream starts from a folder or a glob; the glob also matches a table that is a single file.
+    return rq.request_stream(spark, f"{tables_dir.rstrip('/')}/link_requests.parque[t]")
 
 
 def dedupe_link_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,13 +34,12 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 REQUEST_COLUMNS = ["request_id", "src", "dst", "client", "sent_at"]
 
 
-def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the request files of ``folder``."""
-    reader = spark.readStream.schema(LINK_REQUESTS_SCHEMA).option("pathGlobFilter", file_glob)
+def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the request files of ``path``, a folder or a glob."""
+    reader = spark.readStream.schema(LINK_REQUESTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
