@@ -1,5 +1,8 @@
 """Exact join of texts whose sets of word shingles are nearly equal.
 
+A set takes part only if enough of it lies in the union of all other sets; most texts
+have too many shingles of their own and end here.
+
 The shingles of a set are dealt into parts by their hash, as many as two
 similar sets can differ in, plus two: then at least two parts of similar sets
 are the same. Parts are the tokens of a token-group matrix. Sets that
@@ -23,6 +26,7 @@ from citegraph.llm.word_arrays import chunks, hash_runs, mix, signed, split_word
 from citegraph.session import new_run_dir, write_table
 
 SUBGROUP_ROWS = 1024
+BUCKET_SHINGLES = 4 << 20
 SPARE_PARTS = 1
 
 
@@ -114,6 +118,62 @@ def _describe(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return describe
 
 
+def _offer(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Shingles of every set, dealt to buckets as packed 32-bit codes.
+
+    A shingle that several sets of one chunk have is known to be shared: they count it in ``shared``,
+    and it travels once, without an id. So a very frequent shingle makes few rows.
+    """
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for chunk in chunks(batch):
+                shingles, first = shingle_sets(chunk.column("text"), size)
+                name = _fingerprints(shingles, first)[0]
+                new = np.array([not (n in seen or seen.add(n)) for n in name.tolist()], bool)
+                text = np.repeat(np.arange(len(new)), np.diff(first))
+                shingles, text = shingles[new[text]], text[new[text]]
+                order = np.argsort(shingles, kind="stable")
+                shingles, text = shingles[order], text[order]
+                same = shingles[1:] == shingles[:-1]
+                begins, again = np.append(True, ~same)[: len(text)], np.append(False, same)[: len(text)]
+                often = again | np.append(same, False)[: len(text)]
+                shared = np.bincount(text[often], minlength=len(new))
+                text = np.where(often, len(new), text)[begins]
+                shingles = shingles[begins]
+                bucket = (shingles % np.uint64(buckets)).astype(np.int64)
+                order = np.lexsort((bucket, text))
+                text, bucket, code = text[order], bucket[order], (shingles[order] >> np.uint64(20)).astype(np.uint32)
+                starts = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (bucket[1:] != bucket[:-1]))[: len(text)])
+                counted = np.flatnonzero(shared)
+                packed = [code[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(code)])] + [b""] * len(counted)
+                rows = np.concatenate([text[starts], counted])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([bucket[starts], counted % buckets])),
+                    chunk.column("doc_id").take(pa.array(rows, mask=rows == len(new))),
+                    signed(np.append(name, np.uint64(0))[rows]), pa.array(packed, pa.binary()),
+                    pa.array(np.concatenate([np.zeros(len(starts), np.int64), shared[counted]])),
+                ], ["bucket", "doc_id", "name", "codes", "shared"])
+
+    return offer
+
+
+def _shared_shingles(table: pa.Table) -> pa.Table:
+    """How many shingles of each row another set has too; equal codes of different shingles can only add to it."""
+    packed = table["codes"].to_pylist()
+    code = np.frombuffer(b"".join(packed), np.uint32)
+    row = np.repeat(np.arange(len(packed)), [len(p) // 4 for p in packed])
+    name = table["name"].to_numpy()[row]
+    order = np.lexsort((name, code))
+    code, name, row = code[order], name[order], row[order]
+    starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])[: len(code)])
+    ends = np.append(starts[1:], len(code))
+    shared = np.repeat(name[starts] != name[ends - 1], ends - starts)
+    counts = np.bincount(row[shared], minlength=len(packed)) + table["shared"].to_numpy()
+    found = pa.table({"doc_id": table["doc_id"], "shared": counts})
+    return found.filter(pa.array(counts > 0)).drop_null()
+
+
 def _matrix_rows(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # of this task: copies would only repeat the same tokens
@@ -240,7 +300,18 @@ def similar_texts(documents: DataFrame, shingle_words: int = 5, percent: int = 8
     sets = write_table(
         sets.join(least, same, "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("least")), f"{folder}/copies")
 
-    tokens = texts.mapInArrow(_matrix_rows(shingle_words, percent), "token bigint, doc_id bigint").where("doc_id is not null")
+    known = sets.groupBy("doc_id").agg(F.min("n_shingles").alias("n"))
+    buckets = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES + 1
+    covered = (
+        texts.where("doc_id is not null")
+        .mapInArrow(_offer(shingle_words, buckets), "bucket bigint, doc_id bigint, name bigint, codes binary, shared bigint")
+        .groupBy("bucket").applyInArrow(_shared_shingles, "doc_id bigint, shared bigint")
+        .groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    )
+    covered = write_table(
+        covered.join(known, "doc_id").where(F.col("shared") * 100 >= F.col("n") * percent).select("doc_id"), f"{folder}/covered")
+
+    tokens = texts.join(covered, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_matrix_rows(shingle_words, percent), "token bigint, doc_id bigint").where("doc_id is not null")
     first = F.first("doc_id").over(Window.partitionBy("token").orderBy("doc_id"))
     meetings = tokens.select("doc_id", first.alias("other")).where("doc_id != other").distinct()
     copies = sets.where("n_shingles > 0").select("doc_id", "least").distinct()
