@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from citegraph.functions.authors import author_entries, shared_author_count, shares_author
 from citegraph.functions.pairs import pair_key, same_journal, year_gap
 from citegraph.functions.vectors import dot
-from citegraph.operators.skew import join_on_hot_keys
+from citegraph.operators.skew import hot_keys, join_on_hot_keys
 from citegraph.operators.tfidf import idf_from_counts, term_count_vectors, weight_counts
 
 FEATURE_COLUMNS = ["abstract_dot", "title_dot", "shares_author", "same_journal"]
@@ -64,21 +64,21 @@ def _endpoint(side: DataFrame, prefix: str, key: str) -> DataFrame:
     )
 
 
-def attach_endpoints(pairs: DataFrame, side: DataFrame, hot_share: float = 1e-3,
-                     min_hot_rows: int = 100_000) -> DataFrame:
+def attach_endpoints(pairs: DataFrame, side: DataFrame, hot_share: float | None = None) -> DataFrame:
     """Inner-join both endpoints' paper-side columns (``s_*`` and ``d_*``).
 
     Pairs naming an unknown paper drop out; repeated pairs stay.
     """
-    with_src = join_on_hot_keys(pairs, _endpoint(side, "s", "src"), "src", hot_share, min_hot_rows)
-    return join_on_hot_keys(with_src, _endpoint(side, "d", "dst"), "dst", hot_share, min_hot_rows)
+    # Both lists come from the narrow pairs, before either join.
+    hot_src, hot_dst = hot_keys(pairs, "src", hot_share), hot_keys(pairs, "dst", hot_share)
+    with_src = join_on_hot_keys(pairs, _endpoint(side, "s", "src"), "src", hot=hot_src)
+    return join_on_hot_keys(with_src, _endpoint(side, "d", "dst"), "dst", hot=hot_dst)
 
 
-def pair_features(pairs: DataFrame, side: DataFrame, hot_share: float = 1e-3,
-                  min_hot_rows: int = 100_000) -> DataFrame:
+def pair_features(pairs: DataFrame, side: DataFrame, hot_share: float | None = None) -> DataFrame:
     """The pairs' own columns plus ``pair_id`` and the four features."""
     keep = [c for c in pairs.columns]
-    joined = attach_endpoints(pairs, side, hot_share, min_hot_rows)
+    joined = attach_endpoints(pairs, side, hot_share)
     return joined.select(
         *keep,
         pair_key(F.col("src"), F.col("dst")).alias("pair_id"),
@@ -106,11 +106,10 @@ def build_pair_features(papers: DataFrame, train: DataFrame, test: DataFrame, **
     return feats.select("pair_set", "pair_id", "src", "dst", "label", *FEATURE_COLUMNS)
 
 
-def pair_extra_features(papers: DataFrame, train: DataFrame, hot_share: float = 1e-3,
-                        min_hot_rows: int = 100_000) -> DataFrame:
+def pair_extra_features(papers: DataFrame, train: DataFrame, hot_share: float | None = None) -> DataFrame:
     """Shared author entry count (raw case) and year gap for every usable training pair."""
     side = papers.select("paper_id", "year", author_entries(F.col("authors")).alias("authors_list"))
-    joined = attach_endpoints(train.select("src", "dst", "label"), side, hot_share, min_hot_rows)
+    joined = attach_endpoints(train.select("src", "dst", "label"), side, hot_share)
     return joined.select(
         "src",
         "dst",

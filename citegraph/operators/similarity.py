@@ -159,13 +159,25 @@ def expand_set_pairs(set_pairs: DataFrame, members: DataFrame, block_rows: int =
     ``paper_a, year_a, paper_b, year_b, shared, union_size`` with
     ``paper_a < paper_b``.
     """
-    left = members.select(
-        F.col("buckets").alias("a_buckets"), F.col("paper_id").alias("x"), F.col("year").alias("x_year")
+    # Two large groups make very many pairs: cut both into blocks, so that each pair of blocks is a key of its own.
+    blocks = members.groupBy("buckets").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
+    placed = members.join(blocks, "buckets").withColumn(
+        "block", F.pmod(F.xxhash64("paper_id"), F.col("blocks")).cast("int"))
+    block_pairs = (
+        set_pairs.join(blocks.toDF("a_buckets", "a_blocks"), "a_buckets").join(blocks.toDF("b_buckets", "b_blocks"), "b_buckets")
+        .withColumn("a_block", F.explode(F.sequence(F.lit(0), F.col("a_blocks") - 1)))
+        .withColumn("b_block", F.explode(F.sequence(F.lit(0), F.col("b_blocks") - 1)))
+        .drop("a_blocks", "b_blocks").checkpoint()
     )
-    right = members.select(
-        F.col("buckets").alias("b_buckets"), F.col("paper_id").alias("y"), F.col("year").alias("y_year")
-    )
-    across = set_pairs.join(left, "a_buckets", "inner").join(right, "b_buckets", "inner")
+    keys = ["a_buckets", "a_block", "b_buckets", "b_block"]
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = block_pairs.join(
+        placed.select(F.col("buckets").alias("a_buckets"), F.col("block").alias("a_block"),
+                      F.col("paper_id").alias("x"), F.col("year").alias("x_year")), ["a_buckets", "a_block"])
+    right = block_pairs.select(*keys).join(
+        placed.select(F.col("buckets").alias("b_buckets"), F.col("block").alias("b_block"),
+                      F.col("paper_id").alias("y"), F.col("year").alias("y_year")), ["b_buckets", "b_block"])
+    across = left.repartition(parts, *keys).join(right.repartition(parts, *keys), keys)
     swap = F.col("x") > F.col("y")
     across = across.select(
         F.when(swap, F.col("y")).otherwise(F.col("x")).alias("paper_a"),

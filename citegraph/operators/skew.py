@@ -21,40 +21,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 1e-3, min_rows: int = 100_000) -> list:
-    """Keys of ``df`` holding more than ``max(share * rows, min_rows)`` rows.
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
+    """Keys of ``df`` holding more than ``share`` of all rows.
 
-    There can be at most ``1 / share`` such keys, so the list is small
-    whatever the data size. One light aggregation over the key column.
+    The default share is that of an average shuffle partition. There are fewer than
+    ``1 / share`` such keys, so the list is small whatever the data size.
     """
-    total = df.count()
-    threshold = max(int(total * share), min_rows)
-    if total <= threshold:
-        return []
+    share = share or 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    return [r[0] for r in counts.where(F.col("__rows") > threshold).select(key).collect()
-            if r[0] is not None]
+    threshold = df.count() * share
+    return [r[0] for r in counts.where((F.col("__rows") > threshold) & F.col(key).isNotNull()).select(key).collect()]
 
 
-def join_on_hot_keys(
-    big: DataFrame,
-    keyed: DataFrame,
-    key: str,
-    share: float = 1e-3,
-    min_rows: int = 100_000,
-    how: str = "inner",
-) -> DataFrame:
+def join_on_hot_keys(big: DataFrame, keyed: DataFrame, key: str, share: float | None = None,
+                     how: str = "inner", hot: list | None = None) -> DataFrame:
     """Join ``big`` to ``keyed`` (one row per ``key``) on ``key``, inner or left.
 
     Rows of ``big`` whose key is hot meet the matching rows of ``keyed``
     through a broadcast join; the broadcast side holds one row per hot key,
-    at most ``1 / share`` rows. The remaining rows take a shuffle join, in
+    fewer than ``1 / share`` rows. The remaining rows take a shuffle join, in
     which no partition is dominated by a single key any more. With
-    ``how="left"`` rows whose key is null or unmatched are kept.
+    ``how="left"`` rows whose key is null or unmatched are kept. ``hot`` gives the hot keys where
+    the caller has found them already, for example before an earlier join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(big, key, share, min_rows)
+    hot = hot_keys(big, key, share) if hot is None else hot
     if not hot:
         return big.join(keyed, key, how)
     is_hot = F.col(key).isin(hot)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citegraph.operators import sampling
 from citegraph.operators.evaluation import label_pairs
-from citegraph.operators.skew import join_on_hot_keys
+from citegraph.operators.skew import hot_keys, join_on_hot_keys
 from citegraph.session import new_run_dir, write_table
 from citegraph.sources import citations, tables
 
@@ -67,8 +67,9 @@ def validate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     known_src = papers.select(F.col("paper_id").alias("src"), F.lit(True).alias("__src_ok"))
     known_dst = papers.select(F.col("paper_id").alias("dst"), F.lit(True).alias("__dst_ok"))
     # A landmark paper can be an endpoint of many rows: split hot ids off.
+    hot_dst = hot_keys(rows, "dst")
     flagged = join_on_hot_keys(join_on_hot_keys(rows, known_src, "src", how="left"),
-                               known_dst, "dst", how="left")
+                               known_dst, "dst", how="left", hot=hot_dst)
     checked = (
         flagged
         .join(labels_per_pair,

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citegraph.operators import features, models
-from citegraph.operators.skew import join_on_hot_keys
+from citegraph.operators.skew import hot_keys, join_on_hot_keys
+from citegraph.session import new_run_dir, write_table
 from citegraph.sources.tables import LINK_REQUESTS_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,8 +69,9 @@ def with_status(deliveries: DataFrame, paper_ids: DataFrame) -> DataFrame:
     ids = paper_ids.select("paper_id").distinct()
     src_known = ids.select(F.col("paper_id").alias("src"), F.lit(True).alias("__src_ok"))
     dst_known = ids.select(F.col("paper_id").alias("dst"), F.lit(True).alias("__dst_ok"))
+    hot_dst = hot_keys(deliveries, "dst")
     checked = join_on_hot_keys(join_on_hot_keys(deliveries, src_known, "src", how="left"),
-                               dst_known, "dst", how="left")
+                               dst_known, "dst", how="left", hot=hot_dst)
     status = (
         F.when(F.col("dst").isNull(), "broken")
         .when(F.col("__src_ok").isNull() | F.col("__dst_ok").isNull(), "unknown_paper")
@@ -107,6 +109,8 @@ def run_request_log(
     _use_rocksdb(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Written once, so that the steps of the transform do not run the state again.
+        batch = write_table(batch, f"{new_run_dir(batch.sparkSession, 'request_batches')}/{batch_id}")
         transform(batch).write.mode("append").parquet(f"{sink_dir}/batch_id={batch_id}")
 
     writer = (

@@ -91,7 +91,7 @@ def test_hot_key_join_equals_plain_join(spark):
     )
     keyed = spark.createDataFrame([("landmark", "L")] + [(f"k{i}", f"K{i}") for i in range(17)],
                                   "key string, attr string")
-    split = join_on_hot_keys(big, keyed, "key", share=0.01, min_rows=10)
+    split = join_on_hot_keys(big, keyed, "key", share=0.01)
     plain = big.join(keyed, "key")
     assert sorted(split.collect()) == sorted(plain.select(*split.columns).collect())
     assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
@@ -108,7 +108,7 @@ def test_hot_key_left_join_keeps_unmatched_and_null_keys(spark):
     big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), ("gone", 2), (None, 3)],
                                 "key string, v int")
     keyed = spark.createDataFrame([("hot", True), ("cold", True)], "key string, known boolean")
-    split = join_on_hot_keys(big, keyed, "key", share=0.01, min_rows=10, how="left")
+    split = join_on_hot_keys(big, keyed, "key", share=0.01, how="left")
     plain = big.join(keyed, "key", "left")
     assert sorted(split.collect(), key=str) == sorted(plain.select(*split.columns).collect(), key=str)
 
