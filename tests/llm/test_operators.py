@@ -87,6 +87,12 @@ def test_similar_texts_match_brute_force(documents):
     assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_similar_texts_do_not_depend_on_buckets(documents, monkeypatch):
+    whole = rows(jaccard_join.similar_texts(documents, shingle_words=3, percent=80))
+    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", 300)
+    assert rows(jaccard_join.similar_texts(documents, shingle_words=3, percent=80)) == whole
+
+
 def test_likelihood_is_a_distribution_and_counts_words(documents):
     learn = documents.withColumn("learn", documents.doc_id % 5 != 1)
     found = rows(text_likelihood.score_texts(learn))
