@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from citegraph.llm.word_arrays import chunks, split_words, text_bytes
 from citegraph.session import new_run_dir, write_table
 
-ORDER = 4
+ORDER = 6
 END = 255  # no byte of UTF-8 text; stands before and after each text
 PART_BYTES = 12 << 20
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 24 << 20
 TRIE, WORDS = 0, 1
 
 

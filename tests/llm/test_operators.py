@@ -116,6 +116,19 @@ def test_partial_matching_sums_to_one():
         assert np.exp(text_likelihood.log_probabilities(every, levels)).sum() == pytest.approx(1)
 
 
+def test_likelihood_of_unseen_texts_beats_word_counts(spark):
+    rng = random.Random(4)
+    data = []
+    for i in range(200):  # made-up words: the last letter follows from the first, which lies five bytes before it
+        word, text = 0, []
+        for _ in range(60):
+            word = (3 * word + rng.randrange(4)) % 16
+            text.append(f"{chr(97 + word)}oooo{chr(65 + 5 * word % 16)}")
+        data.append((i, " ".join(text), i % 5 != 0))
+    held_out = text_likelihood.score_texts(spark.createDataFrame(data, "doc_id long, text string, learn boolean")).where("not learn").collect()
+    assert len(held_out) == 40 and all(r.score > r.base_score for r in held_out)
+
+
 def test_token_counts_are_stored_once(spark, documents, tmp_path):
     from tokenizers import Tokenizer
 
