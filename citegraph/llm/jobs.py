@@ -34,9 +34,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch of every document, with one token per word and one for the end."""
-    documents = read(spark, tables_dir, "documents")
-    return packing.pack(documents.select("doc_id", (packing.word_count(F.col("text")) + 1).alias("n_tokens")))
+    """Batch of every document by its tokens, with one more for the end."""
+    counted = with_token_counts(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return packing.pack(counted.select("doc_id", (F.col("n_tokens") + 1).alias("n_tokens")))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,12 +58,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def with_token_counts(documents: DataFrame) -> DataFrame:
+    """Documents with ``n_tokens``, the length of their text for the usual tokenizer."""
+    spark = documents.sparkSession
+    tokenizer = token_counts.read_tokenizer(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return token_counts.count_tokens(documents, tokenizer, f"{checkpoint_root(spark)}/citegraph/token_counts")
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and which exceed a context of 2048."""
-    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     documents = read(spark, tables_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    counted = token_counts.count_tokens(documents, token_counts.read_tokenizer(spark, path), f"{checkpoint_root(spark)}/citegraph/token_counts")
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+    return with_token_counts(documents).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,8 +81,3 @@ def pack(df: DataFrame, length: str = "n_tokens", key: str = "doc_id", buckets:
         .withColumn("batch_id", F.concat_ws("-", "bucket", "_shard", F.floor(F.col("_row") / fits)))
         .drop("_shard", "_row")
     )
-
-
-def word_count(text: Column) -> Column:
-    """Number of words in a text, 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]++")), F.lit(0)).cast("long")

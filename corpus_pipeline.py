@@ -33,8 +33,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put every document into a batch of texts of similar length."""
-    return packing.pack(docs.withColumn("n_tokens", packing.word_count(F.col("text")) + 1))
+    """Put every document into a batch of texts with about as many tokens; each has one more for the end."""
+    return packing.pack(jobs.with_token_counts(docs).withColumn("n_tokens", F.col("n_tokens") + 1))
 
 
 STAGES = [

@@ -6,8 +6,9 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from citegraph.llm import (
-    edit_fingerprints, jaccard_join, mixing, packing, personal_data, repeated_passages, text_likelihood, token_counts,
+    edit_fingerprints, jaccard_join, jobs, mixing, packing, personal_data, repeated_passages, text_likelihood, token_counts,
     toxicity, vector_search,
 )
 
@@ -175,6 +176,18 @@ def test_packing_keeps_budget(spark):
     assert ((sums["sum"] <= 5000) | (sums["size"] == 1)).all()
 
 
+def test_batches_count_tokens_not_words(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    texts = ["one two three", "https://example.org/" + "a1-b2_" * 500, None, "", "Donaudampfschifffahrt " * 40]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    encoder = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    lengths = {k: len(encoder.encode(t or "", add_special_tokens=False)) + 1 for k, t in enumerate(texts)}
+    for packed in (jobs.packed_batches(spark, str(tmp_path)),
+                   corpus_pipeline.pack_batches(spark, jobs.read(spark, str(tmp_path), "documents"), str(tmp_path))):
+        assert {r.doc_id: r.n_tokens for r in packed.collect()} == lengths
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     data = []
