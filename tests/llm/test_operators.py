@@ -54,6 +54,19 @@ def test_spans_and_masks(spark):
     assert masked[2].text is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers from public descriptions of the format, none of a real account.
+    numbers = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES9121000418450200051332", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    data = [(i, f"IBAN {number}{after}") for i, (number, after) in enumerate(
+        (n, a) for n in numbers for a in (" BIC KREDBEBB", " EUR 500", " 12", " A", ", paid", ""))]
+    df = spark.createDataFrame(data, "doc_id long, text string")
+    found, masked = rows(personal_data.find_spans(df)), rows(personal_data.mask(df))
+    for i, text in data:
+        number = numbers[i // 6]
+        assert [text[s.start:s.end] for s in found[i].spans if s.kind == "iban"] == [number]
+        assert masked[i].text == text.replace(number, "[IBAN]")
+
+
 def test_repeats_match_brute_force(documents):
     found = rows(repeated_passages.remove_repeats(documents, window=5))
     first, texts = {}, {k: (t or "").split() for k, t in made_up_texts(80)}
