@@ -2,9 +2,9 @@
 
 A classifier learnt from labelled texts gives each document a probability per domain. Every
 document then gets a rate, how often it should occur, such that the expected tokens per domain meet
-their targets. The rates start at one and change as little as projected-gradient least squares needs.
-A document's rate follows from its probabilities and the steps taken so far, so no rates are stored
-and only one small vector per step passes through the driver.
+their targets. The rates start at one and change as little as possible, in the sense of least squares.
+A document's rate follows from its probabilities and one price per domain, so no rates are stored
+and only a few small vectors per pass go through the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from citegraph.session import new_run_dir, write_table
 
 FEATURES = 2048
 TRAINING_ROWS = 8_000
-CLOSE_ENOUGH = 1e-3
+FLAT = 1e-5
+SLACK = 1e-8
+DAMPINGS = [0, 1e-6, 1e-4, 1e-2, 1]
+HALVINGS = 10
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,13 +45,14 @@ def probabilities(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def train_classifier(labelled: DataFrame, domains: list[str], rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Softmax regression on about ``rows`` of the labelled texts (``text`` and ``domain``), chosen by hash.
+    """Softmax regression on about ``rows`` of the different labelled texts (``text`` and ``domain``), chosen by hash.
 
     Texts of other domains are left out. Without any text all domains are equally likely.
     """
     known = labelled.where(F.col("domain").isin(domains)).select("text", F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).alias("domain"))
-    share = min(1.0, rows / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    different = known.select(F.xxhash64("text"), "domain").distinct().count()
+    share = min(1.0, rows / max(different, 1))
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,45 +73,50 @@ def train_classifier(labelled: DataFrame, domains: list[str], rows: int = TRAINI
     return weights
 
 
-def rates(membership: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """The rate of each document after all steps; it never falls below zero."""
-    rate = np.ones(len(membership))
-    for step in steps:
-        rate = np.maximum(rate - membership @ step, 0)
-    return rate
+def rates(membership: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """The rate of each document by the prices of its domains; it never falls below zero."""
+    return np.maximum(1 - membership @ prices, 0)
 
 
-def fit_steps(members: DataFrame, targets: np.ndarray, most_steps: int = 40) -> list[np.ndarray]:
-    """Steps that bring expected tokens per domain to ``targets`` (shares of all tokens).
+def fit_prices(members: DataFrame, targets: np.ndarray, most_passes: int = 200) -> np.ndarray:
+    """A price per domain that brings expected tokens to ``targets`` (shares of all tokens), or as close as rates can.
 
-    ``members`` has ``tokens`` and ``membership`` (packed doubles). Gradients are scaled by the curvature among the
-    documents still in use. Ends when the shares are met, or cannot come closer.
+    ``members`` has ``tokens`` and ``membership`` (packed doubles). The prices are the multipliers of a least-squares problem: the least change
+    of rates plus the squared miss over SLACK. They minimise a convex function, whose gradient is what the shares still miss.
+    Every pass tries the Newton step among the documents in use, with more or less damping, and each of these
+    halved again and again, and keeps the lowest. It ends when the gradient vanishes.
     """
     size = len(targets)
-    steps: list[np.ndarray] = []
-    best = np.inf
-    while len(steps) < most_steps:
+    tried, lowest = np.zeros((1, size)), np.inf
+    prices = tried[0]
+    for _ in range(most_passes):
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 p = np.frombuffer(b"".join(batch.column("membership").to_pylist()), np.float64).reshape(-1, size)
-                tokens, rate = batch.column("tokens").to_numpy().astype(float), rates(p, steps)
-                curve = (p * (tokens * (rate > 0))[:, None]).T @ p
-                values = np.concatenate([(tokens * rate) @ p, tokens @ p, curve.ravel()])
+                tokens, rate = batch.column("tokens").to_numpy().astype(float), rates(p, tried.T)
+                pairs = (p[:, :, None] * p[:, None, :]).reshape(-1, size * size)
+                values = np.concatenate([
+                    [tokens.sum()], tokens @ rate**2, ((tokens[:, None] * rate).T @ p).ravel(),
+                    ((tokens[:, None] * (rate > 0)).T @ pairs).ravel()])
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["i", "value"])
 
         found = members.mapInArrow(sums, "i bigint, value double").groupBy("i").agg(F.sum("value").alias("value")).orderBy("i").toArrow()
         values = found["value"].to_numpy()
-        if not len(values) or not values[size : 2 * size].sum():
-            return steps
-        total = values[size : 2 * size].sum()
-        gap = values[:size] / total - targets
-        miss = np.abs(gap).sum()
-        if miss < CLOSE_ENOUGH or miss > best * 0.999:
-            return steps if miss < best else steps[:-1]
-        best = miss
-        curve = values[2 * size :].reshape(size, size) / total
-        steps.append(np.linalg.solve(curve + 1e-6 * np.eye(size), gap))
-    return steps
+        if not len(values) or not values[0]:
+            return prices
+        changes, shares, curves = np.split(values[1:] / values[0], [len(tried), len(tried) * (size + 1)])
+        heights = changes / 2 + tried @ targets + SLACK / 2 * (tried**2).sum(axis=1)
+        best = int(np.argmin(heights))
+        if heights[best] >= lowest:
+            return prices
+        lowest, prices = heights[best], tried[best]
+        gradient = shares.reshape(-1, size)[best] - targets - SLACK * prices
+        if np.abs(gradient).sum() < FLAT:
+            return prices
+        curve = curves.reshape(-1, size, size)[best] + SLACK * np.eye(size)
+        steps = [np.linalg.solve(curve + damping * np.eye(size), gradient) for damping in DAMPINGS]
+        tried = np.array([prices + step / 2**k for step in steps for k in range(HALVINGS)])
+    return prices
 
 
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], into: str = "rate") -> DataFrame:
@@ -130,14 +139,14 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
                 yield pa.RecordBatch.from_arrays([pa.array(n), pa.array([r.tobytes() for r in p], pa.binary())], ["tokens", "membership"])
 
     members = write_table(documents.select("text").mapInArrow(describe, "tokens bigint, membership binary"), f"{new_run_dir(spark, 'mixing')}/members")
-    steps = fit_steps(members, shares / shares.sum())
+    prices = fit_prices(members, shares / shares.sum())
     kept = documents.drop(into)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch):
                 p = probabilities(features(chunk.column("text"))[0], shown.value).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(rates(p, steps))], [*chunk.schema.names, into])
+                yield pa.RecordBatch.from_arrays([*chunk.columns, pa.array(rates(p, prices))], [*chunk.schema.names, into])
 
     return kept.mapInArrow(rate, StructType([*kept.schema.fields, StructField(into, DoubleType())]))
 

@@ -227,6 +227,23 @@ def test_mixing_meets_targets(spark):
     assert (rated.rate >= 0).all() and abs(tokens[rated.domain == "a"].sum() / tokens.sum() - 0.5) < 0.03
 
 
+def test_rates_come_close_without_rare_domains(spark):
+    rng = np.random.default_rng(1)
+    scores = rng.standard_normal((3000, 5))
+    scores[np.arange(3000), rng.choice(3, 3000, p=[0.6, 0.3, 0.1])] += 6
+    membership = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+    tokens, targets = rng.integers(10, 500, 3000), np.array([0.55, 0.13, 0.13, 0.13, 0.06])
+    members = spark.createDataFrame([(int(n), p.tobytes()) for n, p in zip(tokens, membership)], "tokens long, membership binary").coalesce(2)
+    rate = mixing.rates(membership, mixing.fit_prices(members, targets))
+    assert np.abs((tokens * rate) @ membership / tokens.sum() - targets).sum() < 0.01
+
+
+def test_classifier_learns_from_different_texts(spark):
+    few = [("a b c", "x"), ("d e f", "y"), ("a d g", "x")]
+    once, often = (spark.createDataFrame([*few, *[few[0]] * n], "text string, domain string") for n in (0, 500))
+    assert np.allclose(mixing.train_classifier(once, ["x", "y"]), mixing.train_classifier(often, ["x", "y"]), atol=1e-3)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int, domain string, learn boolean, n_tokens long")
     for result in (
