@@ -100,7 +100,7 @@ def _fingerprints(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray,
     """Two independent 64-bit sums over each set."""
     sums = []
     for salt in (1, 2):
-        run = np.concatenate([[0], np.cumsum(mix(shingles + (np.uint64(salt) << np.uint64(53))))]).astype(np.uint64)
+        run = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + (np.uint64(salt) << np.uint64(53))))])
         sums.append(run[first[1:]] - run[first[:-1]])
     return sums[0], sums[1]
 

@@ -17,9 +17,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar texts."""
-    groups = jaccard_join.similar_texts(docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of similar texts, that with the smallest id.
+
+    Rows that share an id are one document, of which one row stays. Rows without an id share one when their texts are equal, and
+    give way to similar texts that have an id. Texts without words are similar to no other.
+    """
+    # Beyond the ids in use, so that such rows come last.
+    stand_in = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), stand_in))
+    groups = jaccard_join.similar_texts(named.select(F.col("_id").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
+    single = named.groupBy("_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row"))
+    return single.join(others, "_id", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

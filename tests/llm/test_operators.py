@@ -107,6 +107,15 @@ def test_similar_texts_do_not_depend_on_buckets(documents, monkeypatch):
     assert rows(jaccard_join.similar_texts(documents, shingle_words=3, percent=80)) == whole
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    data = [(1, a), (1, a), (2, a), (2, a + " end"), (None, a), (3, b), (3, b), (None, c), (None, c), (None, c + " end"),
+            (4, d), (5, None), (5, None), (6, ""), (None, None), (None, None)]
+    docs = spark.createDataFrame(data, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 7 and set(kept) - {(None, c), (None, c + " end")} == {(1, a), (3, b), (4, d), (5, None), (6, ""), (None, None)}
+
+
 def test_likelihood_is_a_distribution_and_counts_words(documents):
     learn = documents.withColumn("learn", documents.doc_id % 5 != 1)
     found = rows(text_likelihood.score_texts(learn))
