@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citegraph.llm import (
-    edit_fingerprints, jaccard_join, mixing, packing, personal_data, repeated_lines, repeated_passages, text_likelihood,
-    token_counts, toxicity, vector_search,
+    edit_fingerprints, jaccard_join, mixing, packing, personal_data, ranked_search, repeated_lines, repeated_passages,
+    text_likelihood, token_counts, toxicity, vector_search,
 )
 from citegraph.session import checkpoint_root
 
@@ -83,6 +83,11 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def best_documents_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=10)
+
+
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document, learnt from four fifths of them."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text", (~in_fold(1)).alias("learn"))
