@@ -482,3 +482,60 @@ SELECT request_id, src, dst, client, sent_at, received_at AS first_received_at,
   END AS status
 FROM ranked WHERE rn = 1
 """
+
+# Citations between different papers, as the network jobs see them.
+_NETWORK_EDGES = f"""
+edges AS (SELECT DISTINCT src, dst FROM ({CITATION_EDGES}) WHERE src <> dst)
+"""
+
+COCITED_PAPERS = f"""
+WITH {_NETWORK_EDGES},
+received AS (SELECT dst, count(*) AS cited_by FROM edges GROUP BY dst),
+together AS (
+  SELECT a.dst AS paper_id, b.dst AS related_id, count(*) AS together
+  FROM edges a JOIN edges b ON a.src = b.src AND a.dst <> b.dst
+  WHERE a.dst IN (SELECT paper_id FROM papers) AND b.dst IN (SELECT paper_id FROM papers)
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY together DESC, cited_by, related_id) AS position
+  FROM together JOIN received ON related_id = dst)
+SELECT paper_id, CAST(position AS INT) AS position, related_id, together FROM ranked WHERE position <= 10
+"""
+
+PAIR_NETWORK_SCORES = """
+WITH links AS (
+  SELECT src AS p, dst AS q FROM train_pairs WHERE label = 1 AND src <> dst
+  UNION SELECT dst, src FROM train_pairs WHERE label = 1 AND src <> dst),
+degree AS (SELECT p, count(*) AS n FROM links GROUP BY p),
+pairs AS (SELECT DISTINCT src, dst FROM test_pairs),
+common AS (
+  SELECT src, dst, count(*) AS n, sum(1 / ln(d.n)) AS score
+  FROM pairs JOIN links a ON a.p = src JOIN links b ON b.p = dst AND b.q = a.q JOIN degree d ON d.p = a.q
+  WHERE src <> dst GROUP BY src, dst)
+SELECT pairs.src, pairs.dst, coalesce(s.n, 0) AS src_links, coalesce(d.n, 0) AS dst_links,
+       coalesce(common.n, 0) AS common_links, coalesce(score, 0.0) AS adamic_adar
+FROM pairs LEFT JOIN degree s ON s.p = pairs.src LEFT JOIN degree d ON d.p = pairs.dst
+LEFT JOIN common ON common.src = pairs.src AND common.dst = pairs.dst
+"""
+
+AUTHOR_IMPACT = f"""
+WITH {_NETWORK_EDGES},
+received AS (SELECT dst, count(*) AS n FROM edges GROUP BY dst),
+named AS (
+  SELECT DISTINCT paper_id, regexp_replace(unnest(string_split(lower(authors), ',')), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS author
+  FROM papers),
+placed AS (
+  SELECT author, coalesce(n, 0) AS n, row_number() OVER (PARTITION BY author ORDER BY coalesce(n, 0) DESC) AS place
+  FROM named LEFT JOIN received ON dst = paper_id WHERE author <> ''),
+impact AS (
+  SELECT author, count(*) AS papers, sum(n)::BIGINT AS citations, count(*) FILTER (n >= place) AS h_index FROM placed GROUP BY author)
+SELECT *, rank() OVER (ORDER BY h_index DESC) AS rank FROM impact
+"""
+
+CLIENT_DELIVERIES = f"""
+WITH requests AS ({DEDUPLICATED_REQUESTS})
+SELECT client, CAST(epoch_ms(epoch_ms(sent_at)) AS DATE) AS day, count(*) AS requests, sum(deliveries)::BIGINT AS deliveries,
+       count(*) FILTER (status = 'broken') AS broken, count(*) FILTER (status = 'unknown_paper') AS unknown_paper,
+       quantile_disc(lateness_seconds, 0.95) AS p95_lateness_seconds
+FROM requests GROUP BY ALL
+"""

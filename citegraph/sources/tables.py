@@ -62,28 +62,29 @@ def parse_year(papers: DataFrame, col: str = "year") -> DataFrame:
 
 
 def read_papers_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Papers from a headerless CSV: id, year, title, authors, journal, abstract.
+    """Papers from comma-separated records without a header: id, year, title, authors, journal, abstract.
 
-    Quoted commas survive, empty fields become null and a year that is not
-    a number becomes null instead of failing the job.
+    A value may be quoted and then hold commas, line breaks and doubled quotes; a backslash is a character like any other,
+    and white space stays. Empty fields become null, as does a year that is not a number.
     """
-    raw = spark.read.schema(
-        "paper_id string, year string, title string, authors string, journal string, abstract string"
-    ).csv(path, header=False)
-    return parse_year(raw)
+    columns = ["paper_id", "year", "title", "authors", "journal", "abstract"]
+    raw = spark.read.schema(", ".join(f"{c} string" for c in columns)).csv(
+        path, header=False, multiLine=True, escape='"', lineSep="\n")
+    return parse_year(raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns]))
 
 
-def read_pairs_text(spark: SparkSession, path: str) -> DataFrame:
-    """Pairs from text lines ``src dst [label]`` separated by single spaces.
+def read_pair_lines(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
+    """Pairs from text lines ``src dst label``, or ``src dst`` if not ``labelled``, with one space between fields.
 
-    The label is optional: candidate files carry none and get a null label.
+    Returns ``line, valid, src, dst, label``. Lines with other fields are not valid and have nulls; labels are whole numbers.
     """
-    parts = F.split(F.col("value"), " ")
-    return spark.read.text(path).select(
-        F.get(parts, 0).alias("src"),
-        F.get(parts, 1).alias("dst"),
-        F.get(parts, 2).try_cast("int").alias("label"),
-    )
+    parts = F.split(F.col("value"), " ", -1)
+    label = F.get(parts, 2).try_cast("int") if labelled else F.lit(None).cast("int")
+    valid = (F.size(parts) == (3 if labelled else 2)) & ~F.array_contains(parts, "")
+    valid = valid & label.isNotNull() if labelled else valid
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("value").alias("line"), valid.alias("valid"), *[F.when(valid, c).alias(name) for c, name in (
+            (F.get(parts, 0), "src"), (F.get(parts, 1), "dst"), (label, "label"))])
 
 
 def read_citation_text(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from citegraph.plans import classification, discovery, duckdb_sql, ground_truth, streams, text
+from citegraph.plans import classification, discovery, duckdb_sql, ground_truth, network, streams, text
 from citegraph.sources import tables
 
 TABLES = ["papers", "train_pairs", "test_pairs", "citation_lines", "link_requests"]
@@ -33,6 +33,10 @@ JOBS_AND_SQL = [
     (discovery.confirmed_discovered_links, duckdb_sql.CONFIRMED_LINKS),
     (discovery.missing_citation_candidates, duckdb_sql.UNRECORDED_LINKS),
     (streams.dedupe_link_requests_stream, duckdb_sql.DEDUPLICATED_REQUESTS),
+    (streams.client_delivery_report_stream, duckdb_sql.CLIENT_DELIVERIES),
+    (network.related_papers_by_cocitation, duckdb_sql.COCITED_PAPERS),
+    (network.score_pairs_by_network, duckdb_sql.PAIR_NETWORK_SCORES),
+    (network.rank_authors_by_impact, duckdb_sql.AUTHOR_IMPACT),
 ]
 
 

@@ -3,30 +3,33 @@
 from pyspark.sql import functions as F
 
 from citegraph.functions.pairs import drop_self_pairs, positive_links
+from citegraph.plans.files import ingest_paper_files
+from citegraph.session import read_output
 from citegraph.sources import tables
 from citegraph.sources.citations import ingest_citations
 
 
-def test_papers_csv_round_trip(spark, data_root, tmp_path):
-    papers = tables.papers(spark, str(data_root / "sf0.001"))
-    out = str(tmp_path / "node_information")
-    # The CSV writer trims white space unless told not to; titles may end in a space.
-    papers.write.csv(out, header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    back = tables.read_papers_csv(spark, out)
-    assert sorted(back.collect()) == sorted(papers.collect())
+def test_paper_files_become_typed_tables(spark, tmp_path):
+    # Invented papers with every character that could be lost.
+    papers = [("007", 1999, 'On "quotes", commas', "A. B,C", None, "a\nline\r\nbreak"), ("7", 2000, " spaces ", "\\", "é", '\\"'),
+              ("8", None, None, "   ", "''", '"'), ("9", 2001, "# no comment", "a\tb", "x\\", ",")]
+    records = ['"' + '","'.join("" if v is None else str(v).replace('"', '""') for v in row) + '"' for row in papers]
+    (tmp_path / "papers.csv").write_bytes(("\n".join(records) + "\n").encode())
+    (tmp_path / "train_pairs.txt").write_text("7 007 1\n7 007 1\n7 7 0\n7 8\n7  8 1\n7 8 one\n\n7 8 1 2\n")
+    (tmp_path / "test_pairs.txt").write_text("7 007\n7 007 1\n")
+    assert sorted(map(tuple, ingest_paper_files(spark, str(tmp_path)).collect())) == papers
 
+    def table(name):
+        return sorted(map(tuple, read_output(spark, "ingest_paper_files", str(tmp_path), name).collect()), key=str)
+
+    assert table("train_pairs.parquet") == [("7", "007", 1), ("7", "007", 1), ("7", "7", 0)]
+    assert table("test_pairs.parquet") == [("7", "007", None)]
+    assert table("rejected_lines") == sorted([
+        ("7 007 1", "test_pairs"), *[(line, "train_pairs") for line in ("7 8", "7  8 1", "7 8 one", "", "7 8 1 2")]], key=str)
 
-def test_pair_and_edge_text_round_trip(spark, data_root, tmp_path):
-    tables_dir = str(data_root / "sf0.001")
-    train = tables.train_pairs(spark, tables_dir)
-    test = tables.test_pairs(spark, tables_dir)
-    train.select(F.concat_ws(" ", "src", "dst", F.col("label").cast("string"))).write.text(str(tmp_path / "train"))
-    test.select(F.concat_ws(" ", "src", "dst")).write.text(str(tmp_path / "test"))
-    assert sorted(tables.read_pairs_text(spark, str(tmp_path / "train")).collect()) == sorted(train.collect())
-    read_test = tables.read_pairs_text(spark, str(tmp_path / "test"))
-    assert read_test.where(F.col("label").isNotNull()).count() == 0
-    assert sorted(read_test.select("src", "dst").collect()) == sorted(test.collect())
 
+def test_edge_text_round_trip(spark, data_root, tmp_path):
+    tables_dir = str(data_root / "sf0.001")
     lines = tables.citation_lines(spark, tables_dir)
     lines.write.text(str(tmp_path / "edges"))
     from_text = ingest_citations(tables.read_citation_text(spark, str(tmp_path / "edges")))
