@@ -63,8 +63,3 @@ def hashed_counts(
         output_col,
         F.struct(raw["indices"].alias("indices"), raw["values"].alias("counts")),
     ).drop(vec)
-
-
-def stop_words() -> list[str]:
-    """Spark's default English stop list, as StopWordsRemover uses it."""
-    return StopWordsRemover.loadDefaultStopWords("english")

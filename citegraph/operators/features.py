@@ -70,7 +70,7 @@ def attach_endpoints(pairs: DataFrame, side: DataFrame, hot_share: float | None
     Pairs naming an unknown paper drop out; repeated pairs stay.
     """
     # Both lists come from the narrow pairs, before either join.
-    hot_src, hot_dst = hot_keys(pairs, "src", hot_share), hot_keys(pairs, "dst", hot_share)
+    hot_src, hot_dst = hot_keys(pairs, "src", "dst", share=hot_share)
     with_src = join_on_hot_keys(pairs, _endpoint(side, "s", "src"), "src", hot=hot_src)
     return join_on_hot_keys(with_src, _endpoint(side, "d", "dst"), "dst", hot=hot_dst)
 
@@ -96,13 +96,13 @@ def labelled_and_candidate_pairs(train: DataFrame, test: DataFrame) -> DataFrame
     )
 
 
-def build_pair_features(papers: DataFrame, train: DataFrame, test: DataFrame, **kw) -> DataFrame:
-    """Features of every usable training and test pair.
+def build_pair_features(papers: DataFrame, train: DataFrame, test: DataFrame, side: DataFrame | None = None, **kw) -> DataFrame:
+    """Features of every usable training and test pair; ``side`` is the paper side of ``papers`` where the caller has it.
 
     ``pair_set, pair_id, src, dst, label, abstract_dot, title_dot, shares_author, same_journal``.
     """
     pairs = labelled_and_candidate_pairs(train, test)
-    feats = pair_features(pairs, paper_side(papers), **kw)
+    feats = pair_features(pairs, paper_side(papers) if side is None else side, **kw)
     return feats.select("pair_set", "pair_id", "src", "dst", "label", *FEATURE_COLUMNS)
 
 

@@ -11,12 +11,11 @@ The exact join never compares all pairs:
    (equal titles, stock titles such as "Erratum"); pairs inside such a group
    all have distance 0 and are produced by a blocked self-join;
 2. distinct sets are compared by prefix filtering (Bayardo, Ma and Srikant,
-   *Scaling Up All Pairs Similarity Search*, WWW 2007): with buckets ordered
-   rarest first, two sets above the similarity threshold must share a
-   bucket among their first ``n - ceil(t * n) + 1`` buckets, so only sets
-   sharing such a prefix bucket are joined. Candidates pass a length and a
+   *Scaling Up All Pairs Similarity Search*, WWW 2007) on pairs of buckets: with buckets ordered
+   rarest first, two sets above the similarity threshold have two buckets in common among the first few
+   of each, so only sets sharing such a pair are joined. Candidates pass a length and a
    positional bound, are verified exactly, and are kept only at their first
-   shared prefix bucket, so no de-duplication shuffle is needed;
+   common pair, so no de-duplication shuffle is needed;
 3. similar set pairs are expanded back to their member papers.
 
 The min-hash variant draws candidates from 45 min-hash tables instead of
@@ -45,6 +44,7 @@ DEFAULT_HASH_SEED = 328749633
 # Min-hash functions are h(x) = ((1 + x) * a + b) mod p over bucket x, with
 # p the prime below used by MLlib's MinHashLSH, a in [1, p) and b in [0, p).
 HASH_PRIME = 2038074743
+TINY_KEYS = "array<struct<key:struct<first:int,second:int>,pos:int>>"
 
 
 def similarity_threshold(max_distance: float) -> Fraction:
@@ -103,52 +103,66 @@ def _overlap_columns(a, b) -> list[Column]:
     return [shared.alias("shared"), (a("n") + b("n") - shared).alias("union_size")]
 
 
-def distinct_set_pairs_prefix(
-    distinct_sets: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE,
-    num_buckets: int = TITLE_BUCKETS, block_rows: int = 2048,
-) -> DataFrame:
-    """Similar pairs among distinct sets, exact, by prefix filtering.
+def _prefix_entries(distinct_sets: DataFrame, t: Fraction, num_buckets: int) -> DataFrame:
+    """The index keys of every set: pairs of rare buckets, and single buckets of tiny sets.
 
-    Input ``buckets`` (distinct sorted arrays). Output
-    ``a_buckets, b_buckets, shared, union_size``, each unordered pair once.
+    Two sets that must share ``s`` buckets have two in common among the first ``n - s + 2`` of each, in
+    one order of all buckets (rarest first). One common bucket is enough for sets with fewer than ``1 / t`` buckets
+    alone; only these are also found by single buckets. ``pos`` is the position of a key's last bucket.
     """
-    t = similarity_threshold(max_distance)
     num, den = F.lit(t.numerator), F.lit(t.denominator)
     rank_of = literal_array(_bucket_ranks(distinct_sets, num_buckets), "int")
-    n = F.size("buckets")
-    # A partner above t needs an overlap of at least ceil(t * n).
-    min_overlap = F.floor((n * num + F.lit(t.denominator - 1)) / den)
-    prefix_len = (n - min_overlap + 1).cast("int")
     by_rank = F.transform(
         F.array_sort(F.transform("buckets", lambda b: F.struct(F.element_at(rank_of, b + 1).alias("r"), b.alias("b")))),
         lambda e: e["b"],
     )
+    n = F.size("buckets")
+    least_shared = F.greatest(F.lit(2), F.floor(n * num / den) + 1)
     staged = distinct_sets.select(
         "buckets", set_order_key(F.col("buckets")).alias("set_key"), n.alias("n"),
-        F.slice(by_rank, 1, prefix_len).alias("prefix"),
-    )
-    entries = staged.select(
-        "buckets", "set_key", "n", "prefix", F.posexplode("prefix").alias("pos", "bucket")
+        F.slice(by_rank, 1, F.greatest(F.lit(0), n - least_shared + 2).cast("int")).alias("prefix"),
     )
 
+    def key(first: Column, second: Column, pos: Column) -> Column:
+        return F.struct(F.struct(first.alias("first"), second.alias("second")).alias("key"), pos.alias("pos"))
+
+    pairs = F.flatten(F.transform("prefix", lambda b, i: F.transform(
+        F.slice("prefix", i + 2, F.size("prefix")), lambda c, j: key(b, c, i + j + 1))))
+    tiny = F.when(F.col("n") * num < den, F.transform("buckets", lambda b: key(b, F.lit(-1), F.lit(0))))
+    entries = F.explode(F.concat(pairs, F.coalesce(tiny, F.array().cast(TINY_KEYS)))).alias("e")
+    return staged.select("buckets", "set_key", "n", "prefix", entries).select("buckets", "set_key", "n", "prefix", "e.key", "e.pos")
+
+
+def distinct_set_pairs_prefix(
+    distinct_sets: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE,
+    num_buckets: int = TITLE_BUCKETS, block_rows: int = 2048,
+) -> DataFrame:
+    """Similar pairs among distinct sets, exact, from an index on pairs of rare buckets.
+
+    Input ``buckets`` (distinct sorted arrays). Output
+    ``a_buckets, b_buckets, shared, union_size``, each unordered pair once.
+    """
+    t = similarity_threshold(max_distance)
+    num, den = F.lit(t.numerator), F.lit(t.denominator)
+
     def condition(a, b):
-        # Positional bound: at the first shared prefix bucket (positions
-        # pos_a, pos_b) the overlap is at most 1 + the shorter remainder,
-        # and similarity above t needs overlap * (num + den) > num * (n_a + n_b).
-        best_overlap = F.least(a("n") - a("pos"), b("n") - b("pos"))
-        position_ok = best_overlap * (num + den) > num * (a("n") + b("n"))
+        single = a("key")["second"] == -1
+        # One common bucket is enough, which only tiny sets can have.
+        one_enough = den > num * (a("n") + b("n") - 1)
+        # At the first two common buckets of both, at most the shorter rest can follow, and
+        # similarity above t needs overlap * (num + den) > num * (n_a + n_b).
+        most_shared = F.least(a("n") - a("pos"), b("n") - b("pos")) + 1
+        possible = most_shared * (num + den) > num * (a("n") + b("n"))
         shared = _overlap(a, b)
-        union = a("n") + b("n") - shared
-        # This bucket is the first shared one when the rarer parts of both
-        # prefixes have nothing in common.
-        first_shared = ~F.arrays_overlap(
-            F.slice(a("prefix"), 1, a("pos")), F.slice(b("prefix"), 1, b("pos"))
-        )
-        return _length_ok(a, b, t) & position_ok & _similar_enough(shared, union, t) & first_shared
+        # A pair is kept at its first common key only: the first two common buckets or, among tiny sets, the first one.
+        first_two = F.slice(F.array_intersect(a("prefix"), b("prefix")), 1, 2) == F.array(a("key")["first"], a("key")["second"])
+        first_one = F.get(F.array_intersect(a("buckets"), b("buckets")), F.lit(0)) == a("key")["first"]
+        found = F.when(single, one_enough & first_one).otherwise(~one_enough & possible & first_two)
+        return _length_ok(a, b, t) & found & _similar_enough(shared, a("n") + b("n") - shared, t)
 
     return pairs_within_groups(
-        entries, key="bucket", order="set_key", block_rows=block_rows,
-        condition=condition, few_keys=True, keep=["buckets"], extra=_overlap_columns,
+        _prefix_entries(distinct_sets, t, num_buckets), key="key", order="set_key", block_rows=block_rows,
+        condition=condition, keep=["buckets"], extra=_overlap_columns,
     )
 
 

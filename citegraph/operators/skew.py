@@ -16,21 +16,23 @@ Two shapes occur in the link jobs:
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
-    """Keys of ``df`` holding more than ``share`` of all rows.
+def hot_keys(df: DataFrame, *keys: str, share: float | None = None) -> list[list]:
+    """For each of the columns ``keys`` the values that more than ``share`` of all rows have.
 
     The default share is that of an average shuffle partition. There are fewer than
-    ``1 / share`` such keys, so the list is small whatever the data size.
+    ``1 / share`` such values, so the lists are small whatever the data size. All columns are counted in one pass
+    by sketches of frequent items, so no row is shuffled; a value near the share may be missed or added.
     """
     share = share or 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    threshold = df.count() * share
-    return [r[0] for r in counts.where((F.col("__rows") > threshold) & F.col(key).isNotNull()).select(key).collect()]
+    most = min(max(ceil(1 / share), 1), 100_000)
+    total, *found = df.selectExpr("count(*)", *[f"approx_top_k(`{key}`, {most}, {max(10_000, 4 * most)})" for key in keys]).first()
+    return [[r["item"] for r in top if r["item"] is not None and r["count"] > total * share] for top in found]
 
 
 def join_on_hot_keys(big: DataFrame, keyed: DataFrame, key: str, share: float | None = None,
@@ -46,7 +48,7 @@ def join_on_hot_keys(big: DataFrame, keyed: DataFrame, key: str, share: float |
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(big, key, share) if hot is None else hot
+    hot = hot_keys(big, key, share=share)[0] if hot is None else hot
     if not hot:
         return big.join(keyed, key, how)
     is_hot = F.col(key).isin(hot)
@@ -86,10 +88,9 @@ def pairs_within_groups(
     ``extra(a, b)`` adds symmetric expressions computed on the joined row.
     """
     cols = df.columns
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    if few_keys:
-        sizes = F.broadcast(sizes)
-    sized = df.join(sizes, key, "inner")
+    # A row alone in its group has no pair.
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    sized = df.join(F.broadcast(sizes) if few_keys else sizes, key, "inner")
     blocks = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(block_rows))).cast("int")
     block = F.pmod(F.xxhash64(F.col(order)), blocks).cast("int")
     sized = sized.select(*cols, blocks.alias("__g"), block.alias("__blk"))

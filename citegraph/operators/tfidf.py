@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.functions.text import fill_missing_text, hashed_counts, remove_stop_words, tokenize
@@ -100,6 +100,18 @@ def hashed_term_counts(papers: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def document_frequencies(vectors: DataFrame, variants: list[str]) -> DataFrame:
+    """``variant, bucket, doc_freq``: in how many papers each bucket occurs, from one pass over their count vectors.
+
+    The row of the variant ``papers`` counts all papers. At most one row per bucket and task is shuffled.
+    """
+    def named(variant: str, buckets: Column) -> Column:
+        return F.transform(buckets, lambda b: F.struct(F.lit(variant).alias("variant"), b.cast("int").alias("bucket")))
+
+    entries = F.concat(named("papers", F.array(F.lit(-1))), *[named(name, F.col(f"{name}.indices")) for name in variants])
+    return vectors.select(F.explode(entries).alias("e")).groupBy("e.variant", "e.bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
+
+
 def idf_weights(papers: DataFrame, variants: list[str] | None = None) -> DataFrame:
     """``variant, bucket, papers, doc_freq, idf`` with one row for every bucket.
 
@@ -107,30 +119,15 @@ def idf_weights(papers: DataFrame, variants: list[str] | None = None) -> DataFra
     those with null or empty text; a bucket found in every paper gets 0.
     """
     variants = variants or list(VARIANTS)
-    spark = papers.sparkSession
-    vectors = term_count_vectors(papers, variants)
-    n_papers = papers.count()
-    freq_parts = [
-        vectors.select(F.lit(name).alias("variant"), F.explode(F.col(f"{name}.indices")).alias("bucket"))
-        for name in variants
-    ]
-    doc_freq = freq_parts[0]
-    for part in freq_parts[1:]:
-        doc_freq = doc_freq.unionByName(part)
-    doc_freq = doc_freq.groupBy("variant", "bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
-    grid_parts = [
-        spark.range(VARIANTS[name].num_features).select(
-            F.lit(name).alias("variant"), F.col("id").cast("int").alias("bucket")
-        )
-        for name in variants
-    ]
-    grid = grid_parts[0]
-    for part in grid_parts[1:]:
-        grid = grid.unionByName(part)
-    # Both sides hold at most one row per bucket of each variant.
-    table = grid.join(F.broadcast(doc_freq), ["variant", "bucket"], "left")
-    doc = F.coalesce(F.col("doc_freq"), F.lit(0)).cast("bigint")
-    return table.select(
+    # A row per bucket, whatever the number of papers; kept, so that the papers are read once.
+    found = document_frequencies(term_count_vectors(papers, variants), variants).checkpoint()
+    counted = found.where("variant = 'papers'").first()
+    n_papers = counted["doc_freq"] if counted else 0
+    widths = F.array(*[F.struct(F.lit(name).alias("variant"), F.lit(VARIANTS[name].num_features).alias("width")) for name in variants])
+    grid = papers.sparkSession.range(1, numPartitions=1).select(F.explode(widths).alias("v")).select(
+        "v.variant", F.explode(F.sequence(F.lit(0), F.col("v.width") - 1)).alias("bucket"))
+    doc = F.coalesce("doc_freq", F.lit(0)).cast("bigint")
+    return grid.join(F.broadcast(found), ["variant", "bucket"], "left").select(
         "variant",
         "bucket",
         F.lit(n_papers).cast("bigint").alias("papers"),
@@ -140,36 +137,11 @@ def idf_weights(papers: DataFrame, variants: list[str] | None = None) -> DataFra
 
 
 def idf_from_counts(vectors: DataFrame, variants: list[str]) -> dict[str, list[float]]:
-    """IDF weights of the given variants from per-paper count vectors.
-
-    One aggregation: the paper count and the document frequency of every
-    (variant, bucket) come back together as at most one row per bucket, and
-    the weights are derived from those few numbers.
-    """
-    # One marker row per paper counts the papers in the same aggregation.
-    parts = [vectors.select(F.lit("__papers").alias("variant"), F.lit(-1).alias("bucket"))]
-    parts += [
-        vectors.select(F.lit(name).alias("variant"), F.explode(F.col(f"{name}.indices")).alias("bucket"))
-        for name in variants
-    ]
-    freq = parts[0]
-    for part in parts[1:]:
-        freq = freq.unionByName(part)
-    rows = freq.groupBy("variant", "bucket").agg(F.count(F.lit(1)).alias("n")).collect()
-    n_papers = next((r["n"] for r in rows if r["variant"] == "__papers"), 0)
-    out = {}
-    for name in variants:
-        doc_freq = [0] * VARIANTS[name].num_features
-        for r in rows:
-            if r["variant"] == name:
-                doc_freq[r["bucket"]] = r["n"]
-        out[name] = [math.log((n_papers + 1.0) / (d + 1.0)) for d in doc_freq]
-    return out
-
-
-def fit_idf(papers: DataFrame, variants: list[str]) -> dict[str, list[float]]:
-    """Fit the IDF weights of the given variants over all papers."""
-    return idf_from_counts(term_count_vectors(papers, variants), variants)
+    """IDF weights of the given variants from per-paper count vectors; one row per bucket reaches the driver."""
+    found = {(r["variant"], r["bucket"]): r["doc_freq"] for r in document_frequencies(vectors, variants).collect()}
+    n_papers = found.get(("papers", -1), 0)
+    return {name: [math.log((n_papers + 1.0) / (found.get((name, b), 0) + 1.0)) for b in range(VARIANTS[name].num_features)]
+            for name in variants}
 
 
 def weight_counts(vectors: DataFrame, variants: list[str], idf: dict[str, list[float]],

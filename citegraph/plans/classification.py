@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from citegraph.operators import features, models, sampling
 from citegraph.operators.evaluation import binary_metrics, label_pairs
-from citegraph.session import new_run_dir, write_table
+from citegraph.session import new_run_dir, replace_output, write_table
 from citegraph.sources import citations, tables
 
 
-def _feature_table(spark: SparkSession, tables_dir: str, run: str, with_candidates: bool = True) -> DataFrame:
+def _feature_table(spark: SparkSession, tables_dir: str, run: str, with_candidates: bool = True,
+                   side: DataFrame | None = None) -> DataFrame:
     papers = tables.papers(spark, tables_dir)
     candidates = (
         tables.test_pairs(spark, tables_dir) if with_candidates else spark.createDataFrame([], tables.TEST_PAIRS_SCHEMA)
     )
-    feats = features.build_pair_features(papers, tables.train_pairs(spark, tables_dir), candidates)
+    feats = features.build_pair_features(papers, tables.train_pairs(spark, tables_dir), candidates, side)
     return write_table(feats, f"{run}/pair_features", partition_by=["pair_set"])
 
 
@@ -39,9 +40,9 @@ def pair_extra_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_save(spark: SparkSession, tables_dir: str, run: str, seed: int = models.DEFAULT_SEED,
-                   with_candidates: bool = False):
-    """Fit the forest on all usable training rows and save it below ``run``."""
-    table = _feature_table(spark, tables_dir, run, with_candidates)
+                   with_candidates: bool = False, side: DataFrame | None = None):
+    """Fit the forest on all usable training rows and save it below ``run``; ``side`` is the paper side where it exists already."""
+    table = _feature_table(spark, tables_dir, run, with_candidates, side)
     model = models.train_forest(table.where(F.col("pair_set") == "train"), seed=seed)
     path = models.save_forest(model, f"{run}/link_forest")
     return table, model, path
@@ -61,12 +62,14 @@ def train_link_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict for each usable test pair whether a citation links it.
-    ``src, dst, prediction, probability``, written as the predictions table."""
+    ``src, dst, prediction, probability``, written as the predictions table, in place of that of the last run."""
     run = new_run_dir(spark, "classify_candidate_pairs")
     table, model, _ = train_and_save(spark, tables_dir, run, with_candidates=True)
     test = table.where(F.col("pair_set") == "test")
     scored = models.predict(model, test).select("src", "dst", "prediction", "probability")
-    return write_table(scored, f"{run}/predictions")
+    predictions = write_table(scored, f"{run}/predictions")
+    replace_output(spark, "classify_candidate_pairs", tables_dir, run)
+    return predictions
 
 
 def evaluate_classification(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from citegraph.functions.pairs import cited_id, citing_id, positive_links, same_
 from citegraph.operators import clustering, similarity
 from citegraph.operators.clustering import YearEras
 from citegraph.operators.evaluation import discovery_metrics, match_ground_truth
-from citegraph.session import new_run_dir, write_table
+from citegraph.session import new_run_dir, replace_output, write_table
 from citegraph.sources import citations, tables
 
 LINK_COLUMNS = ["src", "dst", "jaccard_distance", "src_era", "dst_era", "label"]
@@ -65,9 +65,11 @@ def _links(spark: SparkSession, tables_dir: str, method: str, era_method: str =
 
 def discover_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed links between papers with similar titles, labelled by era,
-    found by the exact similarity join; written as the links table."""
+    found by the exact similarity join; written as the links table, in place of that of the last run."""
     run = new_run_dir(spark, "discover_links")
-    return write_table(_links(spark, tables_dir, "exact"), f"{run}/links")
+    links = write_table(_links(spark, tables_dir, "exact"), f"{run}/links")
+    replace_output(spark, "discover_links", tables_dir, run)
+    return links
 
 
 def discover_links_lsh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from citegraph.operators import sampling
 from citegraph.operators.evaluation import label_pairs
 from citegraph.operators.skew import hot_keys, join_on_hot_keys
-from citegraph.session import new_run_dir, write_table
+from citegraph.session import new_run_dir, replace_output, write_table
 from citegraph.sources import citations, tables
 
 
 def ingest_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct directed edges with line counts, written as the edges table;
-    malformed lines are written to a quarantine table with their raw text."""
+    malformed lines are written to a quarantine table with their raw text. Both replace those of the last run."""
     lines = tables.citation_lines(spark, tables_dir)
     run = new_run_dir(spark, "ingest_citations")
     parsed = write_table(citations.parse_citation_lines(lines), f"{run}/parsed_lines")
@@ -26,7 +26,9 @@ def ingest_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = parsed.where(F.col("kind") == "edge").groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    return write_table(edges, f"{run}/edges")
+    written = write_table(edges, f"{run}/edges")
+    replace_output(spark, "ingest_citations", tables_dir, run)
+    return written
 
 
 def label_test_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,8 +69,8 @@ def validate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     known_src = papers.select(F.col("paper_id").alias("src"), F.lit(True).alias("__src_ok"))
     known_dst = papers.select(F.col("paper_id").alias("dst"), F.lit(True).alias("__dst_ok"))
     # A landmark paper can be an endpoint of many rows: split hot ids off.
-    hot_dst = hot_keys(rows, "dst")
-    flagged = join_on_hot_keys(join_on_hot_keys(rows, known_src, "src", how="left"),
+    hot_src, hot_dst = hot_keys(rows, "src", "dst")
+    flagged = join_on_hot_keys(join_on_hot_keys(rows, known_src, "src", how="left", hot=hot_src),
                                known_dst, "dst", how="left", hot=hot_dst)
     checked = (
         flagged
@@ -104,3 +106,16 @@ def holdout_test_pairs(spark: SparkSession, tables_dir: str, fraction: float = 0
     written = write_table(test, f"{run}/test_pairs")
     write_table(remaining, f"{run}/training_edges")
     return written
+
+
+def holdout_by_year(spark: SparkSession, tables_dir: str, years: int = 2, seed: int = 7) -> DataFrame:
+    """A balanced test set about the papers of the latest ``years``: their citations and as many random non-citations.
+    Also writes the training pairs that name no such paper, so that a classifier can be measured on papers it cannot know."""
+    edges = citations.ingest_citations(tables.citation_lines(spark, tables_dir))
+    run = new_run_dir(spark, "holdout_by_year")
+    edges = write_table(edges, f"{run}/all_edges")
+    test, training = sampling.holdout_by_year(tables.papers(spark, tables_dir), edges, tables.train_pairs(spark, tables_dir), years, seed)
+    written = write_table(test, f"{run}/test_pairs")
+    write_table(training, f"{run}/training_pairs")
+    replace_output(spark, "holdout_by_year", tables_dir, run)
+    return written

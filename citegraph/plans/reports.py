@@ -14,16 +14,6 @@ from citegraph.session import new_run_dir, write_table
 from citegraph.sources import citations, tables
 
 
-def with_rank(scored: DataFrame) -> DataFrame:
-    """Add ``rank``: one more than the rows with a greater ``probability``.
-
-    Rows are numbered in sorted partitions, so no task has to hold them all.
-    """
-    numbered = sampling.dense_index(scored.orderBy(F.desc("probability")), "__row")
-    ranks = numbered.groupBy("probability").agg((F.min("__row") + 1).alias("rank"))
-    return numbered.join(ranks, "probability").select(*scored.columns, "rank")
-
-
 def discover_links_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discovered same-era links with the link forest's probability, the likeliest ranked first."""
     run = new_run_dir(spark, "discover_links_scored")
@@ -31,7 +21,7 @@ def discover_links_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, model_path = train_and_save(spark, tables_dir, run)
     described = features.pair_features(links, features.paper_side(tables.papers(spark, tables_dir)))
     scored = models.predict(models.load_forest(model_path), described)
-    return with_rank(scored.select("src", "dst", "jaccard_distance", "probability"))
+    return sampling.with_rank(scored.select("src", "dst", "jaccard_distance", "probability"), "probability")
 
 
 def citation_degrees(papers: DataFrame, edges: DataFrame, links: DataFrame, predicted: DataFrame) -> DataFrame:

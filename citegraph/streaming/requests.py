@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citegraph.operators import features, models
@@ -69,8 +69,8 @@ def with_status(deliveries: DataFrame, paper_ids: DataFrame) -> DataFrame:
     ids = paper_ids.select("paper_id").distinct()
     src_known = ids.select(F.col("paper_id").alias("src"), F.lit(True).alias("__src_ok"))
     dst_known = ids.select(F.col("paper_id").alias("dst"), F.lit(True).alias("__dst_ok"))
-    hot_dst = hot_keys(deliveries, "dst")
-    checked = join_on_hot_keys(join_on_hot_keys(deliveries, src_known, "src", how="left"),
+    hot_src, hot_dst = hot_keys(deliveries, "src", "dst")
+    checked = join_on_hot_keys(join_on_hot_keys(deliveries, src_known, "src", how="left", hot=hot_src),
                                dst_known, "dst", how="left", hot=hot_dst)
     status = (
         F.when(F.col("dst").isNull(), "broken")
@@ -187,3 +187,21 @@ def final_view(spark: SparkSession, sink_dir: str, columns: list[str]) -> DataFr
     """Latest logged row per request id, keeping requests whose latest status is ok."""
     latest = latest_per_request(spark, sink_dir, [*columns, "status"])
     return latest.where(F.col("status") == "ok").select(*columns)
+
+
+def delivery_report(requests: DataFrame) -> DataFrame:
+    """Per ``client`` and ``day`` of sending: how many requests came, how often, how many were unusable, and their lateness.
+
+    ``requests`` has one row per request, with its ``deliveries``, ``lateness_seconds`` and ``status``. ``p95_lateness_seconds`` is the smallest
+    lateness that at least 95% of the requests do not exceed. Equal ones are counted first, so one busy client is spread over tasks.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("sent_at") / 86_400_000_000).cast("int"))
+    counted = requests.groupBy("client", day.alias("day"), "lateness_seconds").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("deliveries").alias("deliveries"),
+        *[F.count_if(F.col("status") == status).alias(status) for status in ("broken", "unknown_paper")])
+    group = Window.partitionBy("client", "day")
+    up_to, total = F.sum("n").over(group.orderBy("lateness_seconds")), F.sum("n").over(group)
+    reached = counted.withColumn("enough", up_to * 20 >= total * 19)
+    return reached.groupBy("client", "day").agg(
+        F.sum("n").alias("requests"), *[F.sum(c).alias(c) for c in ("deliveries", "broken", "unknown_paper")],
+        F.min(F.when(F.col("enough"), F.col("lateness_seconds"))).alias("p95_lateness_seconds"))
