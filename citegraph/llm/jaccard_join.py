@@ -27,6 +27,7 @@ from citegraph.session import new_run_dir, write_table
 
 SUBGROUP_ROWS = 1024
 BUCKET_SHINGLES = 4 << 20
+RANGE_ROWS = 1 << 18
 SPARE_PARTS = 1
 
 
@@ -142,36 +143,62 @@ def _offer(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 text = np.where(often, len(new), text)[begins]
                 shingles = shingles[begins]
                 bucket = (shingles % np.uint64(buckets)).astype(np.int64)
-                order = np.lexsort((bucket, text))
+                order = np.lexsort((text, bucket))
                 text, bucket, code = text[order], bucket[order], (shingles[order] >> np.uint64(20)).astype(np.uint32)
-                starts = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (bucket[1:] != bucket[:-1]))[: len(text)])
+                runs = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (bucket[1:] != bucket[:-1]))[: len(text)])
+                # What a chunk has for a bucket travels as one row: its codes, how many each set has, and the sets.
+                ids = chunk.column("doc_id").fill_null(0).to_numpy()
+                named = np.append(chunk.column("doc_id").is_valid().to_numpy(zero_copy_only=False), False)
+                ids, name, shared = np.append(ids, 0), np.append(name, np.uint64(0)), np.append(shared, 0) * named
                 counted = np.flatnonzero(shared)
-                packed = [code[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(code)])] + [b""] * len(counted)
-                rows = np.concatenate([text[starts], counted])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([bucket[starts], counted % buckets])),
-                    chunk.column("doc_id").take(pa.array(rows, mask=rows == len(new))),
-                    signed(np.append(name, np.uint64(0))[rows]), pa.array(packed, pa.binary()),
-                    pa.array(np.concatenate([np.zeros(len(starts), np.int64), shared[counted]])),
-                ], ["bucket", "doc_id", "name", "codes", "shared"])
+                owner = np.concatenate([text[runs], counted])
+                lengths = np.concatenate([np.diff(np.append(runs, len(text))), np.zeros(len(counted), np.int64)])
+                extra = np.concatenate([np.zeros(len(runs), np.int64), shared[counted]])
+                target = np.concatenate([bucket[runs], counted % buckets])
+                order = np.argsort(target, kind="stable")
+                target, starts = target[order], np.flatnonzero(np.diff(target[order], prepend=-1))
+                columns = [c[order] for c in (lengths.astype(np.uint32), ids[owner], name[owner], np.where(named[owner], extra, -1))]
+                ends = [*starts[1:], len(target)]
+                cuts = np.searchsorted(bucket, np.append(target[starts], buckets))
+                packed = [[code[a:b].tobytes() for a, b in zip(cuts[:-1], np.searchsorted(bucket, target[starts], side="right"))]]
+                packed += [[c[a:b].tobytes() for a, b in zip(starts, ends)] for c in columns]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(target[starts]), *[pa.array(c, pa.binary()) for c in packed]], ["bucket", "codes", "lengths", "ids", "names", "shared"])
 
     return offer
 
 
-def _shared_shingles(table: pa.Table) -> pa.Table:
-    """How many shingles of each row another set has too; equal codes of different shingles can only add to it."""
-    packed = table["codes"].to_pylist()
-    code = np.frombuffer(b"".join(packed), np.uint32)
-    row = np.repeat(np.arange(len(packed)), [len(p) // 4 for p in packed])
-    name = table["name"].to_numpy()[row]
-    order = np.lexsort((name, code))
-    code, name, row = code[order], name[order], row[order]
-    starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])[: len(code)])
-    ends = np.append(starts[1:], len(code))
-    shared = np.repeat(name[starts] != name[ends - 1], ends - starts)
-    counts = np.bincount(row[shared], minlength=len(packed)) + table["shared"].to_numpy()
-    found = pa.table({"doc_id": table["doc_id"], "shared": counts})
-    return found.filter(pa.array(counts > 0)).drop_null()
+def _shared_shingles(ranges: int) -> Callable[[pa.Table], pa.Table]:
+    """How many shingles of each set another set has too, packed by ranges of documents; equal codes of different shingles can only add to it."""
+    def count(table: pa.Table) -> pa.Table:
+        code, lengths, ids, names, shared = (
+            np.frombuffer(b"".join(table[c].to_pylist()), t)
+            for c, t in (("codes", np.uint32), ("lengths", np.uint32), ("ids", np.int64), ("names", np.uint64), ("shared", np.int64)))
+        row = np.repeat(np.arange(len(ids)), lengths)
+        order = np.lexsort((names[row], code))
+        code, row = code[order], row[order]
+        name = names[row]
+        starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])[: len(code)])
+        ends = np.append(starts[1:], len(code))
+        again = np.repeat(name[starts] != name[ends - 1], ends - starts)
+        counts = np.bincount(row[again], minlength=len(ids)) + np.maximum(shared, 0)
+        found = (counts > 0) & (shared >= 0)
+        ids, counts = ids[found], counts[found]
+        part = (mix(ids.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        pieces = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
+        return pa.table({
+            "part": pa.array(part[order][starts]), "ids": pa.array([ids[p].tobytes() for p in pieces], pa.binary()),
+            "counts": pa.array([counts[p].tobytes() for p in pieces], pa.binary())})
+
+    return count
+
+
+def _sum_counts(table: pa.Table) -> pa.Table:
+    ids, at = np.unique(np.frombuffer(b"".join(table["ids"].to_pylist()), np.int64), return_inverse=True)
+    counts = np.bincount(at, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64), len(ids))
+    return pa.table({"doc_id": ids, "shared": counts.astype(np.int64)})
 
 
 def _matrix_rows(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -304,9 +331,9 @@ def similar_texts(documents: DataFrame, shingle_words: int = 5, percent: int = 8
     buckets = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES + 1
     covered = (
         texts.where("doc_id is not null")
-        .mapInArrow(_offer(shingle_words, buckets), "bucket bigint, doc_id bigint, name bigint, codes binary, shared bigint")
-        .groupBy("bucket").applyInArrow(_shared_shingles, "doc_id bigint, shared bigint")
-        .groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+        .mapInArrow(_offer(shingle_words, buckets), "bucket bigint, codes binary, lengths binary, ids binary, names binary, shared binary")
+        .groupBy("bucket").applyInArrow(_shared_shingles(known.count() // RANGE_ROWS + 1), "part bigint, ids binary, counts binary")
+        .groupBy("part").applyInArrow(_sum_counts, "doc_id bigint, shared bigint")
     )
     covered = write_table(
         covered.join(known, "doc_id").where(F.col("shared") * 100 >= F.col("n") * percent).select("doc_id"), f"{folder}/covered")
