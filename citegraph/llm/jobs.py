@@ -49,11 +49,25 @@ def in_fold(fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == fold, F.lit(False))
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``documents`` with the columns of ``labels``, for about ``rows`` labels that a hash of the id chooses (all, if there are fewer).
+
+    The chosen labels go to the documents, so no text is shuffled for those that are not chosen.
+    """
+    share = min(1.0, rows / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
+    return documents.join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model learnt from at most about TOXICITY_LABELS labels."""
+    return toxicity.train(labelled_sample(documents.select("doc_id", "text"), labels.select("doc_id", "toxic"), TOXICITY_LABELS))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four fifths."""
     documents, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
-    labelled = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    model = toxicity.train(labelled.where(~in_fold(0)))
+    model = toxicity_model(documents, labels.where(~in_fold(0)))
     scored = toxicity.score(documents.select("doc_id", in_fold(0).alias("held_out"), "text"), model, into="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -100,13 +114,17 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
 
 
+# Labels that the classifiers learn from, at most; many texts can be copies, of which only one counts.
+TOXICITY_LABELS = 50_000
+MIXING_LABELS = 4 * mixing.TRAINING_ROWS
+
 # Shares of all tokens: good texts by language, and texts labelled as poor.
 MIXTURE = {"en": 0.55, "de": 0.13, "fr": 0.13, "es": 0.13, "poor": 0.06}
 
 
 def with_mixing_rates(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with the rates that bring them to the usual mixture of languages and quality."""
-    labelled = documents.select("doc_id", "text", "lang").join(labels.select("doc_id", "quality"), "doc_id")
+    labelled = labelled_sample(documents.select("doc_id", "text", "lang"), labels.select("doc_id", "quality"), MIXING_LABELS)
     domain = F.when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, F.col("lang"))
     return mixing.mixing_rates(documents, labelled.select("text", domain.alias("domain")), MIXTURE)
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from citegraph.llm.word_arrays import Words, chunks, split_words
+from citegraph.llm.word_arrays import chunks, signed, split_words
 from citegraph.session import new_run_dir, write_table
 
-SLOT_BITS = 19
+BEFORE_BITS = 16
 DISCOUNT = 0.75
 NOISE = 3.0  # standard deviations by which a count must exceed its expectation
 CALIBRATION_ROWS = 20_000
@@ -28,38 +28,34 @@ CALIBRATION_ROWS = 20_000
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios in fixed-size tables, addressed by hash.
+    """How much likelier toxic texts are to use a word, against words that both use alike.
 
-    ``words`` has how much likelier toxic texts are to use a word, against words that both use alike;
-    ``weights`` turns the normalised sums into a score.
+    ``codes`` has the hashes of the words that one class uses more than chance explains, in order, and ``ratios`` their
+    log-likelihood ratios; for all other words these are 0. ``weights`` turns the normalised sums into a score.
     """
 
-    words: np.ndarray
+    codes: np.ndarray
+    ratios: np.ndarray
     weights: np.ndarray
 
 
-def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Slot of every word, and of the word before it (slot 0 at the start of a text)."""
-    word = (words.code >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-    before = np.concatenate([[0], word[:-1]])[: len(word)]
-    starts = words.first[:-1]
-    before[starts[starts < len(word)]] = 0
-    return word, before
-
-
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of word pairs in toxic and ordinary texts."""
+    """Counts of words in toxic and ordinary texts, apart for the words before them (by a hash of few bits; 0 at the start of a text)."""
     for batch in batches:
         for chunk in chunks(batch):
             words = split_words(chunk.column("text"), fold_case=True, letters_only=True)
-            word, before = _slots(words)
-            toxic = np.repeat(chunk.column("toxic").to_numpy(), words.per_text()).astype(np.int64)
-            keys, counts = np.unique((before << (SLOT_BITS + 1)) + (word << 1) + toxic, return_counts=True)
-            slot = (keys >> 1) & ((1 << SLOT_BITS) - 1)
-            first = keys >> (SLOT_BITS + 1)
+            before = np.concatenate([np.zeros(1, np.uint64), words.code[:-1] >> np.uint64(64 - BEFORE_BITS)])[: len(words.code)]
+            starts = words.first[:-1]
+            before[starts[starts < len(before)]] = 0
+            toxic = np.repeat(chunk.column("toxic").to_numpy(), words.per_text()).astype(np.uint64)
+            codes, word = np.unique(words.code, return_inverse=True)
+            keys, counts = np.unique((word.astype(np.uint64) << np.uint64(BEFORE_BITS + 1)) + (before << np.uint64(1)) + toxic, return_counts=True)
+            toxic = (keys & np.uint64(1)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(first), pa.array(slot), pa.array(counts * (1 - (keys & 1))), pa.array(counts * (keys & 1))],
-                ["before", "word", "ordinary", "toxic"])
+                [signed(codes[keys >> np.uint64(BEFORE_BITS + 1)]),
+                 pa.array(((keys >> np.uint64(1)) & np.uint64((1 << BEFORE_BITS) - 1)).astype(np.int32)),
+                 pa.array(counts * (1 - toxic)), pa.array(counts * toxic)],
+                ["word", "before", "ordinary", "toxic"])
 
 
 def _excess(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -67,19 +63,43 @@ def _excess(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return np.maximum(counts - DISCOUNT - expected - NOISE * np.sqrt(expected), 0)
 
 
-def _table(counts: DataFrame, key: str, *columns: F.Column) -> np.ndarray:
-    """One row per slot, one column per aggregate; at most 2 ** SLOT_BITS rows reach the driver."""
-    found = counts.groupBy(key).agg(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns)]).toArrow()
-    table = np.zeros((1 << SLOT_BITS, len(columns)))
-    for i in range(len(columns)):
-        table[found[key].to_numpy(), i] = found[f"c{i}"].to_numpy()
-    return table
+def _word_ratios(per_word: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and log-likelihood ratios of the words that one class uses more than chance explains.
+
+    ``per_word`` has, for every ``word``, its counts in ``ordinary`` and ``toxic`` texts and how many different words come ``before`` it.
+    """
+    both = F.col("ordinary") + F.col("toxic")
+    row = per_word.agg(
+        F.sum("ordinary"), F.sum("toxic"), F.sum(F.greatest(both - DISCOUNT, F.lit(0.0))), F.sum(F.col("before") + 0.5)).first()
+    if row[0] is None:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    size, kept, varied = np.maximum(np.array(row[:2], float), 1), row[2] / max(row[0] + row[1], 1), row[3]
+
+    def above_chance(name: str, share: float) -> F.Column:
+        return F.col(name) - DISCOUNT - both * share - NOISE * F.sqrt(both * share) > 0
+
+    share = size / size.sum()
+    found = per_word.where(above_chance("ordinary", share[0]) | above_chance("toxic", share[1])).orderBy("word").toArrow()
+    counts = np.stack([found["ordinary"].to_numpy(), found["toxic"].to_numpy()], axis=1).astype(float)
+    total = counts.sum(axis=1)
+    # Both classes share one model: word counts that back off to the number of different words before.
+    shared = np.maximum(total - DISCOUNT, 0) / size.sum() + (1 - kept) * (found["before"].to_numpy() + 0.5) / varied
+    own = _excess(counts, total[:, None] * share) / size
+    words = own + (1 - own.sum(axis=0)) * shared[:, None]
+    ratios = np.log(words[:, 1] / words[:, 0]) - np.log((1 - own[:, 1].sum()) / (1 - own[:, 0].sum()))
+    codes = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], ratios[order]
 
 
 def _differences(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """Per text: log-likelihood difference over the length, over its root, and a constant."""
     words = split_words(texts, fold_case=True, letters_only=True)
-    ratio = np.concatenate([[0.0], np.cumsum(model.words[_slots(words)[0]])])
+    own = np.zeros(len(words.code))
+    if len(model.codes):
+        at = np.minimum(np.searchsorted(model.codes, words.code), len(model.codes) - 1)
+        own = np.where(model.codes[at] == words.code, model.ratios[at], 0.0)
+    ratio = np.concatenate([[0.0], np.cumsum(own)])
     total = ratio[words.first[1:]] - ratio[words.first[:-1]]
     n = np.maximum(words.per_text(), 1)
     return np.stack([total / n, total / np.sqrt(n), np.ones(len(n))], axis=1)
@@ -108,24 +128,12 @@ def train(labelled: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> Toxi
     part = F.pmod(F.xxhash64("text"), F.lit(5))
     known = labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
     known = known.dropDuplicates()
-    counts = write_table(
-        known.where(part != 0)
-        .mapInArrow(_pairs, "before bigint, word bigint, ordinary bigint, toxic bigint")
-        .groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
-        f"{new_run_dir(spark, 'toxicity')}/pairs")
-    classes = ["ordinary", "toxic"]
-    per_word = _table(counts, "word", *[F.sum(c) for c in classes], F.count("*"))
-    size = np.maximum(per_word[:, :2].sum(axis=0), 1)
-    both = per_word[:, :2].sum(axis=1)
-
-    # Both classes share one model: word counts that back off to the number of different words before.
-    varied = (per_word[:, 2] + 0.5) / (per_word[:, 2] + 0.5).sum()
-    kept = np.maximum(both - DISCOUNT, 0) / size.sum()
-    shared = kept + (1 - kept.sum()) * varied
-    own = _excess(per_word[:, :2], both[:, None] * size / size.sum()) / size
-    words = own + (1 - own.sum(axis=0)) * shared[:, None]
-
-    model = ToxicityModel(np.log(words[:, 1] / words[:, 0]) - np.log((1 - own[:, 1].sum()) / (1 - own[:, 0].sum())), np.zeros(3))
+    pairs = known.where(part != 0).mapInArrow(_pairs, "word bigint, before int, ordinary bigint, toxic bigint").groupBy("word", "before")
+    per_word = write_table(
+        pairs.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+        .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), F.count("*").alias("before")),
+        f"{new_run_dir(spark, 'toxicity')}/words")
+    model = ToxicityModel(*_word_ratios(per_word), np.zeros(3))
     held = known.where(part == 0)
     share = min(1.0, calibration_rows / max(held.count(), 1))
     chosen = held.where(F.pmod(F.xxhash64("text", F.lit("calibration")), F.lit(1_000_000)) < share * 1_000_000)
