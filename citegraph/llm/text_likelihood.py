@@ -1,7 +1,7 @@
 """How likely texts are, by prediction by partial matching over bytes.
 
-The trie of all contexts of up to ORDER bytes lies in buckets, named by
-the last two bytes of a context, so a context and all it falls back to are in one place. Texts are
+The trie of all contexts of up to ORDER bytes lies in buckets, named by the last three bytes of a context, so a
+context and all it falls back to are in one place; contexts of two bytes and less are few, and known to every task. Texts are
 scored in parts: each sends its different contexts with the symbol that follows and
 gets back their log-probabilities, so nothing but one part and one bucket has to fit in memory.
 Word counts for the plain unigram score take the same way.
@@ -9,7 +9,8 @@ Word counts for the plain unigram score take the same way.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
 from math import ceil
 
 import numpy as np
@@ -22,9 +23,22 @@ from citegraph.session import new_run_dir, write_table
 
 ORDER = 6
 END = 255  # no byte of UTF-8 text; stands before and after each text
-PART_BYTES = 12 << 20
-BUCKET_BYTES = 24 << 20
+SHORT = 2  # bytes of the longest context that every task knows
+PART_BYTES = 5 << 20
+BUCKET_BYTES = 10 << 20
 TRIE, WORDS = 0, 1
+FOUND = {TRIE: np.float32, WORDS: np.float64}
+
+
+def pack(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones, and so on: in sorted codes and small counts most are equal, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(packed: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    values = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(size, -1).T).view(kind).ravel() for p in packed]
+    return np.concatenate(values) if values else np.zeros(0, kind)
 
 
 def contexts(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -35,12 +49,12 @@ def contexts(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarra
     at = np.arange(len(text)) + order * (np.repeat(np.arange(n), np.diff(bounds)) + 1)
     stream[at] = text
     ends = bounds[1:] + order * np.arange(1, n + 1)
-    code = np.zeros(len(text) + n, np.uint64)
-    places = np.sort(np.concatenate([at, ends]))
     stream = np.concatenate([stream, [np.uint64(END)]])
+    code = np.zeros(len(stream) - order, np.uint64)
     for back in range(order, -1, -1):
-        code = (code << np.uint64(8)) | stream[places - back]
-    return code, bounds + np.arange(n + 1)
+        code <<= np.uint64(8)
+        code |= stream[order - back : len(stream) - back]
+    return code[np.sort(np.concatenate([at, ends])) - order], bounds + np.arange(n + 1)
 
 
 class Level:
@@ -63,16 +77,16 @@ class Level:
         return np.where(found, self.counts[at], 0.0) if len(self.codes) else np.zeros(len(codes))
 
 
-def log_probabilities(codes: np.ndarray, levels: list[Level]) -> np.ndarray:
+def log_probabilities(codes: np.ndarray, levels: Iterable[Level]) -> np.ndarray:
     """Natural logarithm of the chance of each code's last byte after the others.
 
-    ``levels`` go from the longest context to the empty one. Where a context lacks the symbol, the chance of an
+    ``levels`` go from the longest context to the empty one; only two are needed at a time. Where a context lacks the symbol, the chance of an
     escape (as many as it has different symbols) leads to the next shorter one, in which the symbols
     of the longer one no longer count.
     """
     result, open_ = np.zeros(len(codes)), np.ones(len(codes), bool)
     gone, gone_symbols = np.zeros(len(codes)), np.zeros(len(codes))
-    for level, shorter in zip(levels, [*levels[1:], None]):
+    for level, shorter in pairwise(chain(levels, [None])):
         context = (codes >> np.uint64(8)) & np.uint64((1 << 8 * level.order) - 1)
         at, found = level.find(context, level.contexts)
         if not len(level.contexts):
@@ -96,25 +110,31 @@ def log_probabilities(codes: np.ndarray, levels: list[Level]) -> np.ndarray:
 
 
 def _bucket(codes: np.ndarray, kind: int, buckets: int) -> np.ndarray:
-    """Bucket by the last two bytes of the context, or by the word."""
-    key = (codes >> np.uint64(8)) & np.uint64(0xFFFF) if kind == TRIE else codes >> np.uint64(20)
+    """Bucket by the last three bytes of the context, or by the word."""
+    key = (codes >> np.uint64(8)) & np.uint64(0xFFFFFF) if kind == TRIE else codes >> np.uint64(20)
     return ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)).astype(np.int64) % buckets
 
 
+def _codes(chunk: pa.RecordBatch, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts or words of all texts, in 63 bits, and where each text's begin."""
+    if kind == TRIE:
+        return contexts(chunk.column("text"))
+    words = split_words(chunk.column("text"), fold_case=True)
+    return words.code >> np.uint64(1), words.first
+
+
 def _different(texts: pa.ChunkedArray, learn: np.ndarray, kind: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets, codes and counts in texts to learn from, of all that the texts hold, in a fixed order."""
-    batch = pa.record_batch({"text": texts.combine_chunks(), "learn": learn})
-    codes, counts = np.zeros(0, np.uint64), np.zeros(0)
-    for chunk in chunks(batch):
-        if kind == TRIE:
-            found, first = contexts(chunk.column("text"))
-        else:
-            words = split_words(chunk.column("text"), fold_case=True)
-            found, first = words.code, words.first
-        weight = np.repeat(chunk.column("learn").to_numpy(zero_copy_only=False), np.diff(first)).astype(float)
-        new, at = np.unique(found, return_inverse=True)
-        codes, merged = np.unique(np.concatenate([codes, new]), return_inverse=True)
-        counts = np.bincount(merged, np.concatenate([counts, np.bincount(at, weight, len(new))]), len(codes))
+    keys = [np.zeros(0, np.uint64)]
+    for chunk in chunks(pa.record_batch({"text": texts.combine_chunks(), "learn": learn})):
+        codes, first = _codes(chunk, kind)
+        learnt = np.repeat(chunk.column("learn").to_numpy(zero_copy_only=False), np.diff(first))
+        keys.append((codes << np.uint64(1)) | learnt.astype(np.uint64))
+    keys = np.sort(np.concatenate(keys))  # many times faster than sorting positions
+    codes = keys >> np.uint64(1)
+    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+    counts = np.add.reduceat((keys & np.uint64(1)).astype(np.int64), starts) if len(starts) else starts
+    codes = codes[starts]
     bucket = _bucket(codes, kind, buckets)
     order = np.argsort(bucket, kind="stable")
     return bucket[order], codes[order], counts[order]
@@ -127,7 +147,7 @@ def _ask(buckets: int) -> Callable[[pa.Table], pa.Table]:
             bucket, codes, counts = _different(table["text"], table["learn"].to_numpy(), kind, buckets)
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
             for a, b in zip(starts, [*starts[1:], len(bucket)]):
-                rows.append((kind, int(bucket[a]), table["part"][0].as_py(), codes[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()))
+                rows.append((kind, int(bucket[a]), table["part"][0].as_py(), pack(codes[a:b]), pack(counts[a:b].astype(np.uint32))))
         return pa.table(dict(zip(["kind", "bucket", "part", "codes", "counts"], map(list, zip(*rows)))) if rows else
                         {"kind": [], "bucket": [], "part": [], "codes": [], "counts": []},
                         pa.schema({"kind": pa.int32(), "bucket": pa.int64(), "part": pa.int64(), "codes": pa.binary(), "counts": pa.binary()}))
@@ -138,17 +158,18 @@ def _ask(buckets: int) -> Callable[[pa.Table], pa.Table]:
 def _answer(short: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Table], pa.Table]:
     def answer(table: pa.Table) -> pa.Table:
         packed = table["codes"].to_pylist()
-        sent = np.frombuffer(b"".join(packed), np.uint64)
+        sent = unpack(packed, np.uint64)
         codes, at = np.unique(sent, return_inverse=True)
-        counts = np.bincount(at, np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32), len(codes))
+        counts = np.bincount(at, unpack(table["counts"].to_pylist(), np.uint32), len(codes))
+        del sent
         kind, known = table["kind"][0].as_py(), counts > 0
         if kind == TRIE:
-            levels = [Level(k, codes[known], counts[known]) for k in range(ORDER, 1, -1)] + [Level(k, *short) for k in (1, 0)]
+            levels = (Level(k, *(short if k <= SHORT else (codes[known], counts[known]))) for k in range(ORDER, -1, -1))
             values = log_probabilities(codes, levels)
         else:
             values = counts
         ends = np.cumsum([0] + [len(p) // 8 for p in packed])
-        found = values[at]
+        found = values.astype(FOUND[kind])[at]
         n = table.num_rows
         return pa.table({
             "kind": table["kind"], "bucket": table["bucket"], "part": table["part"],
@@ -158,13 +179,11 @@ def _answer(short: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Table], pa.Tab
     return answer
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = np.zeros(1 << 16, np.int64)
         for chunk in chunks(batch):
-            counts += np.bincount((contexts(chunk.column("text"), 1)[0]).astype(np.int64), minlength=1 << 16)
-        pair = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(counts[pair])], ["pair", "n"])
+            codes, counts = np.unique(contexts(chunk.column("text"), SHORT)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts)], ["code", "n"])
 
 
 def score_texts(documents: DataFrame, learn: str = "learn") -> DataFrame:
@@ -181,8 +200,9 @@ def score_texts(documents: DataFrame, learn: str = "learn") -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts, buckets = ceil(size / PART_BYTES) or 1, ceil(size / BUCKET_BYTES) * 2 or 1
     placed = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(parts)))
-    pairs = texts.where("learn").select("text").mapInArrow(_pair_counts, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    short = pairs["pair"].to_numpy().astype(np.uint64), pairs["n"].to_numpy()
+    # Three bytes of UTF-8 text: some hundred thousand different ones at most occur, whatever the number of texts.
+    few = texts.where("learn").select("text").mapInArrow(_short_counts, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    short = few["code"].to_numpy().astype(np.uint64), few["n"].to_numpy()
 
     asked = placed.groupBy("part").applyInArrow(_ask(buckets), "kind int, bucket bigint, part bigint, codes binary, counts binary")
     answers = write_table(
@@ -199,17 +219,15 @@ def score_texts(documents: DataFrame, learn: str = "learn") -> DataFrame:
         for kind in (TRIE, WORDS):
             _, codes, _ = _different(table["text"], table["learn"].to_numpy(), kind, buckets)
             mine = found.filter(pa.compute.equal(found["kind"], kind)).sort_by("bucket")
-            values = np.frombuffer(b"".join(mine["found"].to_pylist()), np.float64)
+            values = np.frombuffer(b"".join(mine["found"].to_pylist()), FOUND[kind]).astype(float)
             order = np.argsort(codes)
             codes, values = codes[order], values[order]
             sums[kind] = []
             for chunk in chunks(pa.record_batch({"text": table["text"].combine_chunks()})):
-                if kind == TRIE:
-                    code, first = contexts(chunk.column("text"))
-                else:
-                    split = split_words(chunk.column("text"), fold_case=True)
-                    code, first = split.code, split.first
-                value = values[np.searchsorted(codes, code)]
+                code, first = _codes(chunk, kind)
+                order = np.argsort(code)
+                value = np.empty(len(code))
+                value[order] = values[np.searchsorted(codes, code[order])]
                 columns = [value] if kind == TRIE else [np.log10((value + 0.5) / space), value > 0, np.ones(len(value))]
                 runs = [np.concatenate([[0], np.cumsum(c)])[first] for c in columns]
                 sums[kind].append(np.stack([np.diff(r) for r in runs]))
