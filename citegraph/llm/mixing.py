@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from citegraph.llm.columns import unused
 from citegraph.llm.word_arrays import chunks, split_words
 from citegraph.session import new_run_dir, write_table
 
@@ -155,4 +156,5 @@ def draw(rated: DataFrame, key: str = "doc_id", rate: str = "rate") -> DataFrame
     """Repeat or leave out rows so that each occurs ``rate`` times on average; a hash of ``key`` decides on fractions."""
     chance = F.pmod(F.xxhash64(key, F.lit("draw")), F.lit(1 << 30)) / (1 << 30)
     copies = (F.floor(rate) + (chance < F.col(rate) - F.floor(rate)).cast("int")).cast("int")
-    return rated.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy", rate)
+    copy = unused(rated, "copy")
+    return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(copy, rate)

@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citegraph.llm.columns import unused
+
 STEPS_PER_DOUBLING = 128
 
 
@@ -73,11 +75,12 @@ def pack(df: DataFrame, length: str = "n_tokens", key: str = "doc_id", buckets:
     shards = per_bucket([max(1, -(-int(n) // shard_rows)) for n in filled])
     fits = per_bucket([max(1, budget // max(end, 1)) for end in ends])
     shard = F.pmod(F.xxhash64(F.col(key)), shards)
-    order = Window.partitionBy("bucket", "_shard").orderBy(length, key)
+    shard_name, row = unused(df, "shard"), unused(df, "row")
+    order = Window.partitionBy("bucket", shard_name).orderBy(length, key)
     return (
-        df.withColumn("bucket", bucket.cast("int")).withColumn("_shard", shard)
+        df.withColumn("bucket", bucket.cast("int")).withColumn(shard_name, shard)
         .withColumn("padded_length", per_bucket(ends).cast("long"))
-        .withColumn("_row", F.row_number().over(order) - 1)
-        .withColumn("batch_id", F.concat_ws("-", "bucket", "_shard", F.floor(F.col("_row") / fits)))
-        .drop("_shard", "_row")
+        .withColumn(row, F.row_number().over(order) - 1)
+        .withColumn("batch_id", F.concat_ws("-", "bucket", shard_name, F.floor(F.col(row) / fits)))
+        .drop(shard_name, row)
     )

@@ -161,7 +161,7 @@ def test_token_counts_are_stored_once(spark, documents, tmp_path):
         found = rows(token_counts.count_tokens(documents, definition, cache))
         assert {k: r.n_tokens for k, r in found.items()} == {
             k: len(encoder.encode(t or "", add_special_tokens=False)) for k, t in made_up_texts(80)}
-    assert spark.read.parquet(cache).count() == len({t or "" for _, t in made_up_texts(80)})
+    assert spark.read.option("recursiveFileLookup", True).parquet(cache).count() == len({t or "" for _, t in made_up_texts(80)})
 
 
 def test_fingerprints(documents):
@@ -261,3 +261,52 @@ def test_empty_tables(spark):
         toxicity.score(empty, toxicity.train(empty)), mixing.mixing_rates(empty, empty, {"a": 1.0, "b": 1.0}),
     ):
         assert result.count() == 0
+
+
+def test_words_counted_one_by_one_make_the_same_counts(documents):
+    from tokenizers import Tokenizer
+
+    import pyarrow as pa
+
+    definition = open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8").read()
+    other = open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8").read()
+    assert token_counts.takes_words_alone(definition) and not token_counts.takes_words_alone(other)
+    rng = random.Random(8)
+    # Made-up texts from characters that normalizers and patterns treat in special ways.
+    signs = [" ", "\n", "\t", "\x0b", "\x1c", " ", " ", "́", "e", "E", "ΑΣ", "Σ", "İ", "'s", "'", "S", "9", "²", "日本", "한", "한",
+             "…", "!?", "<|endoftext|>", "<|startoftext|>", "<|end", "oftext|>", "🙂", "‍", "ß", "ﬁ", "ͅ", "\x00", "﻿"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(4000)] + [t or "" for _, t in made_up_texts(80)] + ["", "x" * 50_000]
+    for tokenizer in (definition, other):
+        encoder = Tokenizer.from_str(tokenizer)
+        expected = [len(encoder.encode(t, add_special_tokens=False)) for t in texts]
+        assert token_counts._counter(tokenizer)(pa.array(texts)).tolist() == expected
+
+
+def test_counts_of_runs_at_the_same_time(spark, documents, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    definition = open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8").read()
+    clashing = documents.selectExpr("*", "'mine' as digest", "1 as tokenizer", "'old' as n_tokens")
+    with ThreadPoolExecutor(3) as pool:
+        found = list(pool.map(lambda _: rows(token_counts.count_tokens(clashing, definition, str(tmp_path / "counts"))), range(3)))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 80
+    assert all(r.digest == "mine" and r.tokenizer == 1 for r in found[0].values())
+    assert token_counts.count_tokens(clashing.limit(0), definition, str(tmp_path / "none")).count() == 0
+
+
+def test_columns_with_the_operators_own_names_stay(spark):
+    data = [(i, f"some text number {i} with words", "x", "y", "z", "w", 20) for i in range(20)]
+    df = spark.createDataFrame(data, "doc_id long, text string, Row string, shard string, copy string, toxicity string, n_tokens long")
+    own = ["doc_id", "text", "Row", "shard", "copy", "toxicity"]
+    assert sorted(map(tuple, packing.pack(df).select(own).collect())) == sorted(row[:6] for row in data)
+    drawn = mixing.draw(df.selectExpr("*", "2.0 as rate"))
+    assert drawn.columns == df.columns and drawn.count() == 40 and drawn.distinct().count() == 20
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert kept.columns == df.columns and sorted(map(tuple, kept.collect())) == data
+
+
+def test_texts_that_share_an_id_stay_if_they_differ(spark):
+    texts = [" ".join(f"{x}{i}" for i in range(40)) for x in "abc"]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[0]), (2, texts[2]), (3, texts[1] + " end")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, texts[0]), (1, texts[1]), (2, texts[2])]
