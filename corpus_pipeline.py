@@ -6,29 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citegraph.llm import jaccard_join, jobs, mixing, packing, personal_data, toxicity
+from citegraph.llm.columns import unused
 from citegraph.session import new_run_dir, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that are toxic by the models learnt from all labels."""
-    labels = jobs.read(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model, into="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    """Leave out documents that are toxic by the models learnt from the labels."""
+    model, score = jobs.toxicity_model(docs, jobs.read(spark, sf_dir, "labels")), unused(docs, "toxicity")
+    return toxicity.score(docs, model, into=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of similar texts, that with the smallest id.
 
-    Rows that share an id are one document, of which one row stays. Rows without an id share one when their texts are equal, and
-    give way to similar texts that have an id. Texts without words are similar to no other.
+    Rows without an id give way to similar texts that have one. Rows with one id but different texts are texts of their own. Texts
+    without words are similar to no other; of rows with equal ids and such texts one stays.
     """
-    # Beyond the ids in use, so that such rows come last.
-    stand_in = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), stand_in))
-    groups = jaccard_join.similar_texts(named.select(F.col("_id").alias("doc_id"), "text"), shingle_words=5, percent=80)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
-    single = named.groupBy("_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row"))
-    return single.join(others, "_id", "left_anti").select("row.*")
+    row = unused(docs, "row")
+    text = F.coalesce("text", F.lit(""))
+    named = docs.withColumn(row, F.xxhash64("doc_id", text))
+    groups = jaccard_join.similar_texts(named.select(F.col(row).alias("doc_id"), "text"), shingle_words=5, percent=80)
+    ids = named.select(F.col(row).alias("row"), "doc_id").distinct()
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").distinct().join(ids, "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias(row))
+    # Equal rows meet in this join, so that dropping their repeats moves no text again.
+    return named.join(first.select(row), row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
