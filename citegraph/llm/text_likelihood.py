@@ -2,7 +2,7 @@
 
 The trie of all contexts of up to ORDER bytes lies in buckets, named by the last three bytes of a context, so a
 context and all it falls back to are in one place; contexts of two bytes and less are few, and known to every task. Texts are
-scored in parts: each sends its different contexts with the symbol that follows and
+packed into parts and scored part by part: each sends its different contexts with the symbol that follows and
 gets back their log-probabilities, so nothing but one part and one bucket has to fit in memory.
 Word counts for the plain unigram score take the same way.
 """
@@ -14,6 +14,7 @@ from itertools import chain, pairwise
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,37 +25,77 @@ from citegraph.session import new_run_dir, write_table
 ORDER = 6
 END = 255  # no byte of UTF-8 text; stands before and after each text
 SHORT = 2  # bytes of the longest context that every task knows
-PART_BYTES = 5 << 20
-BUCKET_BYTES = 10 << 20
+PART_BYTES = 6 << 20
+BUCKET_BYTES = 8 << 20
 TRIE, WORDS = 0, 1
-FOUND = {TRIE: np.float32, WORDS: np.float64}
+FOUND = {TRIE: np.float32, WORDS: np.uint32}
+SYMBOL = np.uint64(255)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then the second ones, and so on: in sorted codes and small counts most are equal, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Compress numbers: the first bytes of all, then the second ones, and so on, as most bytes of small numbers are equal."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.Codec("zstd").compress(planes, asbytes=True)
 
 
-def unpack(packed: list[bytes], kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    values = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(size, -1).T).view(kind).ravel() for p in packed]
-    return np.concatenate(values) if values else np.zeros(0, kind)
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def pack_sorted(codes: np.ndarray) -> bytes:
+    return pack(np.diff(codes, prepend=np.uint64(0)))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+
+def pack_texts(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_texts(table: pa.Table) -> pa.RecordBatch:
+    return pa.ipc.open_stream(table["texts"][0].as_buffer()).read_all().combine_chunks().to_batches()[0]
+
+
+def starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
 
 def contexts(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte, and the end, of all texts with the ``order`` bytes before it, as one number; and where each text's begin."""
+    """Each byte, and the end, of all texts after its context, as one number; and where each text's begin.
+
+    The highest byte is the last one before the symbol, so sorted numbers are also sorted by every shorter context;
+    the lowest is the symbol. Of a context, ``order`` bytes are kept, the rest are zero.
+    """
     text, bounds = text_bytes(texts)
     n = len(bounds) - 1
-    stream = np.full(len(text) + order * (n + 1), END, np.uint64)
+    stream = np.full(len(text) + order * (n + 1) + 1, END, np.uint8)
     at = np.arange(len(text)) + order * (np.repeat(np.arange(n), np.diff(bounds)) + 1)
     stream[at] = text
     ends = bounds[1:] + order * np.arange(1, n + 1)
-    stream = np.concatenate([stream, [np.uint64(END)]])
-    code = np.zeros(len(stream) - order, np.uint64)
-    for back in range(order, -1, -1):
-        code <<= np.uint64(8)
-        code |= stream[order - back : len(stream) - back]
-    return code[np.sort(np.concatenate([at, ends])) - order], bounds + np.arange(n + 1)
+    code = stream[order:].astype(np.uint64)
+    for back in range(1, order + 1):
+        code |= stream[order - back : len(stream) - back].astype(np.uint64) << np.uint64(8 * (ORDER + 1 - back))
+    symbol = np.zeros(len(code), bool)
+    symbol[at - order] = True
+    symbol[ends - order] = True
+    return code[symbol], bounds + np.arange(n + 1)
+
+
+def shorten(codes: np.ndarray, order: int) -> np.ndarray:
+    """The codes with only the last ``order`` bytes of their contexts."""
+    return codes & np.uint64((((1 << 8 * order) - 1) << 8 * (ORDER + 1 - order)) | 255)
+
+
+def find(codes: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(among, codes), max(len(among) - 1, 0))
+    return at, among[at] == codes if len(among) else np.zeros(len(codes), bool)
 
 
 class Level:
@@ -62,56 +103,72 @@ class Level:
 
     def __init__(self, order: int, codes: np.ndarray, counts: np.ndarray) -> None:
         self.order = order
-        self.codes, at = np.unique(codes & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
-        self.counts = np.bincount(at, counts, len(self.codes))
-        self.contexts, self.context_of = np.unique(self.codes >> np.uint64(8), return_inverse=True)
-        self.total = np.bincount(self.context_of, self.counts, len(self.contexts))
-        self.symbols = np.bincount(self.context_of, minlength=len(self.contexts)).astype(float)
-
-    def find(self, codes: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(among, codes), max(len(among) - 1, 0))
-        return at, among[at] == codes if len(among) else np.zeros(len(codes), bool)
+        codes = shorten(codes, order)
+        by = np.argsort(codes, kind="stable")
+        codes, first = codes[by], starts(codes[by])
+        self.codes = codes[first]
+        self.counts = np.add.reduceat(counts[by].astype(float), first) if len(first) else np.zeros(0)
+        first = starts(self.codes | SYMBOL)
+        self.contexts = self.codes[first] | SYMBOL
+        self.symbols = np.diff(first, append=len(self.codes)).astype(float)
+        self.context_of = np.repeat(np.arange(len(first)), self.symbols.astype(np.int64))
+        self.total = np.add.reduceat(self.counts, first) if len(first) else np.zeros(0)
 
     def count(self, codes: np.ndarray) -> np.ndarray:
-        at, found = self.find(codes & np.uint64((1 << 8 * (self.order + 1)) - 1), self.codes)
+        at, found = find(shorten(codes, self.order), self.codes)
         return np.where(found, self.counts[at], 0.0) if len(self.codes) else np.zeros(len(codes))
 
+    def excluded(self, contexts: np.ndarray, shorter: Level) -> np.ndarray:
+        """For the places of some contexts: how often the symbols seen there follow the next shorter context."""
+        wanted = np.zeros(len(self.contexts), bool)
+        wanted[contexts] = True
+        seen = wanted[self.context_of]
+        return np.bincount(self.context_of[seen], shorter.count(self.codes[seen]), len(self.contexts))[contexts]
+
 
 def log_probabilities(codes: np.ndarray, levels: Iterable[Level]) -> np.ndarray:
-    """Natural logarithm of the chance of each code's last byte after the others.
+    """Natural logarithm of the chance of each code's symbol after its context.
 
     ``levels`` go from the longest context to the empty one; only two are needed at a time. Where a context lacks the symbol, the chance of an
     escape (as many as it has different symbols) leads to the next shorter one, in which the symbols
     of the longer one no longer count.
     """
-    result, open_ = np.zeros(len(codes)), np.ones(len(codes), bool)
+    result, left = np.zeros(len(codes)), np.arange(len(codes))
     gone, gone_symbols = np.zeros(len(codes)), np.zeros(len(codes))
     for level, shorter in pairwise(chain(levels, [None])):
-        context = (codes >> np.uint64(8)) & np.uint64((1 << 8 * level.order) - 1)
-        at, found = level.find(context, level.contexts)
+        if not len(left):
+            return result
         if not len(level.contexts):
             continue
+        at, found = find(shorten(codes[left], level.order) | SYMBOL, level.contexts)
         symbols = np.where(found, level.symbols[at] - gone_symbols, 0)
         space = np.where(found, level.total[at] - gone, 0) + symbols
-        count = level.count(codes)
-        usable = open_ & (space > 0)
-        hit = usable & (count > 0)
-        result[hit] += np.log(count[hit] / space[hit])
-        miss = usable & (count == 0)
-        result[miss] += np.log(np.maximum(symbols[miss], 1) / space[miss])
-        open_ &= ~hit
+        count = np.where(space > 0, level.count(codes[left]), 0)
+        hit, escape = count > 0, (space > 0) & (count == 0)
+        result[left[hit]] += np.log(count[hit] / space[hit])
+        result[left[escape]] += np.log(np.maximum(symbols[escape], 1) / space[escape])
+        left, at, found = left[~hit], at[~hit], found[~hit]
+        gone_symbols = np.where(found, level.symbols[at], 0)
+        gone = np.zeros(len(left))
         if shorter is not None:
-            excluded = np.bincount(level.context_of, shorter.count(level.codes), len(level.contexts))
-            gone, gone_symbols = np.where(found, excluded[at], 0), np.where(found, level.symbols[at], 0)
-        else:
-            gone_symbols = np.where(found, level.symbols[at], 0)
-    result[open_] -= np.log(np.maximum(256 - gone_symbols[open_], 1))
+            gone[found] = level.excluded(at[found], shorter)
+    result[left] -= np.log(np.maximum(256 - gone_symbols, 1))
     return result
 
 
+def _levels(codes: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> Iterator[Level]:
+    """All levels, the long ones from the codes of a bucket, each from the one before."""
+    for order in range(ORDER, SHORT, -1):
+        level = Level(order, codes, counts)
+        codes, counts = level.codes, level.counts
+        yield level
+    for order in range(SHORT, -1, -1):
+        yield Level(order, *short)
+
+
 def _bucket(codes: np.ndarray, kind: int, buckets: int) -> np.ndarray:
     """Bucket by the last three bytes of the context, or by the word."""
-    key = (codes >> np.uint64(8)) & np.uint64(0xFFFFFF) if kind == TRIE else codes >> np.uint64(20)
+    key = codes >> np.uint64(32 if kind == TRIE else 20)
     return ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)).astype(np.int64) % buckets
 
 
@@ -123,67 +180,103 @@ def _codes(chunk: pa.RecordBatch, kind: int) -> tuple[np.ndarray, np.ndarray]:
     return words.code >> np.uint64(1), words.first
 
 
-def _different(texts: pa.ChunkedArray, learn: np.ndarray, kind: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _different(texts: pa.RecordBatch, kind: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets, codes and counts in texts to learn from, of all that the texts hold, in a fixed order."""
     keys = [np.zeros(0, np.uint64)]
-    for chunk in chunks(pa.record_batch({"text": texts.combine_chunks(), "learn": learn})):
+    for chunk in chunks(texts):
         codes, first = _codes(chunk, kind)
         learnt = np.repeat(chunk.column("learn").to_numpy(zero_copy_only=False), np.diff(first))
         keys.append((codes << np.uint64(1)) | learnt.astype(np.uint64))
-    keys = np.sort(np.concatenate(keys))  # many times faster than sorting positions
+    keys = np.concatenate(keys)
+    keys.sort()  # many times faster than sorting positions
     codes = keys >> np.uint64(1)
-    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
-    counts = np.add.reduceat((keys & np.uint64(1)).astype(np.int64), starts) if len(starts) else starts
-    codes = codes[starts]
+    first = starts(codes)
+    counts = np.add.reduceat((keys & np.uint64(1)).astype(np.uint32), first) if len(first) else np.zeros(0, np.uint32)
+    codes = codes[first]
     bucket = _bucket(codes, kind, buckets)
     order = np.argsort(bucket, kind="stable")
-    return bucket[order], codes[order], counts[order]
+    return bucket[order], codes[order], counts[order].astype(np.uint32)
+
+
+def _part(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row with all texts, and what every task has to know of them."""
+    table = pa.Table.from_batches(rows)
+    learnt = table.filter(table["learn"]).combine_chunks()
+    codes, n_words = [np.zeros(0, np.uint64)], 0
+    for batch in learnt.to_batches():
+        for chunk in chunks(batch):
+            codes.append(contexts(chunk.column("text"), SHORT)[0])
+            n_words += int(split_words(chunk.column("text")).first[-1])
+    codes = np.sort(np.concatenate(codes))
+    first = starts(codes)
+    return pa.RecordBatch.from_pydict({
+        "texts": pa.array([pack_texts(table)], pa.binary()), "n_bytes": pa.array([sum(len(text_bytes(r.column("text"))[0]) for r in rows)], pa.int64()),
+        "ends": pa.array([learnt.num_rows], pa.int64()), "words": pa.array([n_words], pa.int64()),
+        "short": pa.array([codes[first].astype(np.int64)], pa.list_(pa.int64())),
+        "n": pa.array([np.diff(first, append=len(codes))], pa.list_(pa.int64()))})
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        for chunk in chunks(batch):
+            more = len(text_bytes(chunk.column("text"))[0])
+            if held and size + more > PART_BYTES:
+                yield _part(held)
+                held, size = [], 0
+            held.append(chunk)
+            size += more
+    if held:
+        yield _part(held)
 
 
-def _ask(buckets: int) -> Callable[[pa.Table], pa.Table]:
+def _ask(kind: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
     def ask(table: pa.Table) -> pa.Table:
-        rows = []
-        for kind in (TRIE, WORDS):
-            bucket, codes, counts = _different(table["text"], table["learn"].to_numpy(), kind, buckets)
-            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            for a, b in zip(starts, [*starts[1:], len(bucket)]):
-                rows.append((kind, int(bucket[a]), table["part"][0].as_py(), pack(codes[a:b]), pack(counts[a:b].astype(np.uint32))))
-        return pa.table(dict(zip(["kind", "bucket", "part", "codes", "counts"], map(list, zip(*rows)))) if rows else
-                        {"kind": [], "bucket": [], "part": [], "codes": [], "counts": []},
-                        pa.schema({"kind": pa.int32(), "bucket": pa.int64(), "part": pa.int64(), "codes": pa.binary(), "counts": pa.binary()}))
+        bucket, codes, counts = _different(unpack_texts(table), kind, buckets)
+        first = starts(bucket)
+        spans = list(zip(first, [*first[1:], len(bucket)]))
+        return pa.table({
+            "bucket": pa.array(bucket[first], pa.int64()), "part": pa.array([table["part"][0].as_py()] * len(first), pa.int64()),
+            "codes": pa.array([pack_sorted(codes[a:b]) for a, b in spans], pa.binary()),
+            "counts": pa.array([pack(counts[a:b]) for a, b in spans], pa.binary())})
 
     return ask
 
 
-def _answer(short: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+def _answer(kind: int, short: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Table], pa.Table]:
     def answer(table: pa.Table) -> pa.Table:
-        packed = table["codes"].to_pylist()
-        sent = unpack(packed, np.uint64)
-        codes, at = np.unique(sent, return_inverse=True)
-        counts = np.bincount(at, unpack(table["counts"].to_pylist(), np.uint32), len(codes))
+        sent = [unpack_sorted(p.as_py()) for p in table["codes"]]
+        ends = np.cumsum([0] + [len(s) for s in sent])
+        at, codes = pd.factorize(np.concatenate(sent))
         del sent
-        kind, known = table["kind"][0].as_py(), counts > 0
+        counts = np.bincount(at, np.concatenate([unpack(p.as_py(), np.uint32) for p in table["counts"]]), len(codes))
+        known = counts > 0
         if kind == TRIE:
-            levels = (Level(k, *(short if k <= SHORT else (codes[known], counts[known]))) for k in range(ORDER, -1, -1))
-            values = log_probabilities(codes, levels)
+            by = np.argsort(codes)
+            values = np.empty(len(codes), np.float32)
+            learnt = by[known[by]]
+            values[by] = log_probabilities(codes[by], _levels(codes[learnt], counts[learnt], short))
         else:
-            values = counts
-        ends = np.cumsum([0] + [len(p) // 8 for p in packed])
-        found = values.astype(FOUND[kind])[at]
-        n = table.num_rows
+            values = counts.astype(np.uint32)
         return pa.table({
-            "kind": table["kind"], "bucket": table["bucket"], "part": table["part"],
-            "found": pa.array([found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
-            "known": pa.array([int(known.sum())] + [0] * (n - 1), pa.int64())})
+            "bucket": table["bucket"], "part": table["part"],
+            "found": pa.array([pack(values[at[a:b]]) for a, b in pairwise(ends)], pa.binary()),
+            "known": pa.array([int(known.sum())] + [0] * (table.num_rows - 1), pa.int64())})
 
     return answer
 
 
-def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in chunks(batch):
-            codes, counts = np.unique(contexts(chunk.column("text"), SHORT)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts)], ["code", "n"])
+def _sums(texts: pa.RecordBatch, found: pa.Table, kind: int, buckets: int, columns: Callable[[np.ndarray], list[np.ndarray]]) -> np.ndarray:
+    """Sums per text of the ``columns`` that the answers to all its contexts or words give."""
+    _, codes, _ = _different(texts, kind, buckets)
+    answers = [unpack(p.as_py(), FOUND[kind]) for p in found.sort_by("bucket")["found"]]
+    places, values = pd.Index(codes), np.concatenate([np.zeros(0, FOUND[kind]), *answers]).astype(float)
+    sums = []
+    for chunk in chunks(texts):
+        code, first = _codes(chunk, kind)
+        value = values[places.get_indexer(code)]
+        sums.append(np.stack([np.diff(np.concatenate([[0], np.cumsum(c)])[first]) for c in columns(value)]))
+    return np.concatenate(sums, axis=1)
 
 
 def score_texts(documents: DataFrame, learn: str = "learn") -> DataFrame:
@@ -196,47 +289,38 @@ def score_texts(documents: DataFrame, learn: str = "learn") -> DataFrame:
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "text_likelihood")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
-    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    parts, buckets = ceil(size / PART_BYTES) or 1, ceil(size / BUCKET_BYTES) * 2 or 1
-    placed = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(parts)))
+    # A part is named by its place in the written table, so retried tasks cannot rename it.
+    parts = write_table(
+        texts.mapInArrow(_parts, "texts binary, n_bytes bigint, ends bigint, words bigint, short array<bigint>, n array<bigint>")
+        .withColumn("part", F.monotonically_increasing_id()), f"{folder}/parts")
+    size, ends, words = (x or 0 for x in parts.agg(F.sum("n_bytes"), F.sum("ends"), F.sum("words")).first())
+    buckets, total = ceil(size / BUCKET_BYTES) or 1, words + ends
     # Three bytes of UTF-8 text: some hundred thousand different ones at most occur, whatever the number of texts.
-    few = texts.where("learn").select("text").mapInArrow(_short_counts, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    short = few["code"].to_numpy().astype(np.uint64), few["n"].to_numpy()
-
-    asked = placed.groupBy("part").applyInArrow(_ask(buckets), "kind int, bucket bigint, part bigint, codes binary, counts binary")
-    answers = write_table(
-        asked.groupBy("kind", "bucket").applyInArrow(_answer(short), "kind int, bucket bigint, part bigint, found binary, known bigint"),
-        f"{folder}/answers")
-    ends = texts.where("learn").count()
-    different = (answers.where(F.col("kind") == WORDS).agg(F.sum("known")).first()[0] or 0) + (ends > 0)
-    words = texts.where("learn").agg(F.sum(F.regexp_count("text", F.lit(r"[^ \t-\r]++")).cast("long"))).first()[0] or 0
-    total = words + ends
+    few = parts.select(F.explode(F.arrays_zip("short", "n")).alias("s")).groupBy("s.short").agg(F.sum("s.n").alias("n")).toArrow()
+    short = few["short"].to_numpy().astype(np.uint64), few["n"].to_numpy()
+
+    packed = parts.select("part", "texts").groupBy("part")
+
+    def answers(kind: int) -> DataFrame:
+        asked = packed.applyInArrow(_ask(kind, buckets), "bucket bigint, part bigint, codes binary, counts binary")
+        return asked.groupBy("bucket").applyInArrow(_answer(kind, short), "bucket bigint, part bigint, found binary, known bigint")
+
+    counted = write_table(answers(WORDS), f"{folder}/words")
+    different = (counted.agg(F.sum("known")).first()[0] or 0) + (ends > 0)
+    space = total + 0.5 * (different + 1)
 
     def rate(table: pa.Table, found: pa.Table) -> pa.Table:
-        sums = {}
-        space = total + 0.5 * (different + 1)
-        for kind in (TRIE, WORDS):
-            _, codes, _ = _different(table["text"], table["learn"].to_numpy(), kind, buckets)
-            mine = found.filter(pa.compute.equal(found["kind"], kind)).sort_by("bucket")
-            values = np.frombuffer(b"".join(mine["found"].to_pylist()), FOUND[kind]).astype(float)
-            order = np.argsort(codes)
-            codes, values = codes[order], values[order]
-            sums[kind] = []
-            for chunk in chunks(pa.record_batch({"text": table["text"].combine_chunks()})):
-                code, first = _codes(chunk, kind)
-                order = np.argsort(code)
-                value = np.empty(len(code))
-                value[order] = values[np.searchsorted(codes, code[order])]
-                columns = [value] if kind == TRIE else [np.log10((value + 0.5) / space), value > 0, np.ones(len(value))]
-                runs = [np.concatenate([[0], np.cumsum(c)])[first] for c in columns]
-                sums[kind].append(np.stack([np.diff(r) for r in runs]))
-        base, known, n = np.concatenate(sums[WORDS], axis=1)
+        batch = unpack_texts(table)
+        of = {kind: found.filter(pa.compute.equal(found["kind"], kind)) for kind in (TRIE, WORDS)}
+        base, known, n = _sums(batch, of[WORDS], WORDS, buckets, lambda c: [np.log10((c + 0.5) / space), c > 0, np.ones(len(c))])
+        score = _sums(batch, of[TRIE], TRIE, buckets, lambda v: [v])[0]
         return pa.table({
-            "doc_id": table["doc_id"], "learn": table["learn"], "n_tokens": (n + 1).astype(np.int64),
+            "doc_id": batch.column("doc_id"), "learn": batch.column("learn"), "n_tokens": (n + 1).astype(np.int64),
             "n_known": (known + (ends > 0)).astype(np.int64), "train_tokens": np.full(len(n), total, np.int64),
-            "base_score": base + np.log10((ends + 0.5) / space), "score": np.concatenate(sums[TRIE], axis=1)[0] / np.log(10)})
+            "base_score": base + np.log10((ends + 0.5) / space), "score": score / np.log(10)})
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    return placed.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+    found = answers(TRIE).withColumn("kind", F.lit(TRIE)).unionByName(counted.withColumn("kind", F.lit(WORDS)))
+    return packed.cogroup(found.groupBy("part")).applyInArrow(
         rate, f"doc_id {id_type}, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -139,6 +139,43 @@ def test_partial_matching_sums_to_one():
         assert np.exp(text_likelihood.log_probabilities(every, levels)).sum() == pytest.approx(1)
 
 
+def plain_log10(text: str, learnt: list[str]) -> float:
+    """Prediction by partial matching with dictionaries, one symbol at a time."""
+    order, end = text_likelihood.ORDER, text_likelihood.END
+    counts: dict[bytes, dict[int, int]] = {}
+    padded = [bytes([end] * order) + t.encode() + bytes([end]) for t in (*learnt, text)]
+    for t in padded[:-1]:
+        for i in range(order, len(t)):
+            for k in range(order + 1):
+                follow = counts.setdefault(t[i - k : i], {})
+                follow[t[i]] = follow.get(t[i], 0) + 1
+    total, t = 0.0, padded[-1]
+    for i in range(order, len(t)):
+        out: set[int] = set()
+        for k in range(order, -1, -1):
+            follow = {s: n for s, n in counts.get(t[i - k : i], {}).items() if s not in out}
+            space = sum(follow.values()) + len(follow)
+            if t[i] in follow:
+                total += np.log10(follow[t[i]] / space)
+                break
+            if follow:
+                total += np.log10(len(follow) / space)
+            out |= set(follow)
+        else:
+            total -= np.log10(256 - len(out))
+    return total
+
+
+@pytest.mark.parametrize("part_bytes", [text_likelihood.PART_BYTES, 400])
+def test_likelihood_matches_plain_version(documents, monkeypatch, part_bytes):
+    monkeypatch.setattr(text_likelihood, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(text_likelihood, "BUCKET_BYTES", part_bytes)
+    found = rows(text_likelihood.score_texts(documents.withColumn("learn", documents.doc_id % 5 != 1)))
+    learnt = [t or "" for k, t in made_up_texts(80) if k % 5 != 1]
+    for k, t in made_up_texts(80)[:24]:
+        assert found[k].score == pytest.approx(plain_log10(t or "", learnt), rel=1e-5)
+
+
 def test_likelihood_of_unseen_texts_beats_word_counts(spark):
     rng = random.Random(4)
     data = []
