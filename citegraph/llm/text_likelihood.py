@@ -16,6 +16,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +59,8 @@ def pack_texts(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def unpack_texts(table: pa.Table) -> pa.RecordBatch:
-    return pa.ipc.open_stream(table["texts"][0].as_buffer()).read_all().combine_chunks().to_batches()[0]
+def unpack_texts(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks().to_batches()[0]
 
 
 def starts(values: np.ndarray) -> np.ndarray:
@@ -73,19 +74,18 @@ def contexts(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarra
     The highest byte is the last one before the symbol, so sorted numbers are also sorted by every shorter context;
     the lowest is the symbol. Of a context, ``order`` bytes are kept, the rest are zero.
     """
-    text, bounds = text_bytes(texts)
-    n = len(bounds) - 1
-    stream = np.full(len(text) + order * (n + 1) + 1, END, np.uint8)
-    at = np.arange(len(text)) + order * (np.repeat(np.arange(n), np.diff(bounds)) + 1)
-    stream[at] = text
-    ends = bounds[1:] + order * np.arange(1, n + 1)
-    code = stream[order:].astype(np.uint64)
-    for back in range(1, order + 1):
-        code |= stream[order - back : len(stream) - back].astype(np.uint64) << np.uint64(8 * (ORDER + 1 - back))
-    symbol = np.zeros(len(code), bool)
-    symbol[at - order] = True
-    symbol[ends - order] = True
-    return code[symbol], bounds + np.arange(n + 1)
+    _, bounds = text_bytes(texts)
+    gap = bytes([END] * ORDER)
+    stream = np.frombuffer(gap.join([b"", *pc.fill_null(texts.cast(pa.large_binary()), b"").to_pylist(), b"\0\0"]), np.uint8)
+    # Eight bytes from every place on: the context, its oldest byte lowest, then the symbol.
+    eight = np.ndarray((len(stream) - 7,), "<u8", stream, strides=(1,))
+    symbol = stream[ORDER:-1] != END
+    symbol[bounds[1:] + ORDER * np.arange(len(texts))] = True
+    symbol[bounds[-1] + ORDER * (len(texts) - 1) + 1 :] = False
+    eight = eight[symbol]
+    codes = (eight << np.uint64(16)) >> np.uint64(8) & ~SYMBOL
+    codes |= (eight >> np.uint64(48)) & SYMBOL
+    return codes if order == ORDER else shorten(codes, order), bounds + np.arange(len(bounds))
 
 
 def shorten(codes: np.ndarray, order: int) -> np.ndarray:
@@ -202,17 +202,17 @@ def _part(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
     """One row with all texts, and what every task has to know of them."""
     table = pa.Table.from_batches(rows)
     learnt = table.filter(table["learn"]).combine_chunks()
-    codes, n_words = [np.zeros(0, np.uint64)], 0
+    codes = [np.zeros(0, np.uint32)]
     for batch in learnt.to_batches():
         for chunk in chunks(batch):
-            codes.append(contexts(chunk.column("text"), SHORT)[0])
-            n_words += int(split_words(chunk.column("text")).first[-1])
+            code, _ = contexts(chunk.column("text"), SHORT)
+            codes.append((code >> np.uint64(32)).astype(np.uint32) | (code & SYMBOL).astype(np.uint32))
     codes = np.sort(np.concatenate(codes))
     first = starts(codes)
+    short = (codes[first] & ~np.uint32(255)).astype(np.int64) << 32 | (codes[first] & 255)
     return pa.RecordBatch.from_pydict({
         "texts": pa.array([pack_texts(table)], pa.binary()), "n_bytes": pa.array([sum(len(text_bytes(r.column("text"))[0]) for r in rows)], pa.int64()),
-        "ends": pa.array([learnt.num_rows], pa.int64()), "words": pa.array([n_words], pa.int64()),
-        "short": pa.array([codes[first].astype(np.int64)], pa.list_(pa.int64())),
+        "ends": pa.array([learnt.num_rows], pa.int64()), "short": pa.array([short], pa.list_(pa.int64())),
         "n": pa.array([np.diff(first, append=len(codes))], pa.list_(pa.int64()))})
 
 
@@ -230,15 +230,17 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _part(held)
 
 
-def _ask(kind: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
-    def ask(table: pa.Table) -> pa.Table:
-        bucket, codes, counts = _different(unpack_texts(table), kind, buckets)
-        first = starts(bucket)
-        spans = list(zip(first, [*first[1:], len(bucket)]))
-        return pa.table({
-            "bucket": pa.array(bucket[first], pa.int64()), "part": pa.array([table["part"][0].as_py()] * len(first), pa.int64()),
-            "codes": pa.array([pack_sorted(codes[a:b]) for a, b in spans], pa.binary()),
-            "counts": pa.array([pack(counts[a:b]) for a, b in spans], pa.binary())})
+def _ask(kind: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in zip(batch.column("part"), batch.column("texts")):
+                bucket, codes, counts = _different(unpack_texts(texts), kind, buckets)
+                first = starts(bucket)
+                spans = list(zip(first, [*first[1:], len(bucket)]))
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array(bucket[first], pa.int64()), "part": pa.array([part.as_py()] * len(first), pa.int64()),
+                    "codes": pa.array([pack_sorted(codes[a:b]) for a, b in spans], pa.binary()),
+                    "counts": pa.array([pack(counts[a:b]) for a, b in spans], pa.binary())})
 
     return ask
 
@@ -261,21 +263,27 @@ def _answer(kind: int, short: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Tab
         return pa.table({
             "bucket": table["bucket"], "part": table["part"],
             "found": pa.array([pack(values[at[a:b]]) for a, b in pairwise(ends)], pa.binary()),
-            "known": pa.array([int(known.sum())] + [0] * (table.num_rows - 1), pa.int64())})
+            "known": pa.array([int(known.sum())] + [0] * (table.num_rows - 1), pa.int64()),
+            "learnt": pa.array([int(counts.sum())] + [0] * (table.num_rows - 1), pa.int64())})
 
     return answer
 
 
 def _sums(texts: pa.RecordBatch, found: pa.Table, kind: int, buckets: int, columns: Callable[[np.ndarray], list[np.ndarray]]) -> np.ndarray:
     """Sums per text of the ``columns`` that the answers to all its contexts or words give."""
-    _, codes, _ = _different(texts, kind, buckets)
+    pieces = [_codes(chunk, kind) for chunk in chunks(texts)]
+    at, codes = pd.factorize(np.concatenate([codes for codes, _ in pieces]))
+    order = np.argsort(codes)  # then by bucket, as the questions were put
+    order = order[np.argsort(_bucket(codes[order], kind, buckets), kind="stable")]
     answers = [unpack(p.as_py(), FOUND[kind]) for p in found.sort_by("bucket")["found"]]
-    places, values = pd.Index(codes), np.concatenate([np.zeros(0, FOUND[kind]), *answers]).astype(float)
-    sums = []
-    for chunk in chunks(texts):
-        code, first = _codes(chunk, kind)
-        value = values[places.get_indexer(code)]
-        sums.append(np.stack([np.diff(np.concatenate([[0], np.cumsum(c)])[first]) for c in columns(value)]))
+    values = np.empty(len(codes))
+    values[order] = np.concatenate([np.zeros(0, FOUND[kind]), *answers])
+    sums, done = [], 0
+    each = columns(values)
+    for codes, first in pieces:
+        mine = at[done : done + len(codes)]
+        done += len(codes)
+        sums.append(np.stack([np.diff(np.concatenate([[0], np.cumsum(c[mine])])[first]) for c in each]))
     return np.concatenate(sums, axis=1)
 
 
@@ -293,27 +301,28 @@ def score_texts(documents: DataFrame, learn: str = "learn") -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
     # A part is named by its place in the written table, so retried tasks cannot rename it.
     parts = write_table(
-        texts.mapInArrow(_parts, "texts binary, n_bytes bigint, ends bigint, words bigint, short array<bigint>, n array<bigint>")
+        texts.mapInArrow(_parts, "texts binary, n_bytes bigint, ends bigint, short array<bigint>, n array<bigint>")
         .withColumn("part", F.monotonically_increasing_id()), f"{folder}/parts")
-    size, ends, words = (x or 0 for x in parts.agg(F.sum("n_bytes"), F.sum("ends"), F.sum("words")).first())
-    buckets, total = ceil(size / BUCKET_BYTES) or 1, words + ends
+    size, ends = (x or 0 for x in parts.agg(F.sum("n_bytes"), F.sum("ends")).first())
+    buckets = ceil(size / BUCKET_BYTES) or 1
     # Three bytes of UTF-8 text: some hundred thousand different ones at most occur, whatever the number of texts.
     few = parts.select(F.explode(F.arrays_zip("short", "n")).alias("s")).groupBy("s.short").agg(F.sum("s.n").alias("n")).toArrow()
     short = few["short"].to_numpy().astype(np.uint64), few["n"].to_numpy()
 
-    packed = parts.select("part", "texts").groupBy("part")
+    packed = parts.select("part", "texts")
 
     def answers(kind: int) -> DataFrame:
-        asked = packed.applyInArrow(_ask(kind, buckets), "bucket bigint, part bigint, codes binary, counts binary")
-        return asked.groupBy("bucket").applyInArrow(_answer(kind, short), "bucket bigint, part bigint, found binary, known bigint")
+        asked = packed.mapInArrow(_ask(kind, buckets), "bucket bigint, part bigint, codes binary, counts binary")
+        return asked.groupBy("bucket").applyInArrow(_answer(kind, short), "bucket bigint, part bigint, found binary, known bigint, learnt bigint")
 
     counted = write_table(answers(WORDS), f"{folder}/words")
-    different = (counted.agg(F.sum("known")).first()[0] or 0) + (ends > 0)
+    different, words = (x or 0 for x in counted.agg(F.sum("known"), F.sum("learnt")).first())
+    different, total = different + (ends > 0), words + ends
     space = total + 0.5 * (different + 1)
 
     def rate(table: pa.Table, found: pa.Table) -> pa.Table:
-        batch = unpack_texts(table)
-        of = {kind: found.filter(pa.compute.equal(found["kind"], kind)) for kind in (TRIE, WORDS)}
+        batch = unpack_texts(table["texts"][0])
+        of = {kind: found.filter(pc.equal(found["kind"], kind)) for kind in (TRIE, WORDS)}
         base, known, n = _sums(batch, of[WORDS], WORDS, buckets, lambda c: [np.log10((c + 0.5) / space), c > 0, np.ones(len(c))])
         score = _sums(batch, of[TRIE], TRIE, buckets, lambda v: [v])[0]
         return pa.table({
@@ -322,5 +331,5 @@ def score_texts(documents: DataFrame, learn: str = "learn") -> DataFrame:
             "base_score": base + np.log10((ends + 0.5) / space), "score": score / np.log(10)})
 
     found = answers(TRIE).withColumn("kind", F.lit(TRIE)).unionByName(counted.withColumn("kind", F.lit(WORDS)))
-    return packed.cogroup(found.groupBy("part")).applyInArrow(
+    return packed.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
         rate, f"doc_id {id_type}, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -166,10 +166,9 @@ def plain_log10(text: str, learnt: list[str]) -> float:
     return total
 
 
-@pytest.mark.parametrize("part_bytes", [text_likelihood.PART_BYTES, 400])
-def test_likelihood_matches_plain_version(documents, monkeypatch, part_bytes):
-    monkeypatch.setattr(text_likelihood, "PART_BYTES", part_bytes)
-    monkeypatch.setattr(text_likelihood, "BUCKET_BYTES", part_bytes)
+@pytest.mark.parametrize("bucket_bytes", [text_likelihood.BUCKET_BYTES, 400])
+def test_likelihood_matches_plain_version(documents, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(text_likelihood, "BUCKET_BYTES", bucket_bytes)
     found = rows(text_likelihood.score_texts(documents.withColumn("learn", documents.doc_id % 5 != 1)))
     learnt = [t or "" for k, t in made_up_texts(80) if k % 5 != 1]
     for k, t in made_up_texts(80)[:24]:
