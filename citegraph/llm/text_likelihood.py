@@ -26,7 +26,7 @@ from citegraph.session import new_run_dir, write_table
 ORDER = 6
 END = 255  # no byte of UTF-8 text; stands before and after each text
 SHORT = 2  # bytes of the longest context that every task knows
-PART_BYTES = 6 << 20
+PART_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
 TRIE, WORDS = 0, 1
 FOUND = {TRIE: np.float32, WORDS: np.uint32}
@@ -52,6 +52,18 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
 
 
+def pack_repeated(values: np.ndarray) -> bytes:
+    """Compress numbers of which many are equal: the different ones, and which of them stands where."""
+    different, at = np.unique(values, return_inverse=True)
+    places = pack(at.astype(np.uint32))
+    return len(places).to_bytes(8, "little") + places + pack(different)
+
+
+def unpack_repeated(packed: bytes, kind: type) -> np.ndarray:
+    end = 8 + int.from_bytes(packed[:8], "little")
+    return unpack(packed[end:], kind)[unpack(packed[8:end], np.uint32)]
+
+
 def pack_texts(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
@@ -262,7 +274,7 @@ def _answer(kind: int, short: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Tab
             values = counts.astype(np.uint32)
         return pa.table({
             "bucket": table["bucket"], "part": table["part"],
-            "found": pa.array([pack(values[at[a:b]]) for a, b in pairwise(ends)], pa.binary()),
+            "found": pa.array([pack_repeated(values[at[a:b]]) for a, b in pairwise(ends)], pa.binary()),
             "known": pa.array([int(known.sum())] + [0] * (table.num_rows - 1), pa.int64()),
             "learnt": pa.array([int(counts.sum())] + [0] * (table.num_rows - 1), pa.int64())})
 
@@ -275,7 +287,7 @@ def _sums(texts: pa.RecordBatch, found: pa.Table, kind: int, buckets: int, colum
     at, codes = pd.factorize(np.concatenate([codes for codes, _ in pieces]))
     order = np.argsort(codes)  # then by bucket, as the questions were put
     order = order[np.argsort(_bucket(codes[order], kind, buckets), kind="stable")]
-    answers = [unpack(p.as_py(), FOUND[kind]) for p in found.sort_by("bucket")["found"]]
+    answers = [unpack_repeated(p.as_py(), FOUND[kind]) for p in found.sort_by("bucket")["found"]]
     values = np.empty(len(codes))
     values[order] = np.concatenate([np.zeros(0, FOUND[kind]), *answers])
     sums, done = [], 0
