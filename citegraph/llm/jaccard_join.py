@@ -7,6 +7,9 @@ The shingles of a set are dealt into parts by their hash, as many as two
 similar sets can differ in, plus two: then at least two parts of similar sets
 are the same. Parts are the tokens of a token-group matrix. Sets that
 share a token form a group, so similar sets are never in different groups.
+Large groups are first divided by outlines, about one bit for each shingle: outlines that differ in
+more bits than similar sets have different shingles are those of different sets. So whole sets travel
+only within groups of sets that are nearly similar.
 Within a large group, subgroups store the union of their shingles; a
 set is compared with the members of a subgroup only if enough of it lies in that
 union.
@@ -26,6 +29,7 @@ from citegraph.llm.word_arrays import chunks, hash_runs, mix, signed, split_word
 from citegraph.session import new_run_dir, write_table
 
 SUBGROUP_ROWS = 1024
+OUTLINE_ROWS = 8192
 BUCKET_SHINGLES = 4 << 20
 RANGE_ROWS = 1 << 18
 SPARE_PARTS = 1
@@ -219,6 +223,87 @@ def _matrix_rows(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]]
     return rows
 
 
+def outlines(shingles: np.ndarray, first: np.ndarray, band: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its shingles falls on each bit; sets of a band have equally many bits.
+
+    Each shingle that only one of two sets has changes one bit, so outlines differ in no more bits than sets in shingles.
+    """
+    sizes, bits = np.diff(first), (ends[band] // 64 + 1) * 64
+    base = np.concatenate([[0], np.cumsum(bits)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = (mix(shingles) >> np.uint64(32)) * bits[owner].astype(np.uint64) >> np.uint64(32)
+    odd = np.bincount(base[owner] + place.astype(np.int64), minlength=base[-1]) & 1
+    packed = np.packbits(odd.astype(bool)).tobytes()
+    return [packed[a // 8:b // 8] for a, b in zip(base[:-1], base[1:])]
+
+
+def _outline_sets(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """An outline of every set for its own size band, and one for the next."""
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch):
+                shingles, first = shingle_sets(chunk.column("text"), size)
+                sizes = np.diff(first)
+                ends, _ = size_bands(percent, int(sizes.max(initial=1)))
+                for step in (0, 1):
+                    band = np.searchsorted(ends, sizes) + step
+                    yield pa.RecordBatch.from_arrays(
+                        [chunk.column("doc_id"), chunk.column("grp"), pa.array(band), pa.array(np.full(len(sizes), step == 0)), pa.array(sizes),
+                         pa.array(outlines(shingles, first, band, ends), pa.binary())],
+                        ["doc_id", "grp", "band", "own", "size", "outline"])
+
+    return outline
+
+
+def _near_outlines(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links that keep together all sets of two blocks of a band whose outlines allow them to be similar."""
+    def near(table: pa.Table) -> pa.Table:
+        ids, own, sizes, side = (table[c].to_numpy() for c in ("doc_id", "own", "size", "side"))
+        words = np.frombuffer(b"".join(table["outline"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side != 0)
+        # Two sets of the band below have met there.
+        work = [(left[own[left]], right), (left[~own[left]], right[own[right]])]
+        found = []
+        for rows, others in work if (side >= 0).all() else work[:1]:
+            for start in range(0, len(rows), 256):
+                some = rows[start:start + 256]
+                differ = np.zeros((len(some), len(others)), np.int32)
+                for word in words.T:
+                    differ += np.bitwise_count(word[some][:, None] ^ word[others][None, :])
+                a, b = np.nonzero(differ * (100 + percent) <= (sizes[some][:, None] + sizes[others][None, :]) * (100 - percent))
+                # A forest of each strip, so that large groups of copies take no room.
+                found += _forest(np.arange(len(ids)), some[a], others[b])
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        links = _forest(ids, a, b)
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return near
+
+
+def _divide(texts: DataFrame, members: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """Smaller groups (``doc_id``, ``grp``) of the sets in ``members``; no two similar sets are parted, and sets similar to no other are left out."""
+    found = write_table(texts.join(members.select("doc_id", "grp"), "doc_id").mapInArrow(
+        _outline_sets(size, percent), "doc_id bigint, grp bigint, band bigint, own boolean, size bigint, outline binary"), f"{folder}/outlines")
+    blocks = found.groupBy("grp", "band").agg(F.ceil(F.count("*") / OUTLINE_ROWS).cast("int").alias("subgroups"))
+    links = _in_pairs(found.join(blocks, ["grp", "band"])).groupBy("grp", "band", "low", "high").applyInArrow(
+        _near_outlines(percent), "a bigint, b bigint")
+    groups = connected_components(links)
+    return groups.union(groups.select("component", "component")).distinct().toDF("doc_id", "grp")
+
+
+def _in_pairs(members: DataFrame) -> DataFrame:
+    """Every row once for each pair of subgroups, ``low`` and ``high``, that has its own; ``side`` is -1 where both are the same, else 0 in the lower one."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("subgroups")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("subgroups") - 1), lambda other: F.struct(
+        F.least("subgroup", other).alias("low"), F.greatest("subgroup", other).alias("high"),
+        F.when(F.col("subgroup") == other, -1).when(F.col("subgroup") < other, 0).otherwise(1).alias("side")))
+    return members.withColumn("subgroup", own).withColumn("pair", F.explode(pairs)).select(*members.columns, "pair.*")
+
+
+def _with_subgroups(groups: DataFrame) -> DataFrame:
+    return groups.join(groups.groupBy("grp").agg(F.ceil(F.count("*") / SUBGROUP_ROWS).cast("int").alias("subgroups")), "grp")
+
+
 def _store_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -349,19 +434,16 @@ def similar_texts(documents: DataFrame, shingle_words: int = 5, percent: int = 8
     groups = connected_components(meetings)
     groups = groups.union(groups.select("component", "component")).distinct().toDF("doc_id", "grp")
 
-    counts = groups.groupBy("grp").agg(F.ceil(F.count("*") / SUBGROUP_ROWS).cast("int").alias("subgroups"))
-    members = write_table(groups.join(counts, "grp"), f"{folder}/groups")
+    members = write_table(_with_subgroups(groups), f"{folder}/groups")
+    divided = _divide(texts, members.where("subgroups > 1"), shingle_words, percent, folder)
+    members = write_table(members.where("subgroups = 1").unionByName(_with_subgroups(divided)), f"{folder}/divided")
     stored = texts.join(members, "doc_id").mapInArrow(
         _store_sets(shingle_words), "doc_id bigint, grp bigint, subgroups int, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("subgroups")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("subgroups") - 1), lambda other: F.struct(
-        F.least("own", other).alias("low"), F.greatest("own", other).alias("high"),
-        F.when(F.col("own") == other, -1).when(F.col("own") < other, 0).otherwise(1).alias("side")))
     small_groups = max(members.where("subgroups = 1").count() // SUBGROUP_ROWS, 1)
     work = F.when(F.col("subgroups") == 1, F.pmod(F.xxhash64("grp"), F.lit(small_groups))).otherwise(F.col("grp"))
     links = (
-        stored.withColumn("own", own).withColumn("pair", F.explode(pairs))
-        .select("doc_id", "grp", "shingles", "pair.*", work.alias("work"), (F.col("subgroups") > 1).alias("large"))
+        _in_pairs(stored)
+        .select("doc_id", "grp", "shingles", "low", "high", "side", work.alias("work"), (F.col("subgroups") > 1).alias("large"))
         .groupBy("large", "work", "low", "high")
         .applyInArrow(_link_groups(percent), "a bigint, b bigint")
     )
