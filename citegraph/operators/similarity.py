@@ -11,17 +11,15 @@ The exact join never compares all pairs:
    (equal titles, stock titles such as "Erratum"); pairs inside such a group
    all have distance 0 and are produced by a blocked self-join;
 2. distinct sets are compared by prefix filtering (Bayardo, Ma and Srikant,
-   *Scaling Up All Pairs Similarity Search*, WWW 2007) on pairs of buckets: with buckets ordered
-   rarest first, two sets above the similarity threshold have two buckets in common among the first few
-   of each, so only sets sharing such a pair are joined. Candidates pass a length and a
-   positional bound, are verified exactly, and are kept only at their first
-   common pair, so no de-duplication shuffle is needed;
+   *Scaling Up All Pairs Similarity Search*, WWW 2007): with buckets ordered rarest first, two sets above the
+   similarity threshold have their first common bucket among the first few of each, so a set is sent to the
+   groups of these buckets only. Each group looks for two more common buckets before it counts all;
+   a pair is kept only at its first common ones, so no de-duplication shuffle is needed;
 3. similar set pairs are expanded back to their member papers.
 
-The min-hash variant draws candidates from 45 min-hash tables instead of
-prefixes (a pair is a candidate when any table collides), then verifies them
+The min-hash variant groups the sets by the buckets that give their 45 min-hash
+values instead of by prefixes (a pair is a candidate when any table collides), then verifies them
 the same way, so it can miss pairs but never returns a wrong one.
-
 """
 
 from __future__ import annotations
@@ -33,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.functions.vectors import literal_array
+from citegraph.operators.set_join import PAIR_SCHEMA, match_sets
 from citegraph.operators.skew import pairs_within_groups
 from citegraph.operators.tfidf import VARIANTS, paper_vectors
 
@@ -44,7 +43,8 @@ DEFAULT_HASH_SEED = 328749633
 # Min-hash functions are h(x) = ((1 + x) * a + b) mod p over bucket x, with
 # p the prime below used by MLlib's MinHashLSH, a in [1, p) and b in [0, p).
 HASH_PRIME = 2038074743
-TINY_KEYS = "array<struct<key:struct<first:int,second:int>,pos:int>>"
+# A bucket's group is dealt into one more share for each so many sets.
+SHARE_SETS = 2_000_000
 
 
 def similarity_threshold(max_distance: float) -> Fraction:
@@ -60,26 +60,6 @@ def title_bucket_sets(papers: DataFrame) -> DataFrame:
     ).where(F.size("buckets") > 0)
 
 
-def set_order_key(buckets: Column) -> Column:
-    """A total order on distinct sets that is cheap to compare: a 64-bit hash
-    first, the bucket array itself only on a hash tie."""
-    return F.struct(F.xxhash64(buckets).alias("h"), buckets.alias("b"))
-
-
-def _overlap(a, b) -> Column:
-    return F.size(F.array_intersect(a("buckets"), b("buckets")))
-
-
-def _similar_enough(shared: Column, union: Column, t: Fraction) -> Column:
-    # shared / union > t, in integers.
-    return shared * F.lit(t.denominator) > union * F.lit(t.numerator)
-
-
-def _length_ok(a, b, t: Fraction) -> Column:
-    # Similarity is at most shorter / longer.
-    return F.least(a("n"), b("n")) * F.lit(t.denominator) > F.greatest(a("n"), b("n")) * F.lit(t.numerator)
-
-
 def _bucket_ranks(sets: DataFrame, num_buckets: int) -> list[int]:
     """Rank of every bucket, rarest first over the distinct sets.
 
@@ -98,71 +78,56 @@ def _bucket_ranks(sets: DataFrame, num_buckets: int) -> list[int]:
     return ranks
 
 
-def _overlap_columns(a, b) -> list[Column]:
-    shared = _overlap(a, b)
-    return [shared.alias("shared"), (a("n") + b("n") - shared).alias("union_size")]
+def _ranked(distinct_sets: DataFrame, num_buckets: int) -> tuple[DataFrame, list[int]]:
+    """The sets with ``ranks``, their buckets as sorted ranks (rarest first), and the bucket of every rank."""
+    ranks = _bucket_ranks(distinct_sets, num_buckets)
+    rank_of = literal_array(ranks, "int")
+    ranked = F.array_sort(F.transform("buckets", lambda b: F.element_at(rank_of, b + 1).cast("smallint")))
+    bucket_of = sorted(range(num_buckets), key=ranks.__getitem__)
+    return distinct_sets.select("paper_id", "year", "several", ranked.alias("ranks")), bucket_of
 
 
-def _prefix_entries(distinct_sets: DataFrame, t: Fraction, num_buckets: int) -> DataFrame:
-    """The index keys of every set: pairs of rare buckets, and single buckets of tiny sets.
+def _compare_groups(ranked: DataFrame, common: Column, t: Fraction, bucket_of: list[int], hashes: np.ndarray | None = None) -> DataFrame:
+    """Similar pairs of sets that have one of their buckets ``common`` in common.
 
-    Two sets that must share ``s`` buckets have two in common among the first ``n - s + 2`` of each, in
-    one order of all buckets (rarest first). One common bucket is enough for sets with fewer than ``1 / t`` buckets
-    alone; only these are also found by single buckets. ``pos`` is the position of a key's last bucket.
+    The group of a bucket is dealt into shares where there are very many sets, by the next bucket that two sets have in common.
     """
-    num, den = F.lit(t.numerator), F.lit(t.denominator)
-    rank_of = literal_array(_bucket_ranks(distinct_sets, num_buckets), "int")
-    by_rank = F.transform(
-        F.array_sort(F.transform("buckets", lambda b: F.struct(F.element_at(rank_of, b + 1).alias("r"), b.alias("b")))),
-        lambda e: e["b"],
-    )
-    n = F.size("buckets")
-    least_shared = F.greatest(F.lit(2), F.floor(n * num / den) + 1)
-    staged = distinct_sets.select(
-        "buckets", set_order_key(F.col("buckets")).alias("set_key"), n.alias("n"),
-        F.slice(by_rank, 1, F.greatest(F.lit(0), n - least_shared + 2).cast("int")).alias("prefix"),
-    )
-
-    def key(first: Column, second: Column, pos: Column) -> Column:
-        return F.struct(F.struct(first.alias("first"), second.alias("second")).alias("key"), pos.alias("pos"))
-
-    pairs = F.flatten(F.transform("prefix", lambda b, i: F.transform(
-        F.slice("prefix", i + 2, F.size("prefix")), lambda c, j: key(b, c, i + j + 1))))
-    tiny = F.when(F.col("n") * num < den, F.transform("buckets", lambda b: key(b, F.lit(-1), F.lit(0))))
-    entries = F.explode(F.concat(pairs, F.coalesce(tiny, F.array().cast(TINY_KEYS)))).alias("e")
-    return staged.select("buckets", "set_key", "n", "prefix", entries).select("buckets", "set_key", "n", "prefix", "e.key", "e.pos")
+    shares = ranked.count() // SHARE_SETS + 1
+    next_ones = F.filter("ranks", lambda r: r > F.col("common")) if hashes is None else F.col("ranks")
+    share = F.array_distinct(F.concat(F.transform(next_ones, lambda r: (r % shares).cast("int")), F.when(
+        F.size("ranks") * t.numerator < t.denominator, F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))))
+    sent = ranked.withColumn("common", F.explode(common)).withColumn("share", F.explode(share))
+    # The work grows with the square of a group while its rows are small: a fixed number of partitions keeps it spread.
+    parts = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = sent.repartition(parts, "common", "share").groupBy("common", "share").applyInArrow(
+        match_sets(t, bucket_of, shares, hashes), PAIR_SCHEMA)
+    return pairs.withColumns({side: F.array_sort(side) for side in ("a_buckets", "b_buckets")})
 
 
 def distinct_set_pairs_prefix(
-    distinct_sets: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE,
-    num_buckets: int = TITLE_BUCKETS, block_rows: int = 2048,
+    distinct_sets: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE, num_buckets: int = TITLE_BUCKETS,
 ) -> DataFrame:
-    """Similar pairs among distinct sets, exact, from an index on pairs of rare buckets.
+    """Similar pairs among distinct sets, exact, each found at the rarest bucket that both have.
 
-    Input ``buckets`` (distinct sorted arrays). Output
-    ``a_buckets, b_buckets, shared, union_size``, each unordered pair once.
+    Input ``buckets`` (distinct sorted arrays), ``paper_id`` and ``year`` of one paper with it, and whether it has ``several``. Output
+    these for ``a_`` and ``b_``, with ``shared`` and ``union_size``; buckets only where one of both sets has several papers.
     """
     t = similarity_threshold(max_distance)
-    num, den = F.lit(t.numerator), F.lit(t.denominator)
-
-    def condition(a, b):
-        single = a("key")["second"] == -1
-        # One common bucket is enough, which only tiny sets can have.
-        one_enough = den > num * (a("n") + b("n") - 1)
-        # At the first two common buckets of both, at most the shorter rest can follow, and
-        # similarity above t needs overlap * (num + den) > num * (n_a + n_b).
-        most_shared = F.least(a("n") - a("pos"), b("n") - b("pos")) + 1
-        possible = most_shared * (num + den) > num * (a("n") + b("n"))
-        shared = _overlap(a, b)
-        # A pair is kept at its first common key only: the first two common buckets or, among tiny sets, the first one.
-        first_two = F.slice(F.array_intersect(a("prefix"), b("prefix")), 1, 2) == F.array(a("key")["first"], a("key")["second"])
-        first_one = F.get(F.array_intersect(a("buckets"), b("buckets")), F.lit(0)) == a("key")["first"]
-        found = F.when(single, one_enough & first_one).otherwise(~one_enough & possible & first_two)
-        return _length_ok(a, b, t) & found & _similar_enough(shared, a("n") + b("n") - shared, t)
-
-    return pairs_within_groups(
-        _prefix_entries(distinct_sets, t, num_buckets), key="key", order="set_key", block_rows=block_rows,
-        condition=condition, keep=["buckets"], extra=_overlap_columns,
+    ranked, bucket_of = _ranked(distinct_sets, num_buckets)
+    # Of n buckets, a similar set has more than t * n; so the first common one is not among the last of them.
+    prefix = F.slice("ranks", 1, (F.size("ranks") - F.floor(F.size("ranks") * t.numerator / t.denominator)).cast("int"))
+    return _compare_groups(ranked, prefix, t, bucket_of)
+
+
+def _in_order(pairs: DataFrame, x: str, x_year: str, y: str, y_year: str) -> DataFrame:
+    swap = F.col(x) > F.col(y)
+    return pairs.select(
+        F.when(swap, F.col(y)).otherwise(F.col(x)).alias("paper_a"),
+        F.when(swap, F.col(y_year)).otherwise(F.col(x_year)).alias("year_a"),
+        F.when(swap, F.col(x)).otherwise(F.col(y)).alias("paper_b"),
+        F.when(swap, F.col(x_year)).otherwise(F.col(y_year)).alias("year_b"),
+        "shared",
+        "union_size",
     )
 
 
@@ -192,15 +157,7 @@ def expand_set_pairs(set_pairs: DataFrame, members: DataFrame, block_rows: int =
         placed.select(F.col("buckets").alias("b_buckets"), F.col("block").alias("b_block"),
                       F.col("paper_id").alias("y"), F.col("year").alias("y_year")), ["b_buckets", "b_block"])
     across = left.repartition(parts, *keys).join(right.repartition(parts, *keys), keys)
-    swap = F.col("x") > F.col("y")
-    across = across.select(
-        F.when(swap, F.col("y")).otherwise(F.col("x")).alias("paper_a"),
-        F.when(swap, F.col("y_year")).otherwise(F.col("x_year")).alias("year_a"),
-        F.when(swap, F.col("x")).otherwise(F.col("y")).alias("paper_b"),
-        F.when(swap, F.col("x_year")).otherwise(F.col("y_year")).alias("year_b"),
-        "shared",
-        "union_size",
-    )
+    across = _in_order(across, "x", "x_year", "y", "y_year")
     within = pairs_within_groups(
         members.select("buckets", "paper_id", "year"), key="buckets", order="paper_id",
         block_rows=block_rows,
@@ -225,7 +182,18 @@ def with_distance(pairs: DataFrame) -> DataFrame:
 def _materialised_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     # The sets feed several joins; keep them once in the checkpoint folder.
     sets = sets.checkpoint()
-    return sets, sets.select("buckets").distinct().checkpoint()
+    first = F.min(F.struct("paper_id", "year")).alias("first")
+    distinct = sets.groupBy("buckets").agg(first, (F.count(F.lit(1)) > 1).alias("several"))
+    return sets, distinct.select("buckets", "first.*", "several").checkpoint()
+
+
+def _paper_pairs(set_pairs: DataFrame, sets: DataFrame, block_rows: int) -> DataFrame:
+    """Paper pairs of similar sets; only sets with several papers are joined with their papers again."""
+    set_pairs = set_pairs.checkpoint()
+    expanded = expand_set_pairs(
+        set_pairs.where("a_buckets is not null").select("a_buckets", "b_buckets", "shared", "union_size"), sets, block_rows)
+    alone = _in_order(set_pairs.where("a_buckets is null"), "a_paper_id", "a_year", "b_paper_id", "b_year")
+    return with_distance(alone.unionByName(expanded))
 
 
 def similar_paper_pairs(
@@ -234,8 +202,7 @@ def similar_paper_pairs(
     """Exact similar pairs with years: ``paper_a, year_a, paper_b, year_b,
     shared, union_size, jaccard_distance``."""
     sets, distinct_sets = _materialised_sets(sets)
-    set_pairs = distinct_set_pairs_prefix(distinct_sets, max_distance, block_rows=block_rows)
-    return with_distance(expand_set_pairs(set_pairs, sets, block_rows))
+    return _paper_pairs(distinct_set_pairs_prefix(distinct_sets, max_distance), sets, block_rows)
 
 
 def similar_title_pairs(papers: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE) -> DataFrame:
@@ -274,33 +241,21 @@ def minhash_signatures(sets: DataFrame, num_tables: int = DEFAULT_HASH_TABLES,
 
 def distinct_set_pairs_minhash(
     distinct_sets: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE,
-    num_tables: int = DEFAULT_HASH_TABLES, seed: int = DEFAULT_HASH_SEED,
-    num_buckets: int = TITLE_BUCKETS, block_rows: int = 2048,
+    num_tables: int = DEFAULT_HASH_TABLES, seed: int = DEFAULT_HASH_SEED, num_buckets: int = TITLE_BUCKETS,
 ) -> DataFrame:
     """Similar pairs among distinct sets whose signatures collide in some table.
 
-    Candidates are verified exactly inside the join; pairs verified in
-    several tables are then de-duplicated.
+    Equal min-hash values come from the same bucket, since no two buckets have one value in a table. So a set
+    is sent once to each bucket that gives it a value, not once per table. Columns as in :func:`distinct_set_pairs_prefix`.
     """
     t = similarity_threshold(max_distance)
-    signed = minhash_signatures(distinct_sets, num_tables, seed)
-    # One row per (set, table): the candidates are the sets sharing a row key.
-    entries = signed.select(
-        "buckets", set_order_key(F.col("buckets")).alias("set_key"), F.size("buckets").alias("n"),
-        F.posexplode("signature").alias("table", "value"),
-    ).select("buckets", "set_key", "n", F.struct("table", "value").alias("band"))
-
-    def condition(a, b):
-        shared = _overlap(a, b)
-        return _length_ok(a, b, t) & _similar_enough(shared, a("n") + b("n") - shared, t)
-
-    verified = pairs_within_groups(
-        entries, key="band", order="set_key", block_rows=block_rows, condition=condition,
-        keep=["buckets"], extra=_overlap_columns,
-    )
-    # A pair colliding in several tables was verified once per table; only
-    # verified pairs reach this de-duplication, and it combines map-side.
-    return verified.distinct()
+    ranked, bucket_of = _ranked(distinct_sets, num_buckets)
+    hashes = np.array([[((1 + x) * a + b) % HASH_PRIME for x in bucket_of] for a, b in hash_coefficients(num_tables, seed)])
+    # The order of all buckets by their values in each table; the first one that a set has gives its value.
+    places = F.array(*[literal_array(np.argsort(np.argsort(h)).tolist(), "int") for h in hashes])
+    chosen = F.array_distinct(F.transform(places, lambda place: F.array_min(F.transform(
+        "ranks", lambda r: F.struct(F.element_at(place, r + 1).alias("place"), r.alias("rank"))))["rank"]))
+    return _compare_groups(ranked, chosen, t, bucket_of, hashes)
 
 
 def similar_paper_pairs_minhash(
@@ -308,8 +263,7 @@ def similar_paper_pairs_minhash(
     num_tables: int = DEFAULT_HASH_TABLES, seed: int = DEFAULT_HASH_SEED, block_rows: int = 2048,
 ) -> DataFrame:
     sets, distinct_sets = _materialised_sets(sets)
-    set_pairs = distinct_set_pairs_minhash(distinct_sets, max_distance, num_tables, seed, block_rows=block_rows)
-    return with_distance(expand_set_pairs(set_pairs, sets, block_rows))
+    return _paper_pairs(distinct_set_pairs_minhash(distinct_sets, max_distance, num_tables, seed), sets, block_rows)
 
 
 def similar_title_pairs_lsh(

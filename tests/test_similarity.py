@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from citegraph.operators import similarity
 from citegraph.operators.skew import join_on_hot_keys, pairs_within_groups
 
@@ -121,3 +123,19 @@ def test_title_work_reads_only_the_columns_it_needs(spark, data_root):
     counts = tfidf.term_count_vectors(papers, ["title_all_words"], ("year",))
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<paper_id:string,year:int,title:string>" in plan
+
+
+@pytest.mark.parametrize("join", [similarity.similar_paper_pairs, similarity.similar_paper_pairs_minhash])
+def test_joins_find_each_pair_once_when_groups_are_dealt_into_shares(spark, monkeypatch, join):
+    monkeypatch.setattr(similarity, "SHARE_SETS", 60)
+    sets = _random_sets(seed=8)
+    got = join(_sets_df(spark, sets), block_rows=11).collect()
+    assert len(got) == len(_as_dict(got)) and _as_dict(got) == _brute_force(sets)
+
+
+def test_bucket_arrays_travel_with_pairs_of_repeated_sets_only(spark):
+    rows = [("a", 2000, [1, 2, 3], False), ("b", 2001, [1, 2, 4], False), ("c", 2002, [7, 8, 9], True), ("d", 2003, [7, 8, 10], False)]
+    sets = spark.createDataFrame(rows, "paper_id string, year int, buckets array<int>, several boolean")
+    for pairs in (similarity.distinct_set_pairs_prefix(sets), similarity.distinct_set_pairs_minhash(sets)):
+        found = {frozenset((r["a_paper_id"], r["b_paper_id"])): {tuple(x) for x in (r["a_buckets"], r["b_buckets"]) if x} for r in pairs.collect()}
+        assert found == {frozenset("ab"): set(), frozenset("cd"): {(7, 8, 9), (7, 8, 10)}}
