@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CANDIDATES = 1 << 20
+# Larger sets have too many pairs of buckets; they are compared with all sets of their group that are large enough.
+LARGE_SET = 64
 PAIR_SCHEMA = (
     "a_paper_id string, a_year int, a_buckets array<int>, b_paper_id string, b_year int, b_buckets array<int>, shared int, union_size int")
 
@@ -50,7 +52,7 @@ def similar_in_group(
     """Positions of the similar pairs among sets that all have the bucket ``common``, and how many buckets they share.
 
     ``ranks`` holds the sorted buckets of all sets in a row. With ``first_only``, pairs that share a lower bucket too are
-    left out. A pair belongs to the share that its next common bucket falls in, or to share 0 if it needs none.
+    left out. A pair belongs to the share that its next common bucket falls in, or to share 0 if it needs none or has a large set.
     """
     num, both = threshold.numerator, threshold.numerator + threshold.denominator
     rows, words = len(sizes), num_buckets // 64 + 1
@@ -79,7 +81,10 @@ def similar_in_group(
     least = num * sizes // threshold.denominator + 1
 
     if share == 0:
-        by_size = [np.flatnonzero(sizes == n) for n in range(both // num + 1)]
+        for row in np.flatnonzero(sizes > LARGE_SET):
+            others = np.flatnonzero((sizes * threshold.denominator > num * sizes[row]) & ((sizes <= LARGE_SET) | (np.arange(rows) < row)))
+            check(np.full(len(others), row), others, common, 0)
+        by_size = [np.flatnonzero(sizes == n) for n in range(min(both // num, LARGE_SET) + 1)]
         for n, some in enumerate(by_size):
             for m, others in enumerate(by_size[: n + 1]):
                 if len(some) and len(others) and num * (n + m) < both:
@@ -100,11 +105,11 @@ def similar_in_group(
             i, j = i[able], j[able]
             check(row[i], row[j], last[i], known)
 
-    mine = rest % shares == share
+    mine = (rest % shares == share) & (sizes[owner] <= LARGE_SET)
     few = np.flatnonzero(mine & (least[owner] <= 2))
     compare(rest[few], owner[few], left[few], rest[few], 1)
     keys, at = [], []
-    for gap in range(1, int(sizes.max(initial=1))):
+    for gap in range(1, min(int(sizes.max(initial=1)), LARGE_SET)):
         one = np.flatnonzero(mine[:-gap] & (owner[:-gap] == owner[gap:]) & (left[gap:] + 2 >= least[owner[gap:]]))
         keys.append(rest[one] * num_buckets + rest[one + gap])
         at.append(one + gap)

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.functions.vectors import literal_array
-from citegraph.operators.set_join import PAIR_SCHEMA, match_sets
+from citegraph.operators.set_join import LARGE_SET, PAIR_SCHEMA, match_sets
 from citegraph.operators.skew import pairs_within_groups
 from citegraph.operators.tfidf import VARIANTS, paper_vectors
 
@@ -95,7 +95,7 @@ def _compare_groups(ranked: DataFrame, common: Column, t: Fraction, bucket_of: l
     shares = ranked.count() // SHARE_SETS + 1
     next_ones = F.filter("ranks", lambda r: r > F.col("common")) if hashes is None else F.col("ranks")
     share = F.array_distinct(F.concat(F.transform(next_ones, lambda r: (r % shares).cast("int")), F.when(
-        F.size("ranks") * t.numerator < t.denominator, F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))))
+        (F.size("ranks") * t.numerator < t.denominator) | (F.size("ranks") * t.denominator > LARGE_SET * t.numerator), F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))))
     sent = ranked.withColumn("common", F.explode(common)).withColumn("share", F.explode(share))
     # The work grows with the square of a group while its rows are small: a fixed number of partitions keeps it spread.
     parts = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))

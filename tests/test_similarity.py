@@ -139,3 +139,11 @@ def test_bucket_arrays_travel_with_pairs_of_repeated_sets_only(spark):
     for pairs in (similarity.distinct_set_pairs_prefix(sets), similarity.distinct_set_pairs_minhash(sets)):
         found = {frozenset((r["a_paper_id"], r["b_paper_id"])): {tuple(x) for x in (r["a_buckets"], r["b_buckets"]) if x} for r in pairs.collect()}
         assert found == {frozenset("ab"): set(), frozenset("cd"): {(7, 8, 9), (7, 8, 10)}}
+
+
+def test_very_long_titles_are_compared_too(spark):
+    rng = random.Random(2)
+    sets = {f"p{i}": sorted(rng.sample(range(900), size)) for i, size in enumerate([880, 700, 500, 300, 280, 250, 90, 60, 30, 5])}
+    sets["q"] = sets["p6"][:40]
+    for join in (similarity.similar_paper_pairs, similarity.similar_paper_pairs_minhash):
+        assert _as_dict(join(_sets_df(spark, sets)).collect()) == _brute_force(sets)
