@@ -30,7 +30,7 @@ from citegraph.session import new_run_dir, write_table
 
 SUBGROUP_ROWS = 1024
 OUTLINE_ROWS = 8192
-BUCKET_SHINGLES = 4 << 20
+BUCKET_SHINGLES = 1 << 20
 RANGE_ROWS = 1 << 18
 SPARE_PARTS = 1
 
@@ -178,14 +178,18 @@ def _shared_shingles(ranges: int) -> Callable[[pa.Table], pa.Table]:
         code, lengths, ids, names, shared = (
             np.frombuffer(b"".join(table[c].to_pylist()), t)
             for c, t in (("codes", np.uint32), ("lengths", np.uint32), ("ids", np.int64), ("names", np.uint64), ("shared", np.int64)))
-        row = np.repeat(np.arange(len(ids)), lengths)
-        order = np.lexsort((names[row], code))
-        code, row = code[order], row[order]
-        name = names[row]
-        starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])[: len(code)])
-        ends = np.append(starts[1:], len(code))
-        again = np.repeat(name[starts] != name[ends - 1], ends - starts)
-        counts = np.bincount(row[again], minlength=len(ids)) + np.maximum(shared, 0)
+        # Sorted as one number each: the code, then the row that has it.
+        both = code.astype(np.uint64) << np.uint64(32)
+        both |= np.repeat(np.arange(len(ids), dtype=np.uint32), lengths)
+        both.sort()
+        row = both.astype(np.uint32)
+        both >>= np.uint64(32)
+        starts = np.flatnonzero(np.append(True, both[1:] != both[:-1])[: len(both)])
+        del both
+        name, counts = names[row], np.maximum(shared, 0)
+        if len(starts):
+            again = np.minimum.reduceat(name, starts) != np.maximum.reduceat(name, starts)
+            counts += np.bincount(row[np.repeat(again, np.diff(starts, append=len(row)))], minlength=len(ids))
         found = (counts > 0) & (shared >= 0)
         ids, counts = ids[found], counts[found]
         part = (mix(ids.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)

@@ -1,6 +1,11 @@
 """Large groups of texts that share some words but are not similar."""
 
+import collections
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from citegraph.llm import jaccard_join
 
@@ -16,3 +21,23 @@ def test_large_groups_are_divided_without_parting_similar_texts(spark, tmp_path,
     members = frame.selectExpr("doc_id", "0L AS grp")
     divided = jaccard_join._divide(frame, members, 5, 80, f"{tmp_path}/work")
     assert {(r["doc_id"], r["grp"]) for r in divided.collect()} == {(i, i - i % 2) for i, _ in rows}
+
+
+def test_shared_shingles_are_counted_in_little_memory():
+    rng, rows, size = np.random.default_rng(3), 40_000, 25
+    codes = rng.integers(0, 600_000, rows * size).astype(np.uint32)
+    # Rows 2i and 2i + 1 are copies of one text, so a shingle that only these two have is not shared.
+    columns = {"codes": codes, "lengths": np.full(rows, size, np.uint32), "ids": np.arange(rows),
+               "names": np.arange(rows, dtype=np.uint64) // 2, "shared": np.zeros(rows, np.int64)}
+    table = pa.table({name: pa.array([values.tobytes()], pa.binary()) for name, values in columns.items()})
+    tracemalloc.start()
+    counted = jaccard_join._shared_shingles(1)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    owners = collections.defaultdict(set)
+    for at, code in enumerate(codes.tolist()):
+        owners[code].add(at // size // 2)
+    expected = np.array([len(owners[code]) > 1 for code in codes.tolist()]).reshape(rows, size).sum(axis=1)
+    found = dict(zip(*(np.frombuffer(counted[c][0].as_py(), np.int64).tolist() for c in ("ids", "counts"))))
+    assert found == {i: n for i, n in enumerate(expected.tolist()) if n}
+    assert peak < 48 * len(codes)
