@@ -41,6 +41,16 @@ def weighted_vector(indices: Column, counts: Column, idf: list[float]) -> Column
     return F.map_filter(full, lambda k, v: v != 0.0)
 
 
+def count_dot(counts: Column, weighted: Column) -> Column:
+    """Inner product of a vector of counts and one of weights, structs of parallel arrays with the same type of ``indices``."""
+    def entry(vector: Column, values: str, index: Column) -> Column:
+        return F.element_at(vector[values], F.array_position(vector["indices"], index).cast("int"))
+
+    return F.aggregate(
+        F.array_intersect(counts["indices"], weighted["indices"]), F.lit(0.0),
+        lambda total, i: total + entry(counts, "counts", i) * entry(weighted, "weights", i))
+
+
 def dot(a: Column, b: Column) -> Column:
     """Inner product of two sparse vectors (not normalised); 0.0 when none shared."""
     a = F.coalesce(a, empty_vector())

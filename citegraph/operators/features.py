@@ -11,6 +11,8 @@ Each paper's vectors, author entries and journal are computed once in a
 paper-side table; pairs then pick up both endpoints with two joins on the
 paper id. A landmark paper can be an endpoint of a large share of all
 pairs, so both joins split frequent ids off into a bounded broadcast join.
+What the first join adds travels once per pair, so it holds term counts in short
+arrays; all weights come with the second paper, which meets its pairs where they are.
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ from pyspark.sql import functions as F
 
 from citegraph.functions.authors import author_entries, shared_author_count, shares_author
 from citegraph.functions.pairs import pair_key, same_journal, year_gap
-from citegraph.functions.vectors import dot
+from citegraph.functions.vectors import count_dot, literal_array
 from citegraph.operators.skew import hot_keys, join_on_hot_keys
-from citegraph.operators.tfidf import idf_from_counts, term_count_vectors, weight_counts
+from citegraph.operators.tfidf import idf_from_counts, term_count_vectors
 
 FEATURE_COLUMNS = ["abstract_dot", "title_dot", "shares_author", "same_journal"]
 TEXT_VARIANTS = ["abstract", "title"]
@@ -37,9 +39,10 @@ def normalize_papers(papers: DataFrame) -> DataFrame:
 
 def paper_side(papers: DataFrame, idf: dict[str, list[float]] | None = None,
                materialize: bool = True) -> DataFrame:
-    """``paper_id, authors_list, journal, abstract_vec, title_vec`` per paper.
+    """``paper_id, authors_list, journal`` and per text its ``_counts`` and ``_weights``, for each paper.
 
-    IDF weights are fitted on all papers unless given.
+    A weight is the count times the squared IDF weight, so that the inner product of one paper's counts and another's
+    weights is that of their TF-IDF vectors. IDF weights are fitted on all papers unless given.
     """
     normalized = normalize_papers(papers)
     counts = term_count_vectors(normalized, TEXT_VARIANTS, ("authors", "journal"))
@@ -47,32 +50,33 @@ def paper_side(papers: DataFrame, idf: dict[str, list[float]] | None = None,
         # Tokenise once: the IDF fit and both endpoint joins read these counts.
         counts = counts.checkpoint()
     idf = idf or idf_from_counts(counts, TEXT_VARIANTS)
-    vectors = weight_counts(counts, TEXT_VARIANTS, idf, ("authors", "journal"))
-    return vectors.select(
-        "paper_id",
-        author_entries(F.col("authors")).alias("authors_list"),
-        "journal",
-        F.col("abstract").alias("abstract_vec"),
-        F.col("title").alias("title_vec"),
-    )
-
-
-def _endpoint(side: DataFrame, prefix: str, key: str) -> DataFrame:
+    vectors = []
+    for name in TEXT_VARIANTS:
+        squares = literal_array([w * w for w in idf[name]])
+        indices, n = F.col(f"{name}.indices"), F.col(f"{name}.counts")
+        short = indices.cast("array<smallint>").alias("indices")
+        weights = F.zip_with(indices, n, lambda i, c: c * F.element_at(squares, i + 1))
+        vectors += [F.struct(short, n.cast("array<int>").alias("counts")).alias(f"{name}_counts"),
+                    F.struct(short, weights.alias("weights")).alias(f"{name}_weights")]
+    return counts.select("paper_id", author_entries(F.col("authors")).alias("authors_list"), "journal", *vectors)
+
+
+def _endpoint(side: DataFrame, prefix: str, key: str, without: str) -> DataFrame:
     return side.select(
         F.col("paper_id").alias(key),
-        *[F.col(c).alias(f"{prefix}_{c}") for c in side.columns if c != "paper_id"],
+        *[F.col(c).alias(f"{prefix}_{c}") for c in side.columns if c != "paper_id" and not c.endswith(without)],
     )
 
 
 def attach_endpoints(pairs: DataFrame, side: DataFrame, hot_share: float | None = None) -> DataFrame:
-    """Inner-join both endpoints' paper-side columns (``s_*`` and ``d_*``).
+    """Inner-join both endpoints' paper-side columns (``s_*`` without weights and ``d_*`` without counts).
 
     Pairs naming an unknown paper drop out; repeated pairs stay.
     """
     # Both lists come from the narrow pairs, before either join.
     hot_src, hot_dst = hot_keys(pairs, "src", "dst", share=hot_share)
-    with_src = join_on_hot_keys(pairs, _endpoint(side, "s", "src"), "src", hot=hot_src)
-    return join_on_hot_keys(with_src, _endpoint(side, "d", "dst"), "dst", hot=hot_dst)
+    with_src = join_on_hot_keys(pairs, _endpoint(side, "s", "src", "_weights"), "src", hot=hot_src)
+    return join_on_hot_keys(with_src, _endpoint(side, "d", "dst", "_counts"), "dst", hot=hot_dst)
 
 
 def pair_features(pairs: DataFrame, side: DataFrame, hot_share: float | None = None) -> DataFrame:
@@ -82,8 +86,8 @@ def pair_features(pairs: DataFrame, side: DataFrame, hot_share: float | None = N
     return joined.select(
         *keep,
         pair_key(F.col("src"), F.col("dst")).alias("pair_id"),
-        dot(F.col("s_abstract_vec"), F.col("d_abstract_vec")).alias("abstract_dot"),
-        dot(F.col("s_title_vec"), F.col("d_title_vec")).alias("title_dot"),
+        count_dot(F.col("s_abstract_counts"), F.col("d_abstract_weights")).alias("abstract_dot"),
+        count_dot(F.col("s_title_counts"), F.col("d_title_weights")).alias("title_dot"),
         shares_author(F.col("s_authors_list"), F.col("d_authors_list")).alias("shares_author"),
         same_journal(F.col("s_journal"), F.col("d_journal")).alias("same_journal"),
     )

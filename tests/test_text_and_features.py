@@ -9,7 +9,8 @@ from citegraph.functions.authors import author_entries, shared_author_count, sha
 from citegraph.functions.pairs import cited_id, citing_id, same_journal, year_gap
 from citegraph.functions.text import hashed_counts, remove_stop_words, tokenize
 from citegraph.functions.vectors import dot
-from citegraph.operators import tfidf
+from citegraph.operators import features, tfidf
+from citegraph.sources import tables
 
 
 def _tokens(spark, texts):
@@ -134,3 +135,18 @@ def test_optional_empty_token_and_trimmed_author_rules(spark):
         shares_author(author_entries(F.col("a"), trim=True), author_entries(F.col("b"), trim=True)).alias("s")
     ).first()
     assert row["s"] == 1
+
+
+def test_pairs_carry_no_weights_of_their_first_paper(spark):
+    papers = spark.createDataFrame(
+        [(str(i), 1999, f"quark {'mass ' * 200}{i}", "A. Author", "J", f"lattice gauge {'field ' * i}theory") for i in range(4)], tables.PAPERS_SCHEMA)
+    pairs = spark.createDataFrame([("1", "2"), ("3", "3")], "src string, dst string")
+    side = features.paper_side(papers)
+    joined = features.attach_endpoints(pairs, side)
+    carried = {f.name: f.dataType.simpleString() for f in joined.schema if f.name.startswith("s_")}
+    assert not any("double" in kind for kind in carried.values())
+    vectors = {r["paper_id"]: r for r in tfidf.paper_vectors(papers, ["abstract", "title"]).collect()}
+    for row in features.pair_features(pairs, side).collect():
+        for name in ("abstract", "title"):
+            a, b = vectors[row["src"]][name], vectors[row["dst"]][name]
+            assert row[f"{name}_dot"] == pytest.approx(sum(w * b.get(i, 0.0) for i, w in a.items()))
