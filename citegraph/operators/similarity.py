@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from citegraph.functions.vectors import literal_array
 from citegraph.operators.set_join import LARGE_SET, PAIR_SCHEMA, match_sets
 from citegraph.operators.skew import pairs_within_groups
-from citegraph.operators.tfidf import VARIANTS, paper_vectors
+from citegraph.operators.tfidf import VARIANTS, idf_from_counts, term_count_vectors
 
 TITLE_SET_VARIANT = "title_all_words"
 TITLE_BUCKETS = VARIANTS[TITLE_SET_VARIANT].num_features
@@ -54,10 +54,13 @@ def similarity_threshold(max_distance: float) -> Fraction:
 
 def title_bucket_sets(papers: DataFrame) -> DataFrame:
     """``paper_id, year, buckets`` (sorted, non-empty) per paper."""
-    vectors = paper_vectors(papers, [TITLE_SET_VARIANT], keep=("year",))
-    return vectors.select(
-        "paper_id", "year", F.array_sort(F.map_keys(F.col(TITLE_SET_VARIANT))).alias("buckets")
-    ).where(F.size("buckets") > 0)
+    found = F.struct(F.col(f"{TITLE_SET_VARIANT}.indices")).alias(TITLE_SET_VARIANT)
+    sets = term_count_vectors(papers, [TITLE_SET_VARIANT], ("year",)).select("paper_id", "year", found).checkpoint()
+    # Only buckets that every title has weigh nothing; so no vector is needed to leave them out.
+    idf = idf_from_counts(sets, [TITLE_SET_VARIANT])[TITLE_SET_VARIANT]
+    everywhere = [bucket for bucket, weight in enumerate(idf) if weight == 0.0]
+    buckets = F.array_except(f"{TITLE_SET_VARIANT}.indices", literal_array(everywhere, "int"))
+    return sets.select("paper_id", "year", buckets.alias("buckets")).where(F.size("buckets") > 0)
 
 
 def _bucket_ranks(sets: DataFrame, num_buckets: int) -> list[int]:
@@ -96,7 +99,7 @@ def _compare_groups(ranked: DataFrame, common: Column, t: Fraction, bucket_of: l
     next_ones = F.filter("ranks", lambda r: r > F.col("common")) if hashes is None else F.col("ranks")
     share = F.array_distinct(F.concat(F.transform(next_ones, lambda r: (r % shares).cast("int")), F.when(
         (F.size("ranks") * t.numerator < t.denominator) | (F.size("ranks") * t.denominator > LARGE_SET * t.numerator), F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))))
-    sent = ranked.withColumn("common", F.explode(common)).withColumn("share", F.explode(share))
+    sent = ranked.withColumn("common", F.explode(common)).withColumn("share", F.explode(share) if shares > 1 else F.lit(0))
     # The work grows with the square of a group while its rows are small: a fixed number of partitions keeps it spread.
     parts = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = sent.repartition(parts, "common", "share").groupBy("common", "share").applyInArrow(
@@ -252,9 +255,10 @@ def distinct_set_pairs_minhash(
     ranked, bucket_of = _ranked(distinct_sets, num_buckets)
     hashes = np.array([[((1 + x) * a + b) % HASH_PRIME for x in bucket_of] for a, b in hash_coefficients(num_tables, seed)])
     # The order of all buckets by their values in each table; the first one that a set has gives its value.
-    places = F.array(*[literal_array(np.argsort(np.argsort(h)).tolist(), "int") for h in hashes])
-    chosen = F.array_distinct(F.transform(places, lambda place: F.array_min(F.transform(
-        "ranks", lambda r: F.struct(F.element_at(place, r + 1).alias("place"), r.alias("rank"))))["rank"]))
+    # Place and rank are one number, so that the least one tells the rank.
+    places = F.array(*[literal_array((np.argsort(np.argsort(h)) * num_buckets + np.arange(num_buckets)).tolist(), "int") for h in hashes])
+    chosen = F.array_distinct(F.transform(places, lambda place: (F.array_min(F.transform(
+        "ranks", lambda r: F.element_at(place, r + 1))) % num_buckets).cast("smallint")))
     return _compare_groups(ranked, chosen, t, bucket_of, hashes)
 
 

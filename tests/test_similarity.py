@@ -7,6 +7,7 @@ import pytest
 
 from citegraph.operators import similarity
 from citegraph.operators.skew import join_on_hot_keys, pairs_within_groups
+from citegraph.sources import tables
 
 
 def _brute_force(sets, cut_num=3, cut_den=10):
@@ -147,3 +148,13 @@ def test_very_long_titles_are_compared_too(spark):
     sets["q"] = sets["p6"][:40]
     for join in (similarity.similar_paper_pairs, similarity.similar_paper_pairs_minhash):
         assert _as_dict(join(_sets_df(spark, sets)).collect()) == _brute_force(sets)
+
+
+def test_title_sets_are_found_without_weighing_their_words(spark, capsys):
+    titles = ["on quark mass", "on lattice gauge", "on"]
+    papers = spark.createDataFrame([(str(i), 1999, t, None, None, None) for i, t in enumerate(titles)], tables.PAPERS_SCHEMA)
+    sets = similarity.title_bucket_sets(papers)
+    # All titles have "on", so it tells nothing and the third paper has no set.
+    assert {r["paper_id"]: len(r["buckets"]) for r in sets.collect()} == {"0": 2, "1": 2}
+    sets.explain()
+    assert "map_from_arrays" not in capsys.readouterr().out
