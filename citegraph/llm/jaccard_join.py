@@ -31,7 +31,6 @@ from citegraph.session import new_run_dir, write_table
 SUBGROUP_ROWS = 1024
 OUTLINE_ROWS = 8192
 BUCKET_SHINGLES = 1 << 20
-RANGE_ROWS = 1 << 18
 SPARE_PARTS = 1
 
 
@@ -124,8 +123,10 @@ def _describe(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def _offer(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Shingles of every set, dealt to buckets as packed 32-bit codes.
+    """Half of the shingles of every set, dealt to buckets as packed 32-bit codes.
 
+    The other half, by hash, does not travel and counts as shared. So a set is left out only if the first half alone
+    has too many shingles that no other set has, and no similar sets are lost.
     A shingle that several sets of one chunk have is known to be shared: they count it in ``shared``,
     and it travels once, without an id. So a very frequent shingle makes few rows.
     """
@@ -138,12 +139,15 @@ def _offer(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 new = np.array([not (n in seen or seen.add(n)) for n in name.tolist()], bool)
                 text = np.repeat(np.arange(len(new)), np.diff(first))
                 shingles, text = shingles[new[text]], text[new[text]]
+                sent = shingles < 1 << 51
+                kept_back = np.bincount(text[~sent], minlength=len(new))
+                shingles, text = shingles[sent], text[sent]
                 order = np.argsort(shingles, kind="stable")
                 shingles, text = shingles[order], text[order]
                 same = shingles[1:] == shingles[:-1]
                 begins, again = np.append(True, ~same)[: len(text)], np.append(False, same)[: len(text)]
                 often = again | np.append(same, False)[: len(text)]
-                shared = np.bincount(text[often], minlength=len(new))
+                shared = kept_back + np.bincount(text[often], minlength=len(new))
                 text = np.where(often, len(new), text)[begins]
                 shingles = shingles[begins]
                 bucket = (shingles % np.uint64(buckets)).astype(np.int64)
@@ -173,7 +177,7 @@ def _offer(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 
 def _shared_shingles(ranges: int) -> Callable[[pa.Table], pa.Table]:
-    """How many shingles of each set another set has too, packed by ranges of documents; equal codes of different shingles can only add to it."""
+    """How many shingles of each set another set may have too, packed by ranges of documents; equal codes of different shingles can only add to it."""
     def count(table: pa.Table) -> pa.Table:
         code, lengths, ids, names, shared = (
             np.frombuffer(b"".join(table[c].to_pylist()), t)
@@ -417,11 +421,12 @@ def similar_texts(documents: DataFrame, shingle_words: int = 5, percent: int = 8
         sets.join(least, same, "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("least")), f"{folder}/copies")
 
     known = sets.groupBy("doc_id").agg(F.min("n_shingles").alias("n"))
-    buckets = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES + 1
+    # There are as many ranges of documents as buckets, so that a range gets about BUCKET_SHINGLES counts at most.
+    buckets = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // (2 * BUCKET_SHINGLES) + 1
     covered = (
         texts.where("doc_id is not null")
         .mapInArrow(_offer(shingle_words, buckets), "bucket bigint, codes binary, lengths binary, ids binary, names binary, shared binary")
-        .groupBy("bucket").applyInArrow(_shared_shingles(known.count() // RANGE_ROWS + 1), "part bigint, ids binary, counts binary")
+        .groupBy("bucket").applyInArrow(_shared_shingles(buckets), "part bigint, ids binary, counts binary")
         .groupBy("part").applyInArrow(_sum_counts, "doc_id bigint, shared bigint")
     )
     covered = write_table(

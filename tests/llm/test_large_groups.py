@@ -41,3 +41,31 @@ def test_shared_shingles_are_counted_in_little_memory():
     found = dict(zip(*(np.frombuffer(counted[c][0].as_py(), np.int64).tolist() for c in ("ids", "counts"))))
     assert found == {i: n for i, n in enumerate(expected.tolist()) if n}
     assert peak < 48 * len(codes)
+
+
+def test_counts_of_shared_shingles_are_summed_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", 1000)
+    add = jaccard_join._sum_counts
+
+    def add_few(table):
+        entries = sum(len(ids) for ids in table["ids"].to_pylist()) // 8
+        if entries > 2000:
+            raise ValueError(f"{entries} counts in one group")
+        return add(table)
+
+    monkeypatch.setattr(jaccard_join, "_sum_counts", add_few)
+    # Made-up words: 200 texts, each with a copy that has one more word and is read by another task.
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(200)]
+    rows = [(2 * i + k, text + " more" * k) for k in (0, 1) for i, text in enumerate(texts)]
+    found = jaccard_join.similar_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 90)
+    assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(i, i - i % 2) for i, _ in rows}
+
+
+def test_shingles_take_little_room_in_many_buckets():
+    rng = random.Random(5)
+    # Made-up words: no shingle is in two texts.
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(202)) for _ in range(500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(500)), pa.array(texts)], ["doc_id", "text"])
+    packed = pa.Table.from_batches(jaccard_join._offer(3, 5000)([batch]))
+    size = sum(len(value) for name in packed.column_names[1:] for value in packed[name].to_pylist())
+    assert size < 20 * 500 * 200
