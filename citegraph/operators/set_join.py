@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CANDIDATES = 1 << 20
+# Sets that share more buckets than this many others do are first told apart by a further bucket.
+CROWDED = 32
 # Larger sets have too many pairs of buckets; they are compared with all sets of their group that are large enough.
 LARGE_SET = 64
 PAIR_SCHEMA = (
@@ -32,13 +34,12 @@ def bitmaps(ranks: np.ndarray, owner: np.ndarray, rows: int, words: int) -> np.n
     return bits
 
 
-def _meetings(key: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of all pairs of equal values in the sorted ``key``, a limited number at a time."""
-    ends = np.searchsorted(key, key, side="right")
-    later = ends - np.arange(len(key)) - 1
+def _meetings(ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of a position and a later one before its end in ``ends``, a limited number at a time."""
+    later = np.maximum(ends - np.arange(len(ends)) - 1, 0)
     total = np.concatenate([[0], np.cumsum(later)])
     start = 0
-    while start < len(key):
+    while start < len(ends):
         end = max(int(np.searchsorted(total, total[start] + CANDIDATES, side="right")) - 1, start + 1)
         left = np.repeat(np.arange(start, end), later[start:end])
         yield left, left + 1 + np.arange(len(left)) - (total[left] - total[start])
@@ -94,28 +95,56 @@ def similar_in_group(
                         once = a > b if n == m else slice(None)
                         check(a[once], b[once], common, 0)
 
-    def compare(key: np.ndarray, row: np.ndarray, after: np.ndarray, last: np.ndarray, known: int) -> None:
-        order = np.argsort(key, kind="stable")
-        key, row, after, last = key[order], row[order], after[order], last[order]
-        size = sizes[row]
-        for i, j in _meetings(key):
+    def compare(key: np.ndarray, at: np.ndarray, known: int, no_more: bool) -> None:
+        """Check sets with equal ``key``, which stands for ``known`` more common buckets; the last of them is at ``at`` in ``rest``.
+
+        With ``no_more``, only pairs that need no further common bucket. Others are told apart by their next one where a key has many sets.
+        """
+        order = np.argsort(key * (LARGE_SET + 1) + sizes[owner[at]], kind="stable")
+        key, at = key[order], at[order]
+        size = sizes[owner[at]]
+        ends = np.searchsorted(key, key, side="right")
+        if no_more:
+            # Smaller sets come first, so those that are small enough together lie side by side.
+            most = ((known + 1) * both - 1) // num - size
+            ends = np.searchsorted(key * (LARGE_SET + 1) + size, key * (LARGE_SET + 1) + np.clip(most, 0, LARGE_SET), side="right")
+        else:
+            starts = np.searchsorted(key, key)
+            crowded = ends - starts > CROWDED
+            if crowded.any():
+                split(starts[crowded], at[crowded], known)
+                ends[crowded] = 0
+        for i, j in _meetings(ends):
             needed = num * (size[i] + size[j]) // both + 1
-            able = np.minimum(after[i], after[j]) + known >= needed
-            able &= needed == 2 if known == 1 else needed > 2
-            i, j = i[able], j[able]
-            check(row[i], row[j], last[i], known)
+            able = np.minimum(left[at[i]], left[at[j]]) + known >= needed
+            able &= needed == known + 1 if no_more else needed > known
+            i, j = at[i[able]], at[j[able]]
+            check(owner[i], owner[j], rest[i], known)
+
+    def split(key: np.ndarray, at: np.ndarray, known: int) -> None:
+        few = least[owner[at]] <= known + 1
+        compare(key[few], at[few], known, True)
+        total = np.cumsum(left[at] - 1)
+        begins = np.flatnonzero(np.diff(key, prepend=-1))
+        # Whole keys, about CANDIDATES buckets at a time.
+        cuts = begins[np.flatnonzero(np.diff(total[begins] // CANDIDATES, prepend=-1))]
+        for start, end in zip(cuts, [*cuts[1:], len(key)]):
+            more = left[at[start:end]] - 1
+            which = np.repeat(np.arange(start, end), more)
+            further = at[which] + 1 + np.arange(len(which)) - np.repeat(np.cumsum(more) - more, more)
+            able = left[further] + known + 1 >= least[owner[further]]
+            compare(key[which[able]] * num_buckets + rest[further[able]], further[able], known + 1, False)
 
     mine = (rest % shares == share) & (sizes[owner] <= LARGE_SET)
     few = np.flatnonzero(mine & (least[owner] <= 2))
-    compare(rest[few], owner[few], left[few], rest[few], 1)
+    compare(rest[few], few, 1, True)
     keys, at = [], []
     for gap in range(1, min(int(sizes.max(initial=1)), LARGE_SET)):
         one = np.flatnonzero(mine[:-gap] & (owner[:-gap] == owner[gap:]) & (left[gap:] + 2 >= least[owner[gap:]]))
         keys.append(rest[one] * num_buckets + rest[one + gap])
         at.append(one + gap)
     if keys:
-        third = np.concatenate(at)
-        compare(np.concatenate(keys), owner[third], left[third], rest[third], 2)
+        compare(np.concatenate(keys), np.concatenate(at), 2, False)
     a, b, shared = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
     return a, b, shared
 
