@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from citegraph.functions.authors import author_entries
 from citegraph.plans import streams
-from citegraph.sources.citations import parse_citation_lines
+from citegraph.sources.citations import edge_lines, parse_citation_lines
 
 
 def test_line_break_in_an_id_is_malformed(spark):
@@ -12,6 +12,15 @@ def test_line_break_in_an_id_is_malformed(spark):
     assert [r.kind for r in parse_citation_lines(lines).collect()] == ["malformed", "edge", "malformed"]
 
 
+def test_edge_lines_are_matched_once(spark):
+    lines = spark.createDataFrame([(" 007 \t 7\r",), ("\t1\t2",), ("1\t2\t3",), ("1 2\t3",), ("# 1\t2",), ("",), (None,)], "line string")
+    edges = edge_lines(lines)
+    assert [tuple(r) for r in edges.collect()] == [("007", "7"), ("1", "2")]
+    # Regular expressions take most of the time on long citation files.
+    plan = edges._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike") + plan.count("regexp") == 1
+
+
 def test_line_break_after_the_last_comma_is_an_entry(spark):
     df = spark.createDataFrame([("a,\n",), (",\n",), (",,",)], "authors string")
     assert [r[0] for r in df.select(author_entries(F.col("authors"))).collect()] == [["a", "\n"], ["", "\n"], []]
