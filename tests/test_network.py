@@ -122,3 +122,9 @@ def test_running_total_counts_what_comes_before(spark):
     df = spark.createDataFrame(rows, "place long, n long").repartition(4).orderBy("place")
     found = {r.place: r.before for r in sampling.running_total(df, df["place"], "n", "before").collect()}
     assert found == {place: sum(n for other, n in rows if other < place) for place, _ in rows}
+
+
+def test_edges_are_numbered_by_both_papers(spark):
+    edges = spark.createDataFrame([("7", "007"), ("8", "007"), ("007", "9")], "src string, dst string")
+    numbers = spark.createDataFrame([("7", 1), ("007", 2), ("8", 3), ("9", 4), ("10", 5)], "paper_id string, number bigint")
+    assert sorted(map(tuple, network.numbered_edges(edges, numbers).collect())) == [(1, 2), (2, 4), (3, 2)]
